@@ -59,10 +59,13 @@ def dense_ids(
     offsets = sizes.select(_BUCKET, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias(_OFFSET))
 
     start_col = start if isinstance(start, Column) else F.lit(start)
-    out = numbered.join(F.broadcast(offsets), _BUCKET).withColumn(
+    # Null-safe equality keeps the optimizer from inferring a not-null filter on
+    # one branch only, so both branches keep sharing one exchange of ``keyed``.
+    offsets = offsets.withColumnRenamed(_BUCKET, "_offset_bucket")
+    out = numbered.join(F.broadcast(offsets), numbered[_BUCKET].eqNullSafe(offsets["_offset_bucket"])).withColumn(
         id_col, (start_col.cast("long") + F.col(_OFFSET) + F.col(_POS)).cast(id_type)
     )
-    return out.drop(_BUCKET, _POS, _OFFSET)
+    return out.drop(_BUCKET, _POS, _OFFSET, "_offset_bucket")
 
 
 def dense_row_ids(df: DataFrame, id_col: str = "row_id", chunk_rows: int = 1 << 20, buckets: int | None = None) -> DataFrame:
