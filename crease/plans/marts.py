@@ -13,15 +13,29 @@ overs are a decimal fraction of balls, and standings use the calendar year.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crease.operators import top_k
 
 
-def _rate(numerator, denominator, scale: float, places: int):
-    """round(numerator / denominator * scale, places), half away from zero; null numerator gives null."""
-    return F.round(numerator.cast("double") / denominator * F.lit(scale), places)
+def exact_ratio(numerator: Column, denominator: Column, places: int) -> Column:
+    """numerator / denominator rounded half away from zero to ``places`` decimals, as a double.
+
+    Computed in integers, so ties are decided on the exact value rather than on
+    a binary double (1.005 becomes 1.01). A null numerator gives null.
+    """
+    scale = 10 ** places
+    num = numerator.cast("long") * F.lit(scale)
+    den = denominator.cast("long")
+    magnitude = F.floor((F.abs(num) * F.lit(2) + den) / (den * F.lit(2)))
+    signed = F.when(num < 0, -magnitude).otherwise(magnitude)
+    return (signed.cast("double") / F.lit(float(scale)))
+
+
+def _rate(numerator: Column, denominator: Column, scale: int, places: int) -> Column:
+    """round(numerator / denominator * scale, places), half away from zero."""
+    return exact_ratio(numerator.cast("long") * F.lit(scale), denominator, places)
 
 
 def batting_mart(deliveries: DataFrame, players: DataFrame) -> DataFrame:
@@ -36,7 +50,7 @@ def batting_mart(deliveries: DataFrame, players: DataFrame) -> DataFrame:
     joined = per.join(names, per["batter_id"] == names["player_id"])
     return joined.select(
         "player_id", "batsman_name", "balls_faced", "total_runs",
-        _rate(F.col("total_runs"), F.col("balls_faced"), 100.0, 2).alias("strike_rate"),
+        _rate(F.col("total_runs"), F.col("balls_faced"), 100, 2).alias("strike_rate"),
         "total_fours", "total_sixes",
     )
 
@@ -52,13 +66,13 @@ def bowling_mart(deliveries: DataFrame, players: DataFrame, min_balls: int = 6)
     names = players.select(F.col("player_id"), F.col("player_fullname").alias("bowler_name"))
     joined = per.join(names, per["bowler_id"] == names["player_id"])
     conceded = F.col("_total") - F.col("_extras")
-    overs = F.col("balls_bowled") / F.lit(6)
+    balls = F.col("balls_bowled")
     return joined.select(
         "player_id", "bowler_name", "balls_bowled",
-        F.round(overs, 1).alias("overs_bowled"),
+        exact_ratio(balls, F.lit(6), 1).alias("overs_bowled"),
         conceded.alias("runs_conceded"),
         "total_wickets",
-        F.round(conceded.cast("double") / overs, 2).alias("economy_rate"),
+        _rate(conceded, balls, 6, 2).alias("economy_rate"),
     )
 
 
@@ -138,7 +152,7 @@ def batting_by_year(deliveries: DataFrame, fact_matches: DataFrame, players: Dat
     joined = per_year.join(names, per_year["batter_id"] == names["player_id"])
     return joined.select(
         "batsman_name", "match_year", "balls_faced", "total_runs",
-        _rate(F.col("total_runs"), F.col("balls_faced"), 100.0, 2).alias("strike_rate"),
+        _rate(F.col("total_runs"), F.col("balls_faced"), 100, 2).alias("strike_rate"),
     )
 
 

@@ -8,7 +8,8 @@ resumed after a stop, therefore leaves identical tables.
 
 The three marts are published as views over the stored star schema: they are
 plain SQL over the catalog tables and are re-planned on every read, so a
-rewrite of a fact or dimension shows up without publishing them again.
+rewrite of a fact or dimension shows up without publishing them again. Rates
+are rounded half away from zero on their exact value, in integers.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ from crease.sources.store import WarehouseStore
 
 BATTING_VIEW_SQL = """
 SELECT p.player_id, p.player_fullname AS batsman_name, d.balls_faced, d.total_runs,
-       round(CAST(d.total_runs AS DOUBLE) / d.balls_faced * 100, 2) AS strike_rate,
+       CAST(sign(d.total_runs) * ((abs(d.total_runs) * 20000 + d.balls_faced) div (2 * d.balls_faced)) AS DOUBLE) / 100
+         AS strike_rate,
        d.total_fours, d.total_sixes
 FROM (SELECT batter_id, count(*) AS balls_faced, sum(batsman_runs) AS total_runs,
              count_if(batsman_runs = 4) AS total_fours, count_if(batsman_runs = 6) AS total_sixes
@@ -37,9 +39,10 @@ JOIN {silver}.dim_players p ON d.batter_id = p.player_id
 
 BOWLING_VIEW_SQL = """
 SELECT p.player_id, p.player_fullname AS bowler_name, d.balls_bowled,
-       round(d.balls_bowled / 6, 1) AS overs_bowled,
+       CAST((d.balls_bowled * 20 + 6) div 12 AS DOUBLE) / 10 AS overs_bowled,
        d.total - d.extras AS runs_conceded, d.total_wickets,
-       round(CAST(d.total - d.extras AS DOUBLE) / (d.balls_bowled / 6), 2) AS economy_rate
+       CAST(sign(d.total - d.extras) * ((abs(d.total - d.extras) * 1200 + d.balls_bowled) div (2 * d.balls_bowled)) AS DOUBLE) / 100
+         AS economy_rate
 FROM (SELECT bowler_id, count(*) AS balls_bowled, sum(total_runs) AS total, sum(extra_runs) AS extras,
              sum(is_wicket) AS total_wickets
       FROM {silver}.fact_deliveries
