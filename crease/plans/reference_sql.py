@@ -8,6 +8,8 @@ instead of surrogate ids. They read the landed tables ``match_lines``,
 output carries surrogate ids (numbered in an open order) have no statement here.
 
 Rates are rounded half away from zero on their exact value, in integers.
+Conditional counts coalesce their condition, because DuckDB's ``count_if``
+yields NULL rather than 0 when every condition in a group is NULL.
 """
 
 from __future__ import annotations
@@ -269,7 +271,7 @@ GROUP BY b.source_file"""
 INNINGS_TOTALS_SQL = _with(BALL_CTES) + """
 SELECT match_id, inning, min(batting_team) AS batting_team, sum(total_runs)::BIGINT AS runs,
        sum(is_wicket)::BIGINT AS wickets, count(*) AS balls,
-       count_if(lower(extras_type) NOT IN ('wides', 'noballs')) AS legal_balls
+       count_if(coalesce(lower(extras_type) NOT IN ('wides', 'noballs'), true)) AS legal_balls
 FROM dclean WHERE match_id IS NOT NULL AND inning IS NOT NULL GROUP BY match_id, inning"""
 
 ORPHAN_DELIVERIES_SQL = _with(*_ALL[:2]) + """
@@ -296,8 +298,8 @@ UMPIRE_COUNT_SQL = _with(*_ALL) + "SELECT count(*) AS umpire_count FROM umpires"
 
 SEASON_SUMMARY_SQL = _with(MATCH_CTES) + f"""
 , base AS (
-  SELECT season, count(*) AS matches, count_if(lower(result) = 'no result') AS no_result,
-         count_if(lower(result) = 'tie') AS ties, count_if(lower(method) = 'd/l') AS rain_rule
+  SELECT season, count(*) AS matches, count_if(coalesce(lower(result) = 'no result', false)) AS no_result,
+         count_if(coalesce(lower(result) = 'tie', false)) AS ties, count_if(coalesce(lower(method) = 'd/l', false)) AS rain_rule
   FROM clean GROUP BY season
 ), sides AS (
   SELECT season, count(DISTINCT {_key('t')}) AS teams FROM (
@@ -355,7 +357,8 @@ FROM results r LEFT JOIN runs u ON r.team_name = u.team_name AND r.match_year =
 _BATTING = f"""
 SELECT batter_name AS batsman_name, count(*) AS balls_faced, sum(batsman_runs)::BIGINT AS total_runs,
        {_rate('sum(batsman_runs)', 'count(*)', 100, 2)} AS strike_rate,
-       count_if(batsman_runs = 4) AS total_fours, count_if(batsman_runs = 6) AS total_sixes
+       count_if(coalesce(batsman_runs = 4, false)) AS total_fours,
+       count_if(coalesce(batsman_runs = 6, false)) AS total_sixes
 FROM fd WHERE batter_name IS NOT NULL GROUP BY batter_name"""
 
 _BOWLING = f"""
@@ -411,9 +414,9 @@ FROM involved i JOIN years y ON i.match_id = y.match_id GROUP BY i.player_name""
 
 FIELDER_DISMISSALS_SQL = _with(*_ALL) + """
 SELECT fielder_name AS player_name,
-       count_if(lower(dismissal_kind) = 'caught') AS catches,
-       count_if(lower(dismissal_kind) = 'run out') AS run_outs,
-       count_if(lower(dismissal_kind) = 'stumped') AS stumpings
+       count_if(coalesce(lower(dismissal_kind) = 'caught', false)) AS catches,
+       count_if(coalesce(lower(dismissal_kind) = 'run out', false)) AS run_outs,
+       count_if(coalesce(lower(dismissal_kind) = 'stumped', false)) AS stumpings
 FROM fd WHERE is_wicket = 1 AND fielder_name IS NOT NULL GROUP BY fielder_name"""
 
 TEAM_HEAD_TO_HEAD_SQL = _with(*_ALL) + """
@@ -461,7 +464,7 @@ _BALL_WIDTHS = {
 
 def _width_rows(table: str, widths: dict[str, int], prefix: str = "") -> str:
     return "\nUNION ALL ".join(
-        f"SELECT {prefix}'{c}' AS column_name, {w} AS width, count_if(length(rtrim({c})) > {w}) AS over_count FROM {table}"
+        f"SELECT {prefix}'{c}' AS column_name, {w} AS width, count_if(coalesce(length(rtrim({c})) > {w}, false)) AS over_count FROM {table}"
         for c, w in widths.items()
     )
 
@@ -483,8 +486,8 @@ _MATCH_CASTS = {
 
 CAST_FAILURE_REPORT_SQL = _with(MATCH_CTES) + "\nUNION ALL ".join(
     [f"SELECT 'matches_clean' AS table_name, '{c}' AS column_name, "
-     f"count_if({_present(c)} AND ({expr}) IS NULL) AS failed_count FROM repaired" for c, expr in _MATCH_CASTS.items()]
-    + [f"SELECT 'deliveries_clean', '{c}', count_if({_present(c)} AND {_int(c)} IS NULL) FROM ball_rows"
+     f"count_if(coalesce({_present(c)} AND ({expr}) IS NULL, false)) AS failed_count FROM repaired" for c, expr in _MATCH_CASTS.items()]
+    + [f"SELECT 'deliveries_clean', '{c}', count_if(coalesce({_present(c)} AND {_int(c)} IS NULL, false)) FROM ball_rows"
        for c in ["match_id", "inning", "over_no", "ball", "batsman_runs", "extra_runs", "total_runs"]]
 )
 
