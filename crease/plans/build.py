@@ -197,11 +197,11 @@ class WarehouseBuild:
     # Marts ---------------------------------------------------------------
     @cached_property
     def batting_mart(self) -> DataFrame:
-        return marts.batting_mart(self.deliveries_resolved, self.lookup(self.players))
+        return marts.batting_mart(self.deliveries_clean, self.lookup(self.players))
 
     @cached_property
     def bowling_mart(self) -> DataFrame:
-        return marts.bowling_mart(self.deliveries_resolved, self.lookup(self.players))
+        return marts.bowling_mart(self.deliveries_clean, self.lookup(self.players))
 
     @cached_property
     def team_match_base(self) -> DataFrame:
@@ -209,7 +209,7 @@ class WarehouseBuild:
 
     @cached_property
     def standings_mart(self) -> DataFrame:
-        return marts.standings_mart(self.fact_matches, self.deliveries_resolved, self.lookup(self.dim_teams))
+        return marts.standings_mart(self.fact_matches, self.deliveries_clean, self.lookup(self.dim_teams))
 
     def check_dates(self) -> None:
         """Monolith rules: fail before anything is written when a date is not a real day."""

@@ -1,9 +1,11 @@
 """Gold marts: career batting and bowling, yearly standings, season splits and leaderboards.
 
-Every mart aggregates the delivery fact by integer id first and attaches names
-afterwards, so the shuffle carries partial aggregates rather than ball rows, and
-a hot team or player is reduced map-side. Matches join in only after deliveries
-have been collapsed to one row per (match, id).
+Every mart aggregates clean deliveries by name key first (a member id is a
+function of the name key) and resolves keys to ids and names afterwards, so the
+shuffle carries partial aggregates rather than ball rows, a hot team or player
+is reduced map-side, and each dimension lookup runs once per distinct name
+instead of once per ball. Matches join in only after deliveries have been
+collapsed to one row per (match, name).
 
 The counting rules are the warehouse's own and deliberately differ from
 official scoring: wides and no-balls count as balls faced and bowled, no extra
@@ -16,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crease.functions import name_key
 from crease.operators import top_k
 
 
@@ -38,16 +41,36 @@ def _rate(numerator: Column, denominator: Column, scale: int, places: int) -> Co
     return exact_ratio(numerator.cast("long") * F.lit(scale), denominator, places)
 
 
+def member_ids(df: DataFrame, key_col: str, dim: DataFrame, name_col: str, id_col: str, out_col: str,
+               extra: dict[str, str] | None = None, how: str = "inner") -> DataFrame:
+    """Replace a name-key column by the id of the dimension member with that key.
+
+    Used on aggregates, not on ball rows: the marts group deliveries by name
+    key first, so each lookup runs once per distinct name (or match and name)
+    rather than once per ball. ``extra`` adds further dimension columns
+    (output name -> dimension column).
+    """
+    cols = [name_key(name_col).alias("_member_key"), F.col(id_col).alias(out_col)]
+    cols += [F.col(src).alias(dst) for dst, src in (extra or {}).items()]
+    lookup = dim.select(*cols)
+    joined = df.join(lookup, df[key_col] == lookup["_member_key"], how)
+    return joined.drop("_member_key", key_col)
+
+
 def batting_mart(deliveries: DataFrame, players: DataFrame) -> DataFrame:
-    """Career batting per player id used as batter: balls, runs, strike rate, fours, sixes."""
-    per = deliveries.where(F.col("batter_id").isNotNull()).groupBy("batter_id").agg(
+    """Career batting per player used as batter: balls, runs, strike rate, fours, sixes.
+
+    ``deliveries`` are clean delivery rows; batters are resolved to player ids
+    after grouping by name key (a key maps to exactly one member).
+    """
+    per = deliveries.where(F.col("batter").isNotNull()).groupBy(name_key("batter").alias("_batter")).agg(
         F.count(F.lit(1)).alias("balls_faced"),
         F.sum("batsman_runs").alias("total_runs"),
         F.count_if(F.col("batsman_runs") == 4).alias("total_fours"),
         F.count_if(F.col("batsman_runs") == 6).alias("total_sixes"),
     )
-    names = players.select(F.col("player_id"), F.col("player_fullname").alias("batsman_name"))
-    joined = per.join(names, per["batter_id"] == names["player_id"])
+    joined = member_ids(per, "_batter", players, "player_name", "player_id", "player_id",
+                        {"batsman_name": "player_fullname"})
     return joined.select(
         "player_id", "batsman_name", "balls_faced", "total_runs",
         _rate(F.col("total_runs"), F.col("balls_faced"), 100, 2).alias("strike_rate"),
@@ -56,15 +79,15 @@ def batting_mart(deliveries: DataFrame, players: DataFrame) -> DataFrame:
 
 
 def bowling_mart(deliveries: DataFrame, players: DataFrame, min_balls: int = 6) -> DataFrame:
-    """Career bowling per player id with at least ``min_balls`` deliveries."""
-    per = deliveries.where(F.col("bowler_id").isNotNull()).groupBy("bowler_id").agg(
+    """Career bowling per player with at least ``min_balls`` deliveries (clean delivery rows in)."""
+    per = deliveries.where(F.col("bowler").isNotNull()).groupBy(name_key("bowler").alias("_bowler")).agg(
         F.count(F.lit(1)).alias("balls_bowled"),
         F.sum("total_runs").alias("_total"),
         F.sum("extra_runs").alias("_extras"),
         F.sum("is_wicket").alias("total_wickets"),
     ).where(F.col("balls_bowled") >= min_balls)
-    names = players.select(F.col("player_id"), F.col("player_fullname").alias("bowler_name"))
-    joined = per.join(names, per["bowler_id"] == names["player_id"])
+    joined = member_ids(per, "_bowler", players, "player_name", "player_id", "player_id",
+                        {"bowler_name": "player_fullname"})
     conceded = F.col("_total") - F.col("_extras")
     balls = F.col("balls_bowled")
     return joined.select(
@@ -109,20 +132,24 @@ def yearly_results(base: DataFrame) -> DataFrame:
     )
 
 
-def yearly_runs_by_id(deliveries: DataFrame, fact_matches: DataFrame) -> DataFrame:
+def yearly_runs_by_id(deliveries: DataFrame, fact_matches: DataFrame, teams: DataFrame) -> DataFrame:
     """batting_team_id, match_year, total_runs: runs per batting team and year of the match.
 
-    Deliveries are summed per (match, batting team) before meeting the match
-    fact; orphan and null match ids drop at that join.
+    Clean deliveries are summed per (match, batting team name key) before the
+    team lookup and the match fact join; names without a member share the null
+    team id, and orphan or null match ids drop at the match join.
     """
-    per_match = deliveries.groupBy("match_id", "batting_team_id").agg(F.sum("total_runs").alias("_runs"))
-    joined = per_match.join(match_years(fact_matches), "match_id")
+    per_match = deliveries.groupBy("match_id", name_key("batting_team").alias("_team")).agg(
+        F.sum("total_runs").alias("_runs")
+    )
+    ided = member_ids(per_match, "_team", teams, "team_name", "team_id", "batting_team_id", how="left")
+    joined = ided.join(match_years(fact_matches), "match_id")
     return joined.groupBy("batting_team_id", "match_year").agg(F.sum("_runs").alias("total_runs"))
 
 
 def yearly_runs(deliveries: DataFrame, fact_matches: DataFrame, teams: DataFrame) -> DataFrame:
     """team_name, match_year, total_runs (a null team id keeps a null name)."""
-    runs = yearly_runs_by_id(deliveries, fact_matches)
+    runs = yearly_runs_by_id(deliveries, fact_matches, teams)
     names = teams.select(F.col("team_id"), "team_name")
     joined = runs.join(names, runs["batting_team_id"] == names["team_id"], "left")
     return joined.select("team_name", "match_year", "total_runs")
@@ -131,7 +158,7 @@ def yearly_runs(deliveries: DataFrame, fact_matches: DataFrame, teams: DataFrame
 def standings_mart(fact_matches: DataFrame, deliveries: DataFrame, teams: DataFrame) -> DataFrame:
     """Yearly standings: results per team and year, with the runs it scored that year (0 if none)."""
     results = yearly_results(team_match_base(fact_matches, teams))
-    runs = yearly_runs_by_id(deliveries, fact_matches)
+    runs = yearly_runs_by_id(deliveries, fact_matches, teams)
     cond = (results["team_id"] == runs["batting_team_id"]) & (results["match_year"] == runs["match_year"])
     joined = results.join(runs, cond, "left")
     return joined.select(
@@ -142,14 +169,14 @@ def standings_mart(fact_matches: DataFrame, deliveries: DataFrame, teams: DataFr
 
 def batting_by_year(deliveries: DataFrame, fact_matches: DataFrame, players: DataFrame) -> DataFrame:
     """Batting per player and calendar year: balls faced, runs and strike rate."""
-    per_match = deliveries.where(F.col("batter_id").isNotNull()).groupBy("match_id", "batter_id").agg(
-        F.count(F.lit(1)).alias("_balls"), F.sum("batsman_runs").alias("_runs")
-    )
-    per_year = per_match.join(match_years(fact_matches), "match_id").groupBy("batter_id", "match_year").agg(
+    per_match = deliveries.where(F.col("batter").isNotNull()).groupBy(
+        "match_id", name_key("batter").alias("_batter")
+    ).agg(F.count(F.lit(1)).alias("_balls"), F.sum("batsman_runs").alias("_runs"))
+    ided = member_ids(per_match, "_batter", players, "player_name", "player_id", "player_id",
+                      {"batsman_name": "player_fullname"})
+    joined = ided.join(match_years(fact_matches), "match_id").groupBy("player_id", "batsman_name", "match_year").agg(
         F.sum("_balls").alias("balls_faced"), F.sum("_runs").alias("total_runs")
     )
-    names = players.select(F.col("player_id"), F.col("player_fullname").alias("batsman_name"))
-    joined = per_year.join(names, per_year["batter_id"] == names["player_id"])
     return joined.select(
         "batsman_name", "match_year", "balls_faced", "total_runs",
         _rate(F.col("total_runs"), F.col("balls_faced"), 100, 2).alias("strike_rate"),
@@ -158,20 +185,22 @@ def batting_by_year(deliveries: DataFrame, fact_matches: DataFrame, players: Dat
 
 def bowling_by_year(deliveries: DataFrame, fact_matches: DataFrame, players: DataFrame) -> DataFrame:
     """Bowling per player and calendar year: balls, runs conceded and wickets (no minimum)."""
-    per_match = deliveries.where(F.col("bowler_id").isNotNull()).groupBy("match_id", "bowler_id").agg(
+    per_match = deliveries.where(F.col("bowler").isNotNull()).groupBy(
+        "match_id", name_key("bowler").alias("_bowler")
+    ).agg(
         F.count(F.lit(1)).alias("_balls"),
         F.sum("total_runs").alias("_total"),
         F.sum("extra_runs").alias("_extras"),
         F.sum("is_wicket").alias("_wickets"),
     )
-    per_year = per_match.join(match_years(fact_matches), "match_id").groupBy("bowler_id", "match_year").agg(
+    ided = member_ids(per_match, "_bowler", players, "player_name", "player_id", "player_id",
+                      {"bowler_name": "player_fullname"})
+    joined = ided.join(match_years(fact_matches), "match_id").groupBy("player_id", "bowler_name", "match_year").agg(
         F.sum("_balls").alias("balls_bowled"),
         F.sum("_total").alias("_total"),
         F.sum("_extras").alias("_extras"),
         F.sum("_wickets").alias("total_wickets"),
     )
-    names = players.select(F.col("player_id"), F.col("player_fullname").alias("bowler_name"))
-    joined = per_year.join(names, per_year["bowler_id"] == names["player_id"])
     return joined.select(
         "bowler_name", "match_year", "balls_bowled",
         (F.col("_total") - F.col("_extras")).alias("runs_conceded"),
@@ -181,9 +210,10 @@ def bowling_by_year(deliveries: DataFrame, fact_matches: DataFrame, players: Dat
 
 def career_span(deliveries: DataFrame, fact_matches: DataFrame, players: DataFrame) -> DataFrame:
     """First and last year and distinct matches of each player who batted or bowled."""
-    involved = deliveries.select(
-        "match_id", F.explode(F.array_distinct(F.array("batter_id", "bowler_id"))).alias("player_id")
-    ).where(F.col("player_id").isNotNull()).distinct()
+    keys = deliveries.select(
+        "match_id", F.explode(F.array_distinct(F.array(name_key("batter"), name_key("bowler")))).alias("_player")
+    ).where(F.col("_player").isNotNull()).distinct()
+    involved = member_ids(keys, "_player", players, "player_name", "player_id", "player_id")
     dated = involved.join(match_years(fact_matches), "match_id")
     span = dated.groupBy("player_id").agg(
         F.min("match_year").alias("first_year"),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease.functions import is_na_or_null, name_key, nfc, season_from_label, sentinel_decimal, sentinel_int, to_int, wicket_flag
+from crease.plans.marts import member_ids
 from crease.sources.schemas import DELIVERY_FIELDS, MATCH_FIELDS, PLAYER_ROLES
 
 # --- repair and typing views -------------------------------------------------
@@ -250,14 +251,19 @@ def season_summary(matches_clean: DataFrame) -> DataFrame:
 
 
 def fielder_dismissals(deliveries: DataFrame, players: DataFrame) -> DataFrame:
-    """Catches, run-outs and stumpings credited to each fielder id."""
+    """Catches, run-outs and stumpings credited to each fielder (clean delivery rows in).
+
+    Wickets are counted per fielder name key first; keys are resolved to player
+    members afterwards, and names without a member are not credited.
+    """
     kind = F.lower("dismissal_kind")
-    per = deliveries.where((F.col("is_wicket") == 1) & F.col("fielder_id").isNotNull()).groupBy("fielder_id").agg(
+    wickets = deliveries.where((F.col("is_wicket") == 1) & F.col("fielder").isNotNull())
+    per = wickets.groupBy(name_key("fielder").alias("_fielder")).agg(
         F.count_if(kind == F.lit("caught")).alias("catches"),
         F.count_if(kind == F.lit("run out")).alias("run_outs"),
         F.count_if(kind == F.lit("stumped")).alias("stumpings"),
     )
-    joined = per.join(players, per["fielder_id"] == players["player_id"])
+    joined = member_ids(per, "_fielder", players, "player_name", "player_id", "player_id", {"player_name": "player_name"})
     return joined.select("player_name", "catches", "run_outs", "stumpings")
 
 

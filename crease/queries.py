@@ -197,7 +197,7 @@ def team_year_results(spark: SparkSession, feed_dir: str) -> DataFrame:
 def team_year_runs(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Runs per batting team and calendar year of the match."""
     b = _default(spark, feed_dir)
-    return marts.yearly_runs(b.deliveries_resolved, b.fact_matches, b.lookup(b.dim_teams))
+    return marts.yearly_runs(b.deliveries_clean, b.fact_matches, b.lookup(b.dim_teams))
 
 
 def mart_team_standings(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -208,19 +208,19 @@ def mart_team_standings(spark: SparkSession, feed_dir: str) -> DataFrame:
 def batting_season_stats(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Batting per player and calendar year."""
     b = _default(spark, feed_dir)
-    return marts.batting_by_year(b.deliveries_resolved, b.fact_matches, b.lookup(b.players))
+    return marts.batting_by_year(b.deliveries_clean, b.fact_matches, b.lookup(b.players))
 
 
 def bowling_season_stats(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Bowling per player and calendar year."""
     b = _default(spark, feed_dir)
-    return marts.bowling_by_year(b.deliveries_resolved, b.fact_matches, b.lookup(b.players))
+    return marts.bowling_by_year(b.deliveries_clean, b.fact_matches, b.lookup(b.players))
 
 
 def player_career_span(spark: SparkSession, feed_dir: str) -> DataFrame:
     """First and last year and matches of every player who batted or bowled."""
     b = _default(spark, feed_dir)
-    return marts.career_span(b.deliveries_resolved, b.fact_matches, b.lookup(b.players))
+    return marts.career_span(b.deliveries_clean, b.fact_matches, b.lookup(b.players))
 
 
 def batting_leaderboard(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -278,7 +278,7 @@ def season_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
 def fielder_dismissals(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Catches, run-outs and stumpings per fielder."""
     b = _default(spark, feed_dir)
-    return reports.fielder_dismissals(b.deliveries_resolved, b.lookup(b.players))
+    return reports.fielder_dismissals(b.deliveries_clean, b.lookup(b.players))
 
 
 def name_variant_report(spark: SparkSession, feed_dir: str) -> DataFrame:
