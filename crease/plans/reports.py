@@ -329,12 +329,26 @@ def row_reconcile(matches_clean: DataFrame, fact_matches: DataFrame, deliveries_
 # --- estimates ---------------------------------------------------------------
 
 
-def approx_batters(deliveries_clean: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct batters per batting team (HyperLogLog, relative std. error ``rsd``)."""
+def approx_batters(deliveries_clean: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct batters per batting team, both compared by name key.
+
+    By default the count is exact: (team, batter) pairs are collapsed map-side
+    and then counted per team, two small aggregations whose size is the number
+    of distinct pairs, so any error bound holds. With ``rsd`` a HyperLogLog
+    sketch of that relative standard error is used instead, for feeds whose
+    pair count outgrows a shuffle; at small counts a sketch can miss by one.
+    """
     rows = deliveries_clean.where(F.col("batting_team").isNotNull() & F.col("batter").isNotNull())
-    return rows.groupBy(name_key("batting_team").alias("_team")).agg(
-        F.min("batting_team").alias("batting_team"),
-        F.approx_count_distinct(name_key("batter"), rsd).cast("double").alias("approx_batters"),
+    if rsd is not None:
+        return rows.groupBy(name_key("batting_team").alias("_team")).agg(
+            F.min("batting_team").alias("batting_team"),
+            F.approx_count_distinct(name_key("batter"), rsd).cast("double").alias("approx_batters"),
+        ).select("batting_team", "approx_batters")
+    pairs = rows.groupBy(name_key("batting_team").alias("_team"), name_key("batter").alias("_batter")).agg(
+        F.min("batting_team").alias("_spelling")
+    )
+    return pairs.groupBy("_team").agg(
+        F.min("_spelling").alias("batting_team"), F.count(F.lit(1)).cast("double").alias("approx_batters")
     ).select("batting_team", "approx_batters")
 
 

@@ -13,17 +13,17 @@ from tests.conftest import sf_dir
 FEED = sf_dir("sf0.01")
 
 INNINGS_SQL = """
-SELECT lower(rtrim(trim(batter))) AS k,
+SELECT kk AS k,
        list(coalesce(s, 0) ORDER BY coalesce(s, 0)) AS scores
 FROM (
-  SELECT match_id, inning, trim(batter) AS batter, lower(rtrim(trim(batter))) AS kk,
+  SELECT match_id, inning, lower(rtrim(trim(batter))) AS kk,
          sum(CASE WHEN regexp_full_match(trim(batsman_runs), '[+-]?[0-9]+') THEN TRY_CAST(trim(batsman_runs) AS INTEGER) END) AS s
   FROM (SELECT CASE WHEN regexp_full_match(trim(match_id), '[+-]?[0-9]+') THEN TRY_CAST(trim(match_id) AS INTEGER) END AS match_id,
                CASE WHEN regexp_full_match(trim(inning), '[+-]?[0-9]+') THEN TRY_CAST(trim(inning) AS INTEGER) END AS inning,
                batter, batsman_runs
         FROM read_parquet('{path}'))
   WHERE match_id IS NOT NULL AND batter IS NOT NULL
-  GROUP BY match_id, inning, trim(batter)
+  GROUP BY match_id, inning, kk
 ) GROUP BY 1
 """
 
