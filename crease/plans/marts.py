@@ -241,6 +241,13 @@ def bowling_leaderboard(mart: DataFrame, k: int = 10) -> DataFrame:
     return top_k(mart, order, k).select("rank", "bowler_name", "total_wickets", "economy_rate", "balls_bowled")
 
 
+def yearly_batting_leaderboard(season_stats: DataFrame, k: int = 10) -> DataFrame:
+    """Top ``k`` run scorers of each calendar year; ties broken by name."""
+    order = [F.col("total_runs").desc_nulls_last(), F.col("batsman_name").asc_nulls_last()]
+    ranked = top_k(season_stats.where(F.col("match_year").isNotNull()), order, k, per=["match_year"])
+    return ranked.select("match_year", "rank", "batsman_name", "total_runs", "balls_faced", "strike_rate")
+
+
 def standings_leaderboard(standings: DataFrame, k: int = 3) -> DataFrame:
     """Top ``k`` teams of each calendar year by wins, then runs, then name."""
     order = [

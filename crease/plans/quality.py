@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from crease.functions import is_na_or_null, season_from_label, sentinel_decimal, sentinel_int, strict_date, to_int
 from crease.operators import duplicate_keys, null_counts, width_violations
-from crease.sources.schemas import CLEAN_DELIVERY_WIDTHS, DELIVERY_INT_FIELDS, DELIVERY_WIDTHS, MATCH_WIDTHS
+from crease.sources.schemas import (
+    CLEAN_DELIVERY_WIDTHS,
+    DELIVERY_INT_FIELDS,
+    DELIVERY_WIDTHS,
+    FACT_MATCH_WIDTHS,
+    MATCH_WIDTHS,
+)
 
 
 def match_key_violations(matches_clean: DataFrame) -> DataFrame:
@@ -42,6 +48,16 @@ def ball_widths(raw_deliveries: DataFrame, deliveries_clean: DataFrame) -> DataF
     )
 
 
+def all_widths(raw_matches: DataFrame, raw_deliveries: DataFrame, deliveries_clean: DataFrame, fact_matches: DataFrame) -> DataFrame:
+    """Every declared width check in one report: raw loads, and later tables narrower than their source."""
+    return (
+        width_violations(raw_matches, MATCH_WIDTHS, "bronze_matches")
+        .unionByName(width_violations(raw_deliveries, DELIVERY_WIDTHS, "bronze_deliveries"))
+        .unionByName(width_violations(deliveries_clean, CLEAN_DELIVERY_WIDTHS, "deliveries_clean"))
+        .unionByName(width_violations(fact_matches, FACT_MATCH_WIDTHS, "fact_matches"))
+    )
+
+
 def _failures(df: DataFrame, table_name: str, typed: dict[str, Column]) -> DataFrame:
     aggs = [F.count_if(~is_na_or_null(c) & expr.isNull()).alias(c) for c, expr in typed.items()]
     cols = list(typed)

@@ -390,12 +390,22 @@ SELECT match_year, rank, team_name, total_wins, total_matches_played, total_runs
   FROM standings WHERE match_year IS NOT NULL
 ) WHERE rank <= 3"""
 
-BATTING_SEASON_STATS_SQL = _with(*_ALL) + f"""
+_BATTING_SEASONS = f"""
 SELECT d.batter_name AS batsman_name, y.match_year, count(*) AS balls_faced,
        sum(d.batsman_runs)::BIGINT AS total_runs, {_rate('sum(d.batsman_runs)', 'count(*)', 100, 2)} AS strike_rate
 FROM fd d JOIN years y ON d.match_id = y.match_id
 WHERE d.batter_name IS NOT NULL GROUP BY d.batter_name, y.match_year"""
 
+BATTING_SEASON_STATS_SQL = _with(*_ALL) + _BATTING_SEASONS
+
+YEARLY_BATTING_LEADERBOARD_SQL = _with(*_ALL) + f"""
+, stats AS ({_BATTING_SEASONS})
+SELECT match_year, rank, batsman_name, total_runs, balls_faced, strike_rate FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY match_year ORDER BY total_runs DESC NULLS LAST,
+                 batsman_name ASC) AS INTEGER) AS rank
+  FROM stats WHERE match_year IS NOT NULL
+) WHERE rank <= 10"""
+
 BOWLING_SEASON_STATS_SQL = _with(*_ALL) + """
 SELECT d.bowler_name, y.match_year, count(*) AS balls_bowled,
        (sum(d.total_runs) - sum(d.extra_runs))::BIGINT AS runs_conceded, sum(d.is_wicket)::BIGINT AS total_wickets
@@ -471,6 +481,13 @@ def _width_rows(table: str, widths: dict[str, int], prefix: str = "") -> str:
 
 MATCH_WIDTHS_SQL = _with(MATCH_CTES) + _width_rows("bronze", _MATCH_WIDTHS)
 
+ALL_WIDTHS_SQL = _with(MATCH_CTES, BALL_CTES) + "\nUNION ALL ".join([
+    _width_rows("bronze", _MATCH_WIDTHS, "'bronze_matches' AS table_name, "),
+    _width_rows("ball_rows", _BALL_WIDTHS, "'bronze_deliveries' AS table_name, "),
+    _width_rows("dclean", {"batting_team": 100, "bowling_team": 100}, "'deliveries_clean' AS table_name, "),
+    _width_rows("clean", {"toss_decision": 50, "result": 50}, "'fact_matches' AS table_name, "),
+])
+
 BALL_WIDTHS_SQL = _with(BALL_CTES) + _width_rows("ball_rows", _BALL_WIDTHS, "'bronze_deliveries' AS table_name, ") + (
     "\nUNION ALL " + _width_rows("dclean", {"batting_team": 100, "bowling_team": 100}, "'deliveries_clean' AS table_name, ")
 )
@@ -524,6 +541,7 @@ REFERENCE_SQL = {
     "batting_leaderboard": BATTING_LEADERBOARD_SQL,
     "bowling_leaderboard": BOWLING_LEADERBOARD_SQL,
     "standings_leaderboard": STANDINGS_LEADERBOARD_SQL,
+    "leaderboard": YEARLY_BATTING_LEADERBOARD_SQL,
     "batting_season_stats": BATTING_SEASON_STATS_SQL,
     "bowling_season_stats": BOWLING_SEASON_STATS_SQL,
     "player_career_span": PLAYER_CAREER_SPAN_SQL,
@@ -534,6 +552,7 @@ REFERENCE_SQL = {
     "mvp_award_counts": MVP_AWARD_COUNTS_SQL,
     "name_variant_report": NAME_VARIANT_REPORT_SQL,
     "match_widths": MATCH_WIDTHS_SQL,
+    "check_widths": ALL_WIDTHS_SQL,
     "ball_widths": BALL_WIDTHS_SQL,
     "cast_failure_report": CAST_FAILURE_REPORT_SQL,
 }

@@ -9,6 +9,7 @@ the session's ``spark.checkpoint.dir``, one warehouse per feed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crease.plans import cleaning, marts, quality, rebuild, reports
 from crease.plans.build import WarehouseBuild
@@ -123,6 +124,18 @@ def dim_umpires_monolith(spark: SparkSession, feed_dir: str) -> DataFrame:
     return WarehouseBuild(spark, feed_dir, rules=cleaning.MONOLITH).dim_umpires
 
 
+def dims_monolith(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The three dimensions of the alternative rules in one table: dimension, member_id, member_name, city."""
+    b = WarehouseBuild(spark, feed_dir, rules=cleaning.MONOLITH)
+    teams = b.dim_teams.select(F.lit("dim_teams").alias("dimension"), F.col("team_id").alias("member_id"),
+                               F.col("team_name").alias("member_name"), F.lit(None).cast("string").alias("city"))
+    venues = b.dim_venues.select(F.lit("dim_venues").alias("dimension"), F.col("venue_id").alias("member_id"),
+                                 F.col("venue_name").alias("member_name"), "city")
+    umpires = b.dim_umpires.select(F.lit("dim_umpires").alias("dimension"), F.col("umpire_id").alias("member_id"),
+                                   F.col("umpire_name").alias("member_name"), F.lit(None).cast("string").alias("city"))
+    return teams.unionByName(venues).unionByName(umpires)
+
+
 def dim_players_seeded(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The curated player list as the player dimension, ids in list order."""
     return WarehouseBuild(spark, feed_dir, rules=cleaning.MONOLITH).dim_players
@@ -233,6 +246,11 @@ def bowling_leaderboard(spark: SparkSession, feed_dir: str) -> DataFrame:
     return marts.bowling_leaderboard(_default(spark, feed_dir).bowling_mart)
 
 
+def leaderboard(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Top ten run scorers of each calendar year."""
+    return marts.yearly_batting_leaderboard(batting_season_stats(spark, feed_dir))
+
+
 def standings_leaderboard(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Top three teams of each year by wins, runs breaking ties."""
     return marts.standings_leaderboard(_default(spark, feed_dir).standings_mart)
@@ -386,6 +404,12 @@ def ball_widths(spark: SparkSession, feed_dir: str) -> DataFrame:
     return quality.ball_widths(b.raw_deliveries, b.deliveries_clean)
 
 
+def check_widths(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every declared width check: raw match and ball values, and narrower clean and fact columns."""
+    b = _default(spark, feed_dir)
+    return quality.all_widths(b.raw_matches, b.raw_deliveries, b.deliveries_clean, b.fact_matches)
+
+
 def cast_failure_report(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Non-missing raw values that failed to convert, per typed column."""
     b = _default(spark, feed_dir)

@@ -34,6 +34,8 @@ DELIVERY_WIDTHS = {
 
 # Clean delivery columns narrower than their raw source.
 CLEAN_DELIVERY_WIDTHS = {"batting_team": 100, "bowling_team": 100}
+# Match fact columns narrower than the clean match table they come from.
+FACT_MATCH_WIDTHS = {"toss_decision": 50, "result": 50}
 
 # Columns that move when a venue with commas shifts a match line.
 MOVABLE_FIELDS = MATCH_FIELDS[6:19]          # venue .. umpire1

@@ -130,3 +130,19 @@ def test_fact_rows_preserved(spark, feed):
 def test_orphans(spark, feed):
     rows = q.orphan_deliveries(spark, feed).collect()
     assert [(r.match_id, r.ball_count, r.run_total) for r in rows] == [(99, 1, 4)]
+
+
+def test_monolith_dimensions_together(spark, feed):
+    together = [tuple(r) for r in q.dims_monolith(spark, feed).collect()]
+    def key(t):
+        return tuple("" if v is None else str(v) for v in t)
+
+    expect = sorted(
+        [("dim_teams", r.team_id, r.team_name, None) for r in q.dim_teams_monolith(spark, feed).collect()]
+        + [("dim_venues", r.venue_id, r.venue_name, r.city) for r in q.dim_venues_monolith(spark, feed).collect()]
+        + [("dim_umpires", r.umpire_id, r.umpire_name, None) for r in q.dim_umpires_monolith(spark, feed).collect()],
+        key=key,
+    )
+    assert sorted(together, key=key) == expect
+    # Untrimmed members: the fragments of the row the repair stops early on keep their leading spaces.
+    assert {t[2] for t in together if t[0] == "dim_teams"} == {"Reds", "Blues", "Greens", " East", ' Crane"'}
