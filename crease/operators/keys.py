@@ -19,11 +19,12 @@ _BUCKET = "_id_bucket"
 _POS = "_id_pos"
 _OFFSET = "_id_offset"
 
-
-def _bucket_count(df: DataFrame, buckets: int | None) -> int:
-    if buckets:
-        return buckets
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+# Hash buckets used to number rows. The count is fixed rather than taken from
+# the session, so ids do not change with cluster size or partition settings.
+# Each bucket is numbered by one window task, so the count bounds the rows per
+# task: dimension members are few, fact rows are the whole feed.
+MEMBER_ID_BUCKETS = 1024
+ROW_ID_BUCKETS = 65536
 
 
 def dense_ids(
@@ -40,9 +41,10 @@ def dense_ids(
     ``order_cols`` must identify a row. With ``weight_col`` each row reserves
     that many consecutive ids and ``id_col`` is the last of them. Which row gets
     which number is decided by a hash of ``order_cols`` and then their order,
-    so it is stable across reruns and independent of how the input is split.
+    so it is stable across reruns and independent of how the input is split
+    (for a given ``buckets``).
     """
-    n = _bucket_count(df, buckets)
+    n = buckets or MEMBER_ID_BUCKETS
     keyed = df.withColumn(_BUCKET, F.pmod(F.xxhash64(*[F.col(c) for c in order_cols]), F.lit(n)))
     size = F.col(weight_col).cast("long") if weight_col else F.lit(1).cast("long")
 
@@ -80,7 +82,7 @@ def dense_row_ids(df: DataFrame, id_col: str = "row_id", chunk_rows: int = 1 <<
     """
     cols = df.columns
     collapsed = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    numbered = dense_ids(collapsed, "_last", cols, weight_col="_copies", buckets=buckets, id_type="long")
+    numbered = dense_ids(collapsed, "_last", cols, weight_col="_copies", buckets=buckets or ROW_ID_BUCKETS, id_type="long")
     first = F.col("_last") - F.col("_copies") + F.lit(1)
 
     small = numbered.where(F.col("_copies") <= chunk_rows).select(
@@ -94,7 +96,7 @@ def dense_row_ids(df: DataFrame, id_col: str = "row_id", chunk_rows: int = 1 <<
     chunk_first = F.col("_first") + F.col("_chunk") * F.lit(chunk_rows)
     chunks = chunks.select(
         *cols, chunk_first.alias("_from"), F.least(chunk_first + F.lit(chunk_rows - 1), F.col("_last")).alias("_to")
-    ).repartition(_bucket_count(df, buckets), "_from")
+    ).repartition("_from")
     big = chunks.select(*cols, F.explode(F.sequence(F.col("_from"), F.col("_to"))).alias(id_col))
     return small.unionByName(big).select(id_col, *cols)
 

@@ -64,3 +64,17 @@ def test_lookup_keeps_rows_and_nulls_unknown_names(spark):
     out = resolve_names(facts, dim, "team_id", [name_key("team_name")], {"team_id": [name_key("team")]}).collect()
     assert len(out) == 5
     assert Counter(r.team_id for r in out) == Counter({1: 3, None: 2})
+
+
+def test_row_ids_do_not_depend_on_partition_settings(spark):
+    df = spark.createDataFrame([(i % 50, f"n{i % 7}") for i in range(3000)], "a int, b string")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        first = Counter((r.rid, r.a, r.b) for r in dense_row_ids(df, "rid").collect())
+        spark.conf.set("spark.sql.shuffle.partitions", "11")
+        second = Counter((r.rid, r.a, r.b) for r in dense_row_ids(df.repartition(5), "rid").collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert first == second
+    assert sorted(rid for rid, _, _ in first.elements()) == list(range(1, 3001))
