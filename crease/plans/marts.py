@@ -208,6 +208,43 @@ def bowling_by_year(deliveries: DataFrame, fact_matches: DataFrame, players: Dat
     )
 
 
+# Overs (from 0) of each phase of a twenty-over innings.
+PHASES = {"powerplay": (0, 5), "middle": (6, 14), "death": (15, 19)}
+REGULAR_INNINGS = (1, 2)
+
+
+def phase_scoring(deliveries: DataFrame, fact_matches: DataFrame, teams: DataFrame) -> DataFrame:
+    """Runs, balls, legal balls, wickets and run rate per batting team, year and innings phase.
+
+    Only regular innings (1 and 2) and overs 0-19 count. Deliveries are summed
+    per (match, batting team name key, phase) first; teams without a member
+    share the null name, and orphan matches drop at the match join.
+    """
+    over = F.col("over_no")
+    phase = None
+    for name, (first, last) in PHASES.items():
+        cond = over.between(first, last)
+        phase = F.when(cond, F.lit(name)) if phase is None else phase.when(cond, F.lit(name))
+    legal = F.coalesce(~F.lower("extras_type").isin("wides", "noballs"), F.lit(True))
+    rows = deliveries.where(F.col("inning").isin(*REGULAR_INNINGS)).withColumn("phase", phase).where(
+        F.col("phase").isNotNull()
+    )
+    per_match = rows.groupBy("match_id", name_key("batting_team").alias("_team"), "phase").agg(
+        F.sum("total_runs").alias("_runs"), F.count(F.lit(1)).alias("_balls"),
+        F.count_if(legal).alias("_legal"), F.sum("is_wicket").alias("_wickets"),
+    )
+    ided = member_ids(per_match, "_team", teams, "team_name", "team_id", "batting_team_id", how="left")
+    per_year = ided.join(match_years(fact_matches), "match_id").groupBy("batting_team_id", "match_year", "phase").agg(
+        F.sum("_runs").alias("runs"), F.sum("_balls").alias("balls"),
+        F.sum("_legal").alias("legal_balls"), F.sum("_wickets").alias("wickets"),
+    )
+    names = teams.select("team_id", "team_name")
+    joined = per_year.join(names, per_year["batting_team_id"] == names["team_id"], "left")
+    rate = F.when(F.col("legal_balls") > 0, _rate(F.col("runs"), F.col("legal_balls"), 6, 2))
+    return joined.select("team_name", "match_year", "phase", "runs", "balls", "legal_balls", "wickets",
+                         rate.alias("run_rate"))
+
+
 def career_span(deliveries: DataFrame, fact_matches: DataFrame, players: DataFrame) -> DataFrame:
     """First and last year and distinct matches of each player who batted or bowled."""
     keys = deliveries.select(

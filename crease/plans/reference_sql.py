@@ -422,6 +422,22 @@ SELECT i.player_name, min(y.match_year) AS first_year, max(y.match_year) AS last
        count(DISTINCT i.match_id) AS matches
 FROM involved i JOIN years y ON i.match_id = y.match_id GROUP BY i.player_name"""
 
+OVER_PHASE_SCORING_SQL = _with(*_ALL) + f"""
+, phased AS (
+  SELECT d.*, CASE WHEN over_no BETWEEN 0 AND 5 THEN 'powerplay' WHEN over_no BETWEEN 6 AND 14 THEN 'middle'
+                   WHEN over_no BETWEEN 15 AND 19 THEN 'death' END AS phase
+  FROM fd d WHERE inning IN (1, 2)
+), agg AS (
+  SELECT p.batting_name AS team_name, y.match_year, p.phase, sum(p.total_runs)::BIGINT AS runs, count(*) AS balls,
+         count_if(coalesce(lower(p.extras_type) NOT IN ('wides', 'noballs'), true)) AS legal_balls,
+         sum(p.is_wicket)::BIGINT AS wickets
+  FROM phased p JOIN years y ON p.match_id = y.match_id
+  WHERE p.phase IS NOT NULL GROUP BY ALL
+)
+SELECT team_name, match_year, phase, runs, balls, legal_balls, wickets,
+       CASE WHEN legal_balls > 0 THEN {_rate('runs', 'legal_balls', 6, 2)} END AS run_rate
+FROM agg"""
+
 FIELDER_DISMISSALS_SQL = _with(*_ALL) + """
 SELECT fielder_name AS player_name,
        count_if(coalesce(lower(dismissal_kind) = 'caught', false)) AS catches,
@@ -546,6 +562,7 @@ REFERENCE_SQL = {
     "bowling_season_stats": BOWLING_SEASON_STATS_SQL,
     "player_career_span": PLAYER_CAREER_SPAN_SQL,
     "fielder_dismissals": FIELDER_DISMISSALS_SQL,
+    "over_phase_scoring": OVER_PHASE_SCORING_SQL,
     "team_head_to_head": TEAM_HEAD_TO_HEAD_SQL,
     "venue_results": VENUE_RESULTS_SQL,
     "umpire_match_counts": UMPIRE_MATCH_COUNTS_SQL,

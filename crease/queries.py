@@ -236,6 +236,12 @@ def player_career_span(spark: SparkSession, feed_dir: str) -> DataFrame:
     return marts.career_span(b.deliveries_clean, b.fact_matches, b.lookup(b.players))
 
 
+def over_phase_scoring(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Runs, balls, wickets and run rate per batting team and year in the powerplay, middle and death overs."""
+    b = _default(spark, feed_dir)
+    return marts.phase_scoring(b.deliveries_clean, b.fact_matches, b.lookup(b.dim_teams))
+
+
 def batting_leaderboard(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Top ten career run scorers."""
     return marts.batting_leaderboard(_default(spark, feed_dir).batting_mart)
