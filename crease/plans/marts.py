@@ -245,6 +245,39 @@ def phase_scoring(deliveries: DataFrame, fact_matches: DataFrame, teams: DataFra
                          rate.alias("run_rate"))
 
 
+def extras_conceded(deliveries: DataFrame, fact_matches: DataFrame, teams: DataFrame) -> DataFrame:
+    """Extras conceded per bowling team, calendar year and extras type (case folded; NA left out).
+
+    Summed per (match, bowling team name key, type) first; teams without a
+    member share the null name, and orphan matches drop at the match join.
+    """
+    kind = F.lower("extras_type")
+    rows = deliveries.where(kind != F.lit("na"))
+    per_match = rows.groupBy("match_id", name_key("bowling_team").alias("_team"), kind.alias("extras_type")).agg(
+        F.count(F.lit(1)).alias("_balls"), F.sum("extra_runs").alias("_runs")
+    )
+    ided = member_ids(per_match, "_team", teams, "team_name", "team_id", "bowling_team_id", how="left")
+    per_year = ided.join(match_years(fact_matches), "match_id").groupBy("bowling_team_id", "match_year", "extras_type").agg(
+        F.sum("_balls").alias("deliveries"), F.sum("_runs").alias("extra_runs")
+    )
+    names = teams.select("team_id", "team_name")
+    joined = per_year.join(names, per_year["bowling_team_id"] == names["team_id"], "left")
+    return joined.select("team_name", "match_year", "extras_type", "deliveries", "extra_runs")
+
+
+def toss_outcomes(fact_matches: DataFrame, venues: DataFrame) -> DataFrame:
+    """Per venue, calendar year and toss decision: matches with a known toss winner and how often it won."""
+    rows = fact_matches.where(F.col("toss_winner_id").isNotNull()).select(
+        "venue_id", F.year("match_date").alias("match_year"), F.lower("toss_decision").alias("toss_decision"),
+        (F.col("winner_id") == F.col("toss_winner_id")).alias("_won"),
+    )
+    per = rows.groupBy("venue_id", "match_year", "toss_decision").agg(
+        F.count(F.lit(1)).alias("matches"), F.count_if("_won").alias("toss_winner_won")
+    )
+    joined = per.join(venues, "venue_id", "left")
+    return joined.select("venue_name", "city", "match_year", "toss_decision", "matches", "toss_winner_won")
+
+
 def career_span(deliveries: DataFrame, fact_matches: DataFrame, players: DataFrame) -> DataFrame:
     """First and last year and distinct matches of each player who batted or bowled."""
     keys = deliveries.select(

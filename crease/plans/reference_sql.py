@@ -438,6 +438,22 @@ SELECT team_name, match_year, phase, runs, balls, legal_balls, wickets,
        CASE WHEN legal_balls > 0 THEN {_rate('runs', 'legal_balls', 6, 2)} END AS run_rate
 FROM agg"""
 
+EXTRAS_CONCEDED_SQL = _with(*_ALL) + f"""
+, bowled AS (
+  SELECT d.match_id, lower(d.extras_type) AS extras_type, d.extra_runs, t.team_name
+  FROM dclean d LEFT JOIN teams t ON {_key('d.bowling_team')} = t.k
+  WHERE lower(d.extras_type) <> 'na'
+)
+SELECT b.team_name, y.match_year, b.extras_type, count(*) AS deliveries, sum(b.extra_runs)::BIGINT AS extra_runs
+FROM bowled b JOIN years y ON b.match_id = y.match_id
+GROUP BY b.team_name, y.match_year, b.extras_type"""
+
+TOSS_DECISION_OUTCOMES_SQL = _with(*_ALL) + """
+SELECT venue_member AS venue_name, venue_city AS city, match_year, lower(toss_decision) AS toss_decision,
+       count(*) AS matches, count_if(coalesce(winner_name = toss_name, false)) AS toss_winner_won
+FROM fm WHERE toss_name IS NOT NULL
+GROUP BY venue_member, venue_city, match_year, lower(toss_decision)"""
+
 FIELDER_DISMISSALS_SQL = _with(*_ALL) + """
 SELECT fielder_name AS player_name,
        count_if(coalesce(lower(dismissal_kind) = 'caught', false)) AS catches,
@@ -563,6 +579,8 @@ REFERENCE_SQL = {
     "player_career_span": PLAYER_CAREER_SPAN_SQL,
     "fielder_dismissals": FIELDER_DISMISSALS_SQL,
     "over_phase_scoring": OVER_PHASE_SCORING_SQL,
+    "extras_conceded": EXTRAS_CONCEDED_SQL,
+    "toss_decision_outcomes": TOSS_DECISION_OUTCOMES_SQL,
     "team_head_to_head": TEAM_HEAD_TO_HEAD_SQL,
     "venue_results": VENUE_RESULTS_SQL,
     "umpire_match_counts": UMPIRE_MATCH_COUNTS_SQL,

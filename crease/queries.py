@@ -242,6 +242,18 @@ def over_phase_scoring(spark: SparkSession, feed_dir: str) -> DataFrame:
     return marts.phase_scoring(b.deliveries_clean, b.fact_matches, b.lookup(b.dim_teams))
 
 
+def extras_conceded(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Extras conceded per bowling team, year and extras type."""
+    b = _default(spark, feed_dir)
+    return marts.extras_conceded(b.deliveries_clean, b.fact_matches, b.lookup(b.dim_teams))
+
+
+def toss_decision_outcomes(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per venue, year and toss decision: matches and how often the toss winner won."""
+    b = _default(spark, feed_dir)
+    return marts.toss_outcomes(b.fact_matches, b.lookup(b.dim_venues))
+
+
 def batting_leaderboard(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Top ten career run scorers."""
     return marts.batting_leaderboard(_default(spark, feed_dir).batting_mart)
