@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from crease.functions import name_key
 
 _BUCKET = "_id_bucket"
+_HASH = "_id_hash"
 _POS = "_id_pos"
 _OFFSET = "_id_offset"
 
@@ -40,15 +41,18 @@ def dense_ids(
 
     ``order_cols`` must identify a row. With ``weight_col`` each row reserves
     that many consecutive ids and ``id_col`` is the last of them. Which row gets
-    which number is decided by a hash of ``order_cols`` and then their order,
+    which number is decided by a hash of ``order_cols`` and then their values,
     so it is stable across reruns and independent of how the input is split
     (for a given ``buckets``).
     """
     n = buckets or MEMBER_ID_BUCKETS
-    keyed = df.withColumn(_BUCKET, F.pmod(F.xxhash64(*[F.col(c) for c in order_cols]), F.lit(n)))
+    hashed = df.withColumn(_HASH, F.xxhash64(*[F.col(c) for c in order_cols]))
+    keyed = hashed.withColumn(_BUCKET, F.pmod(F.col(_HASH), F.lit(n)))
     size = F.col(weight_col).cast("long") if weight_col else F.lit(1).cast("long")
 
-    within = Window.partitionBy(_BUCKET).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
+    # Rows are ordered by their 64-bit hash first: the sort then compares one
+    # long for almost every pair, and the columns only break hash ties.
+    within = Window.partitionBy(_BUCKET).orderBy(F.col(_HASH), *[F.col(c).asc_nulls_first() for c in order_cols])
     if weight_col:
         pos = F.sum(size).over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     else:
@@ -67,7 +71,7 @@ def dense_ids(
     out = numbered.join(F.broadcast(offsets), numbered[_BUCKET].eqNullSafe(offsets["_offset_bucket"])).withColumn(
         id_col, (start_col.cast("long") + F.col(_OFFSET) + F.col(_POS)).cast(id_type)
     )
-    return out.drop(_BUCKET, _POS, _OFFSET, "_offset_bucket")
+    return out.drop(_BUCKET, _HASH, _POS, _OFFSET, "_offset_bucket")
 
 
 def dense_row_ids(df: DataFrame, id_col: str = "row_id", chunk_rows: int = 1 << 20, buckets: int | None = None) -> DataFrame:
