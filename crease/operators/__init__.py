@@ -8,6 +8,7 @@ from crease.operators.keys import (
     dense_row_ids,
     distinct_names,
     resolve_names,
+    smallest_spelling,
     sync_dimension,
 )
 from crease.operators.ranking import top_k
@@ -26,6 +27,7 @@ __all__ = [
     "require_empty",
     "resolve_names",
     "shift_depth",
+    "smallest_spelling",
     "stops_repair",
     "sync_dimension",
     "top_k",

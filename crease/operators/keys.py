@@ -119,8 +119,9 @@ def build_dimension(
     Null equals null. Returns ``id_col`` followed by ``value_cols``.
     """
     keys = [f"_key{i}" for i in range(len(value_cols))]
-    grouped = candidates.groupBy(*[name_key(c).alias(k) for c, k in zip(value_cols, keys)]).agg(
-        *[F.min(c).alias(c) for c in value_cols]
+    spellings = candidates.select(*value_cols).distinct()
+    grouped = spellings.groupBy(*[name_key(c).alias(k) for c, k in zip(value_cols, keys)]).agg(
+        *[F.min_by(c, c).alias(c) for c in value_cols]
     )
     return dense_ids(grouped, id_col, keys, start=start, buckets=buckets).select(id_col, *value_cols)
 
@@ -128,13 +129,30 @@ def build_dimension(
 def distinct_names(df: DataFrame, name_cols: list[str], out_col: str) -> DataFrame:
     """Distinct non-null values over several columns under the name key, shown by the smallest spelling.
 
-    One scan: the columns are exploded into one, then grouped by key (partial
-    aggregation first, so repeated names collapse before the shuffle).
+    One scan: the columns are exploded into one and reduced to distinct
+    spellings (a hash aggregation, partial before the shuffle), and only those
+    are grouped by key to pick the smallest. Taking ``min`` of a string over
+    every row would force a sort-based aggregation of the whole input.
     """
     exploded = df.select(F.explode(F.array(*[F.col(c) for c in name_cols])).alias(out_col)).where(
         F.col(out_col).isNotNull()
     )
-    return exploded.groupBy(name_key(out_col).alias("_key")).agg(F.min(out_col).alias(out_col)).select(out_col)
+    return smallest_spelling(exploded, [], out_col).select(out_col)
+
+
+def smallest_spelling(df: DataFrame, group_cols: list[str], name_col: str, key_col: str = "_key") -> DataFrame:
+    """Per (group columns, name key of ``name_col``): the smallest spelling of ``name_col``.
+
+    Distinct spellings are found first with a hash aggregation, so the string
+    minimum (which Spark can only aggregate by sorting) runs on the distinct
+    spellings rather than on every row. ``min_by(x, x)`` equals ``min(x)``; it
+    is used because the optimizer drops a distinct step below a plain ``min``,
+    which ignores duplicates anyway, and would then sort every row.
+    """
+    distinct = df.select(*group_cols, name_col).distinct()
+    return distinct.groupBy(*group_cols, name_key(name_col).alias(key_col)).agg(
+        F.min_by(name_col, name_col).alias(name_col)
+    )
 
 
 def sync_dimension(

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease.functions import is_na_or_null, name_key, nfc, season_from_label, sentinel_decimal, sentinel_int, to_int, wicket_flag
+from crease.operators import smallest_spelling
 from crease.plans.marts import member_ids
 from crease.sources.schemas import DELIVERY_FIELDS, MATCH_FIELDS, PLAYER_ROLES
 
@@ -148,16 +149,26 @@ def name_variants(raw_deliveries: DataFrame) -> DataFrame:
 
 
 def innings_totals(deliveries_clean: DataFrame) -> DataFrame:
-    """Runs, wickets, deliveries and legal deliveries per match and innings."""
+    """Runs, wickets, deliveries and legal deliveries per match and innings.
+
+    The counts are one hash aggregation; the batting team (smallest spelling)
+    comes from the distinct (innings, team) pairs, so no string ``min`` runs
+    over every ball.
+    """
     rows = deliveries_clean.where(F.col("match_id").isNotNull() & F.col("inning").isNotNull())
     legal = ~F.lower("extras_type").isin("wides", "noballs")
-    return rows.groupBy("match_id", "inning").agg(
-        F.min("batting_team").alias("batting_team"),
+    counts = rows.groupBy("match_id", "inning").agg(
         F.sum("total_runs").alias("runs"),
         F.sum("is_wicket").cast("long").alias("wickets"),
         F.count(F.lit(1)).alias("balls"),
         F.count_if(F.coalesce(legal, F.lit(True))).alias("legal_balls"),
     )
+    teams = rows.select("match_id", "inning", "batting_team").distinct().groupBy("match_id", "inning").agg(
+        F.min_by("batting_team", "batting_team").alias("batting_team")
+    )
+    return counts.join(teams, ["match_id", "inning"]).select(
+        "match_id", "inning", "batting_team", "runs", "wickets", "balls", "legal_balls"
+    )
 
 
 def orphan_deliveries(deliveries_clean: DataFrame, matches_clean: DataFrame) -> DataFrame:
@@ -344,12 +355,12 @@ def approx_batters(deliveries_clean: DataFrame, rsd: float | None = None) -> Dat
             F.min("batting_team").alias("batting_team"),
             F.approx_count_distinct(name_key("batter"), rsd).cast("double").alias("approx_batters"),
         ).select("batting_team", "approx_batters")
-    pairs = rows.groupBy(name_key("batting_team").alias("_team"), name_key("batter").alias("_batter")).agg(
-        F.min("batting_team").alias("_spelling")
+    pairs = rows.select("batting_team", name_key("batter").alias("_batter")).distinct()
+    counts = pairs.select(name_key("batting_team").alias("_team"), "_batter").distinct().groupBy("_team").agg(
+        F.count(F.lit(1)).cast("double").alias("approx_batters")
     )
-    return pairs.groupBy("_team").agg(
-        F.min("_spelling").alias("batting_team"), F.count(F.lit(1)).cast("double").alias("approx_batters")
-    ).select("batting_team", "approx_batters")
+    names = smallest_spelling(pairs, [], "batting_team", "_team")
+    return counts.join(names, "_team").select("batting_team", "approx_batters")
 
 
 def innings_quantiles(deliveries_clean: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -357,12 +368,13 @@ def innings_quantiles(deliveries_clean: DataFrame, accuracy: int = 10000) -> Dat
     rows = deliveries_clean.where(F.col("match_id").isNotNull() & F.col("batter").isNotNull())
     innings = rows.groupBy("match_id", "inning", name_key("batter").alias("_key")).agg(
         F.coalesce(F.sum("batsman_runs"), F.lit(0).cast("long")).alias("_score"),
-        F.min("batter").alias("_spelling"),
     )
     per = innings.groupBy("_key").agg(
-        F.min("_spelling").alias("batter"),
         F.count(F.lit(1)).alias("innings"),
         F.percentile_approx("_score", [0.5, 0.9], accuracy).alias("_q"),
     )
-    return per.select("batter", "innings", F.col("_q")[0].cast("long").alias("p50"), F.col("_q")[1].cast("long").alias("p90"))
+    names = smallest_spelling(rows, [], "batter")
+    return per.join(names, "_key").select(
+        "batter", "innings", F.col("_q")[0].cast("long").alias("p50"), F.col("_q")[1].cast("long").alias("p90")
+    )
 

@@ -100,11 +100,14 @@ class PlayerFileSync:
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Sync the players of one micro-batch of raw ball rows and add its batting to the totals."""
         rows = clean_deliveries(raw.load_raw_deliveries(batch))
-        order = F.struct("landed_at", "source_file")
-        names = batch.select(order.alias("_file"), *[F.trim(c).alias(c) for c in PLAYER_ROLES])
-        seen = names.select("_file", F.explode(F.array(*[F.col(c) for c in PLAYER_ROLES])).alias("name")).where(
-            F.col("name").isNotNull()
-        ).groupBy(name_key("name").alias("_key")).agg(F.min("name").alias("_spelling"), F.min("_file").alias("_first"))
+        names = batch.select("landed_at", "source_file", *[F.trim(c).alias(c) for c in PLAYER_ROLES])
+        exploded = names.select("landed_at", "source_file", F.explode(F.array(*[F.col(c) for c in PLAYER_ROLES])).alias("name"))
+        # Distinct (file, name) pairs first: the string minimums below then run on few rows.
+        pairs = exploded.where(F.col("name").isNotNull()).distinct()
+        first_file = F.struct("landed_at", "source_file")
+        seen = pairs.groupBy(name_key("name").alias("_key")).agg(
+            F.min_by("name", "name").alias("_spelling"), F.min_by(first_file, first_file).alias("_first")
+        )
 
         prev = self._dim_before(batch_id).withColumn("_key", name_key("player_name"))
         joined = prev.join(seen, "_key", "left")
