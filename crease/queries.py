@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.plans import cleaning, marts, quality, rebuild, reports
+from crease.operators import dense_row_ids
+from crease.plans import cleaning, marts, quality, rebuild, reports, star
 from crease.plans.build import WarehouseBuild
 from crease.sources import raw
 
@@ -143,9 +144,7 @@ def dim_players_seeded(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def player_roster(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Every distinct player name in any player role of the clean deliveries."""
-    from crease.plans.star import player_roster as roster
-
-    return roster(_default(spark, feed_dir).deliveries_clean)
+    return star.player_roster(_default(spark, feed_dir).deliveries_clean)
 
 
 def dim_players_sync(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -178,10 +177,7 @@ def fact_deliveries(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def delivery_ids(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Every clean delivery row with a dense, distinct, rerun-stable 64-bit id."""
-    from crease.operators import dense_row_ids
-
-    clean = _default(spark, feed_dir).deliveries_clean
-    return dense_row_ids(clean, "delivery_id")
+    return dense_row_ids(_default(spark, feed_dir).deliveries_clean, "delivery_id")
 
 
 # --- marts -------------------------------------------------------------------
