@@ -6,9 +6,11 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are written for. AQE re-plans joins from measured sizes
 # (a dimension is broadcast only once its real size is known to be small),
-# splits skewed shuffle partitions and coalesces small ones.
+# splits skewed shuffle partitions and coalesces small ones. Checkpoint files
+# of materialised layers are removed once nothing references them.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
