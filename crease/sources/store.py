@@ -48,8 +48,11 @@ class WarehouseStore:
             raise ValueError(f"invalid table name {name!r}")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} LOCATION '{self.root}/{layer}'")
         full = self.table_name(layer, name)
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {full} USING parquet LOCATION '{self.path(layer, name)}'")
-        self.spark.catalog.refreshTable(full)
+        # Point the catalog name at this store's files, even if an earlier store
+        # of the same prefix registered it elsewhere. Dropping an external table
+        # only forgets its definition; the files stay.
+        self.spark.sql(f"DROP TABLE IF EXISTS {full}")
+        self.spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{self.path(layer, name)}'")
 
     def write(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Replace a stored table with ``df`` and return the stored copy."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -84,6 +86,14 @@ def test_views_follow_rewrites(spark, golden, scratch):
     rebuild.rebuild_warehouse(spark, golden, store).collect()
 
 
+def test_views_follow_the_latest_rebuilt_feed(spark, golden, edge):
+    rebuild.rebuild_warehouse(spark, golden, rebuild.default_store(spark, golden)).collect()
+    rebuild.rebuild_warehouse(spark, edge, rebuild.default_store(spark, edge)).collect()
+    views = rebuild.publish_marts(rebuild.default_store(spark, edge))
+    got = Counter(tuple(r) for r in spark.table(views["mart_team_standings"]).collect())
+    assert got == Counter(tuple(r) for r in q.mart_team_standings(spark, edge).collect())
+
+
 def test_full_refresh_replaces_stale_contents(spark, golden, scratch):
     store = WarehouseStore(spark, scratch, prefix="crease_refresh_test")
     stale = q.matches_clean(spark, golden).union(q.matches_clean(spark, golden))
