@@ -278,6 +278,23 @@ def toss_outcomes(fact_matches: DataFrame, venues: DataFrame) -> DataFrame:
     return joined.select("venue_name", "city", "match_year", "toss_decision", "matches", "toss_winner_won")
 
 
+def dismissal_kinds(deliveries: DataFrame, fact_matches: DataFrame) -> DataFrame:
+    """Wickets per calendar year and dismissal kind (case folded), and how many name a fielder.
+
+    Wicket rows are counted per (match, kind) first; orphan matches drop at the
+    match join. A fielder is named when the field is present and not NA.
+    """
+    wickets = deliveries.where(F.col("is_wicket") == 1)
+    named = F.col("fielder").isNotNull() & ~F.coalesce(F.lower(F.rtrim("fielder")) == F.lit("na"), F.lit(False))
+    per_match = wickets.groupBy("match_id", F.lower("dismissal_kind").alias("dismissal_kind")).agg(
+        F.count(F.lit(1)).alias("_wickets"), F.count_if(named).alias("_fielded")
+    )
+    per_year = per_match.join(match_years(fact_matches), "match_id").groupBy("match_year", "dismissal_kind").agg(
+        F.sum("_wickets").alias("wickets"), F.sum("_fielded").alias("with_fielder")
+    )
+    return per_year.select("match_year", "dismissal_kind", "wickets", "with_fielder")
+
+
 def career_span(deliveries: DataFrame, fact_matches: DataFrame, players: DataFrame) -> DataFrame:
     """First and last year and distinct matches of each player who batted or bowled."""
     keys = deliveries.select(

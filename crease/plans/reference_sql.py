@@ -454,6 +454,13 @@ SELECT venue_member AS venue_name, venue_city AS city, match_year, lower(toss_de
 FROM fm WHERE toss_name IS NOT NULL
 GROUP BY venue_member, venue_city, match_year, lower(toss_decision)"""
 
+DISMISSAL_KINDS_SQL = _with(*_ALL) + """
+SELECT y.match_year, lower(d.dismissal_kind) AS dismissal_kind, count(*) AS wickets,
+       count_if(coalesce(d.fielder IS NOT NULL AND lower(rtrim(d.fielder)) <> 'na', false)) AS with_fielder
+FROM dclean d JOIN years y ON d.match_id = y.match_id
+WHERE d.is_wicket = 1
+GROUP BY y.match_year, lower(d.dismissal_kind)"""
+
 FIELDER_DISMISSALS_SQL = _with(*_ALL) + """
 SELECT fielder_name AS player_name,
        count_if(coalesce(lower(dismissal_kind) = 'caught', false)) AS catches,
@@ -580,6 +587,7 @@ REFERENCE_SQL = {
     "fielder_dismissals": FIELDER_DISMISSALS_SQL,
     "over_phase_scoring": OVER_PHASE_SCORING_SQL,
     "extras_conceded": EXTRAS_CONCEDED_SQL,
+    "dismissal_kinds": DISMISSAL_KINDS_SQL,
     "toss_decision_outcomes": TOSS_DECISION_OUTCOMES_SQL,
     "team_head_to_head": TEAM_HEAD_TO_HEAD_SQL,
     "venue_results": VENUE_RESULTS_SQL,

@@ -250,6 +250,12 @@ def toss_decision_outcomes(spark: SparkSession, feed_dir: str) -> DataFrame:
     return marts.toss_outcomes(b.fact_matches, b.lookup(b.dim_venues))
 
 
+def dismissal_kinds(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Wickets per year and dismissal kind, and how many of them name a fielder."""
+    b = _default(spark, feed_dir)
+    return marts.dismissal_kinds(b.deliveries_clean, b.fact_matches)
+
+
 def batting_leaderboard(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Top ten career run scorers."""
     return marts.batting_leaderboard(_default(spark, feed_dir).batting_mart)
