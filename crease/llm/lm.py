@@ -173,16 +173,16 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
     def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = _automaton(model)
         for rows in batches:
-            found = [tokens(t) for t in rows.column(len(kept)).to_pylist()]
-            scores = [automaton.score(words) for words in found]
-            rare = [np.fromiter((xxhash.xxh64_intdigest(w, HASH_SEED) for w in s[2]), np.uint64, len(s[2])) for s in scores]
-            offsets = np.cumsum([0] + [len(r) for r in rare], dtype=np.int32)
-            hashes = np.concatenate([np.empty(0, np.uint64), *rare]).view(np.int64)
+            sizes, totals, bases, rare = [], [], [], [np.empty(0, np.uint64)]
+            for text in rows.column(len(kept)):  # one text at a time: a batch's words would fill the worker's memory
+                words = tokens(text.as_py())
+                total, base, unlisted = automaton.score(words)
+                sizes.append(len(words) + 1), totals.append(total), bases.append(base)
+                rare.append(np.fromiter((xxhash.xxh64_intdigest(w, HASH_SEED) for w in unlisted), np.uint64, len(unlisted)))
+            offsets = np.cumsum([len(r) for r in rare], dtype=np.int32)
             yield pa.RecordBatch.from_arrays([
-                *rows.columns[: len(kept)],
-                pa.array([len(words) + 1 for words in found], pa.int64()),
-                pa.array([s[0] for s in scores], pa.float64()), pa.array([s[1] for s in scores], pa.float64()),
-                pa.ListArray.from_arrays(pa.array(offsets), pa.array(hashes)),
+                *rows.columns[: len(kept)], pa.array(sizes, pa.int64()), pa.array(totals, pa.float64()), pa.array(bases, pa.float64()),
+                pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(rare).view(np.int64))),
             ], names=schema.names)
 
     columns = [F.col(f"`{f.name}`") for f in kept]
