@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from crease.session import shared_root
 
 CACHED_WORDS = 200_000
+ROWS_AT_ONCE = 1_000
 
 
 class WordCache(dict):
@@ -76,8 +77,11 @@ def append_from_text(docs: DataFrame, text: str, fields: list[T.StructField], co
     schema = T.StructType([*[kept[i] for i in passed], *fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            added = compute([t or "" for t in batch.column(at).to_pylist()])
-            yield pa.RecordBatch.from_arrays([*[batch.column(i) for i in passed], *added], names=schema.names)
+        for whole in batches:
+            # Results can be larger than texts, so only some rows' are held at once.
+            for first in range(0, whole.num_rows, ROWS_AT_ONCE):
+                batch = whole.slice(first, ROWS_AT_ONCE)
+                added = compute([t or "" for t in batch.column(at).to_pylist()])
+                yield pa.RecordBatch.from_arrays([*[batch.column(i) for i in passed], *added], names=schema.names)
 
     return slim.mapInArrow(run, schema)
