@@ -13,16 +13,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end in \z, as $ would let a line break pass.
 # "Is this text numeric?": optional spaces, optional sign, digits with an
 # optional point (or a point then digits), optional exponent, optional spaces.
-NUMERIC_PATTERN = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+NUMERIC_PATTERN = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 # A lenient integer once surrounding spaces are removed: optional sign and digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # A plain decimal once surrounding spaces are removed: optional sign, digits,
 # optional point and digits.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?\z"
 # Dates are written as yyyy-MM-dd.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def as_col(c: str | Column) -> Column:

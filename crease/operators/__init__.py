@@ -2,7 +2,6 @@
 
 from crease.operators.checks import duplicate_keys, null_counts, require_empty, width_violations
 from crease.operators.keys import (
-    bounded_broadcast,
     build_dimension,
     dense_ids,
     dense_row_ids,
@@ -15,7 +14,6 @@ from crease.operators.ranking import top_k
 from crease.operators.repair import keep_latest, repair_shift, shift_depth, stops_repair
 
 __all__ = [
-    "bounded_broadcast",
     "build_dimension",
     "dense_ids",
     "dense_row_ids",

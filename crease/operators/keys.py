@@ -180,16 +180,6 @@ def sync_dimension(
     return new.select(*cols)
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int) -> DataFrame:
-    """Mark a materialised dimension for broadcast only when a row count proves it small.
-
-    Above ``max_rows`` the dimension is joined normally: the optimizer picks a
-    shuffle join (and may still broadcast once it has measured the real size).
-    Call it on a stored or checkpointed dimension, where counting is cheap.
-    """
-    return F.broadcast(dim) if dim.count() <= max_rows else dim
-
-
 def resolve_names(
     df: DataFrame,
     dim: DataFrame,

@@ -15,27 +15,23 @@ Settings:
   seeded players, a missing city never matching a venue).
 
 Small layers that several branches read (the kept match rows, the dimensions
-and the match fact) are materialised once with ``checkpoint()`` into the
-session's checkpoint folder, which also cuts their lineage. A dimension is
-broadcast to the fact joins only after a row count proves it small
-(``broadcast_rows``); a larger one is joined by shuffle.
+and the match fact) are stored once as Parquet below the session's shared folder,
+which also cuts their lineage. The optimizer knows the size of the stored files: it
+broadcasts small dimensions to the fact joins and shuffles larger ones.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from crease.operators import bounded_broadcast
 from crease.plans import cleaning, marts, star
+from crease.session import shared_root
 from crease.sources import feed, raw
 
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
 class WarehouseBuild:
     def __init__(
         self,
@@ -44,7 +40,6 @@ class WarehouseBuild:
         rules: str = cleaning.MODULAR,
         dims_from: str = "clean",
         materialize: bool = True,
-        broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     ):
         if dims_from not in ("clean", "raw"):
             raise ValueError(f"dims_from must be 'clean' or 'raw', not {dims_from!r}")
@@ -55,8 +50,6 @@ class WarehouseBuild:
         self.rules = rules
         self.dims_from = dims_from
         self.materialize = materialize
-        self.broadcast_rows = broadcast_rows
-        self._lookups: dict[int, DataFrame] = {}
 
     def use(self, **layers: DataFrame) -> None:
         """Replace layers by stored copies; layers not yet read are then derived from them.
@@ -70,20 +63,16 @@ class WarehouseBuild:
             self.__dict__[name] = df
 
     def keep(self, df: DataFrame) -> DataFrame:
-        """Materialise a small, shared layer once (checkpoint when a folder is set, else persist)."""
-        if not self.materialize:
-            return df
-        if self.spark.sparkContext.getCheckpointDir():
-            return df.checkpoint(eager=True)
-        return df.persist()
+        """Store a small, shared layer once.
 
-    def lookup(self, dim: DataFrame) -> DataFrame:
-        """A materialised dimension prepared for fact joins (its size is checked once per build)."""
+        The stored files tell the optimizer its size, so it broadcasts the layer to a
+        join only where that is small.
+        """
         if not self.materialize:
-            return dim
-        if id(dim) not in self._lookups:
-            self._lookups[id(dim)] = bounded_broadcast(dim, self.broadcast_rows)
-        return self._lookups[id(dim)]
+            return df
+        path = f"{shared_root(self.spark)}/crease/layers/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     # Raw layer -----------------------------------------------------------
     @cached_property
@@ -172,8 +161,8 @@ class WarehouseBuild:
         """Clean matches with names and resolved ids side by side."""
         default_city = None if self.rules == cleaning.MONOLITH else star.UNKNOWN_CITY
         return self.keep(star.key_matches(
-            self.matches_clean, self.lookup(self.dim_teams), self.lookup(self.dim_venues),
-            self.lookup(self.dim_players), self.lookup(self.dim_umpires), default_city,
+            self.matches_clean, self.dim_teams, self.dim_venues,
+            self.dim_players, self.dim_umpires, default_city,
         ))
 
     @cached_property
@@ -183,7 +172,7 @@ class WarehouseBuild:
     @cached_property
     def deliveries_keyed(self) -> DataFrame:
         """Clean deliveries with names and resolved ids side by side."""
-        return star.key_deliveries(self.deliveries_clean, self.lookup(self.dim_teams), self.lookup(self.players))
+        return star.key_deliveries(self.deliveries_clean, self.dim_teams, self.players)
 
     @cached_property
     def deliveries_resolved(self) -> DataFrame:
@@ -197,19 +186,19 @@ class WarehouseBuild:
     # Marts ---------------------------------------------------------------
     @cached_property
     def batting_mart(self) -> DataFrame:
-        return marts.batting_mart(self.deliveries_clean, self.lookup(self.players))
+        return marts.batting_mart(self.deliveries_clean, self.players)
 
     @cached_property
     def bowling_mart(self) -> DataFrame:
-        return marts.bowling_mart(self.deliveries_clean, self.lookup(self.players))
+        return marts.bowling_mart(self.deliveries_clean, self.players)
 
     @cached_property
     def team_match_base(self) -> DataFrame:
-        return marts.team_match_base(self.fact_matches, self.lookup(self.dim_teams))
+        return marts.team_match_base(self.fact_matches, self.dim_teams)
 
     @cached_property
     def standings_mart(self) -> DataFrame:
-        return marts.standings_mart(self.fact_matches, self.deliveries_clean, self.lookup(self.dim_teams))
+        return marts.standings_mart(self.fact_matches, self.deliveries_clean, self.dim_teams)
 
     def check_dates(self) -> None:
         """Monolith rules: fail before anything is written when a date is not a real day."""
@@ -217,7 +206,3 @@ class WarehouseBuild:
         if bad:
             raise ValueError(f"unparseable match date: {bad[0][0]!r}")
 
-
-def select_as(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Project and rename columns in one step."""
-    return df.select(*[F.col(src).alias(dst) for dst, src in mapping.items()])

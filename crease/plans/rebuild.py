@@ -1,8 +1,8 @@
 """Full rebuilds and reloads of the stored warehouse.
 
 The rebuild runs the layers in dependency order and stores each one before the
-next reads it back, so every stage starts from a short lineage and a failure
-leaves completed tables in place. Every write replaces its table whole; the
+next reads it back, so every stage starts from a short lineage. Readers are switched to
+the new tables when all are complete. Every write replaces its table whole; the
 player sync appends only members that are not there yet. A second run, or one
 resumed after a stop, therefore leaves identical tables.
 
@@ -19,7 +19,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.plans import cleaning
+from crease.operators import null_counts, require_empty
+from crease.plans import cleaning, quality
 from crease.plans.build import WarehouseBuild
 from crease.session import shared_root
 from crease.sources.store import WarehouseStore
@@ -95,7 +96,8 @@ DIMENSIONS = ["dim_teams", "dim_venues", "dim_players", "dim_umpires"]
 def default_store(spark: SparkSession, feed_dir: str, name: str = "warehouse", prefix: str = "crease") -> WarehouseStore:
     """A store for ``feed_dir`` below the session's shared folder, one per feed and purpose."""
     digest = hashlib.sha1(feed_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return WarehouseStore(spark, f"{shared_root(spark)}/crease/{name}-{digest}", prefix=prefix)
+    # Databases are named by feed as well, so no view can mix the tables of two feeds.
+    return WarehouseStore(spark, f"{shared_root(spark)}/crease/{name}-{digest}", prefix=f"{prefix}_{digest}")
 
 
 def _counts(pairs: list[tuple[str, DataFrame]], name_col: str = "table_name") -> DataFrame:
@@ -116,33 +118,59 @@ def publish_marts(store: WarehouseStore) -> dict[str, str]:
 def store_star_schema(build: WarehouseBuild, store: WarehouseStore) -> dict[str, DataFrame]:
     """Store the clean tables, dimensions and both facts of ``build``, in dependency order."""
     spark_tables: dict[str, DataFrame] = {}
-    mc = store.write(build.matches_clean, "silver", "matches_clean")
-    dc = store.write(build.deliveries_clean, "silver", "deliveries_clean")
+    mc = store.write(build.matches_clean, "silver", "matches_clean", switch=False)
+    dc = store.write(build.deliveries_clean, "silver", "deliveries_clean", switch=False)
     build.use(matches_clean=mc, deliveries_clean=dc)
     spark_tables.update(matches_clean=mc, deliveries_clean=dc)
     for dim in DIMENSIONS:
-        stored = store.write(getattr(build, dim), "silver", dim)
+        stored = store.write(getattr(build, dim), "silver", dim, switch=False)
         build.use(**{dim: stored})
         spark_tables[dim] = stored
-    fm = store.write(build.fact_matches, "silver", "fact_matches")
+    fm = store.write(build.fact_matches, "silver", "fact_matches", switch=False)
     build.use(fact_matches=fm)
     spark_tables["fact_matches"] = fm
     # Match players are resolved above, before the deliveries add players.
     players = store.append(build.new_players, "silver", "dim_players")
     build.use(players=players)
     spark_tables["dim_players"] = players
-    spark_tables["fact_deliveries"] = store.write(build.fact_deliveries, "silver", "fact_deliveries")
+    spark_tables["fact_deliveries"] = store.write(build.fact_deliveries, "silver", "fact_deliveries", switch=False)
     return spark_tables
 
 
-def rebuild_warehouse(spark: SparkSession, feed_dir: str, store: WarehouseStore) -> DataFrame:
-    """Rebuild raw, clean, star and mart layers from the feed; (table_name, row_count) per table."""
+def store_fact(build: WarehouseBuild, store: WarehouseStore, fact: str) -> DataFrame:
+    """Store one fact ("fact_matches" or "fact_deliveries") with the dimensions it refers to; returns the stored fact."""
+    build.use(matches_clean=store.write(build.matches_clean, "silver", "matches_clean", switch=False))
+    of_deliveries = fact == "fact_deliveries"
+    for dim in ("dim_teams", "dim_players") if of_deliveries else DIMENSIONS:
+        build.use(**{dim: store.write(getattr(build, dim), "silver", dim, switch=False)})
+    if of_deliveries:
+        build.use(players=store.append(build.new_players, "silver", "dim_players"))
+    stored = store.write(getattr(build, fact), "silver", fact, switch=False)
+    store.switch_tables()
+    return stored
+
+
+def require_match_keys(matches_clean: DataFrame) -> None:
+    """Raise if a match id is missing or repeated."""
+    require_empty(null_counts(matches_clean, "matches_clean", ["id"]).where("null_count > 0"), "missing match ids")
+    require_empty(quality.match_key_violations(matches_clean), "repeated match ids")
+
+
+def rebuild_warehouse(spark: SparkSession, feed_dir: str, store: WarehouseStore, strict: bool = False) -> DataFrame:
+    """Rebuild raw, clean, star and mart layers from the feed; (table_name, row_count) per table.
+
+    Readers see the old tables until all new ones are complete. A ``strict`` rebuild
+    raises before it writes anything if a match id is missing or repeated.
+    """
+    if strict:
+        require_match_keys(WarehouseBuild(spark, feed_dir, materialize=False).matches_clean)
     store.create_layers()
     build = WarehouseBuild(spark, feed_dir, materialize=False)
-    bm = store.write(build.raw_matches, "bronze", "matches")
-    bd = store.write(build.raw_deliveries, "bronze", "deliveries")
+    bm = store.write(build.raw_matches, "bronze", "matches", switch=False)
+    bd = store.write(build.raw_deliveries, "bronze", "deliveries", switch=False)
     build.use(raw_matches=bm, raw_deliveries=bd)
     tables = store_star_schema(build, store)
+    store.switch_tables()
     views = publish_marts(store)
     order = [
         ("bronze_matches", bm), ("bronze_deliveries", bd),
@@ -183,5 +211,6 @@ def rebuild_monolith(spark: SparkSession, feed_dir: str, store: WarehouseStore)
     build.check_dates()
     store.create_layers()
     tables = store_star_schema(build, store)
+    store.switch_tables()
     names = ["matches_clean", *DIMENSIONS, "fact_matches", "fact_deliveries"]
     return _counts([(n, tables[n]) for n in names])

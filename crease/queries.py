@@ -15,23 +15,36 @@ from crease.operators import dense_row_ids
 from crease.plans import cleaning, marts, quality, rebuild, reports, star
 from crease.plans.build import WarehouseBuild
 from crease.sources import raw
+from crease.sources.store import WarehouseStore
 
 
 def _default(spark: SparkSession, feed_dir: str) -> WarehouseBuild:
     return WarehouseBuild(spark, feed_dir)
 
 
+def _single(spark: SparkSession, feed_dir: str) -> WarehouseBuild:
+    """A build for a query that reads each layer once, so nothing is stored on the way."""
+    return WarehouseBuild(spark, feed_dir, materialize=False)
+
+
+def _own_store(spark: SparkSession, feed_dir: str, name: str) -> WarehouseStore:
+    """The store of a query that writes single tables, apart from the rebuilt warehouse."""
+    return rebuild.default_store(spark, feed_dir, name=name.replace("_", "-"), prefix=f"crease_{name}")
+
+
 # --- raw layer ---------------------------------------------------------------
 
 
 def bronze_matches(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Raw match table: each landed line split by position into 20 text fields (surplus in the last)."""
-    return raw.bronze_matches_view(_default(spark, feed_dir).raw_matches)
+    store = _own_store(spark, feed_dir, "bronze_matches")
+    return raw.bronze_matches_view(store.write(_single(spark, feed_dir).raw_matches, "bronze", "matches"))
 
 
 def bronze_deliveries(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Raw deliveries table: the 17 landed text fields of every ball row, unchanged."""
-    return raw.bronze_deliveries_view(_default(spark, feed_dir).raw_deliveries)
+    store = _own_store(spark, feed_dir, "bronze_deliveries")
+    return raw.bronze_deliveries_view(store.write(_single(spark, feed_dir).raw_deliveries, "bronze", "deliveries"))
 
 
 # --- repair and typing -------------------------------------------------------
@@ -49,7 +62,7 @@ def repair_shifted_rows(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def latest_per_key(spark: SparkSession, feed_dir: str) -> DataFrame:
     """One repaired line per raw match id: the most shifted, then the most recently landed."""
-    return reports.kept_rows(_default(spark, feed_dir).latest)
+    return reports.kept_rows(_single(spark, feed_dir).latest)
 
 
 def season_normalize(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -69,17 +82,21 @@ def wicket_flag(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def matches_clean(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Typed, trimmed match table from repaired lines, one per raw id."""
-    return _default(spark, feed_dir).matches_clean
+    store = _own_store(spark, feed_dir, "matches_clean")
+    return store.write(_single(spark, feed_dir).matches_clean, "silver", "matches_clean")
 
 
 def matches_clean_monolith(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Typed match table by the alternative rules; fails when a date is not a real day."""
-    return WarehouseBuild(spark, feed_dir, rules=cleaning.MONOLITH).matches_clean
+    build = WarehouseBuild(spark, feed_dir, rules=cleaning.MONOLITH)
+    build.check_dates()
+    return build.matches_clean
 
 
 def deliveries_clean(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Typed, trimmed deliveries: one row per raw ball row."""
-    return _default(spark, feed_dir).deliveries_clean
+    store = _own_store(spark, feed_dir, "deliveries_clean")
+    return store.write(_single(spark, feed_dir).deliveries_clean, "silver", "deliveries_clean")
 
 
 def repair_depth_profile(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -149,15 +166,26 @@ def player_roster(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def dim_players_sync(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The initial player dimension after adding every unseen delivery player."""
-    return WarehouseBuild(spark, feed_dir, dims_from="raw").players
+    build = WarehouseBuild(spark, feed_dir, dims_from="raw", materialize=False)
+    store = _own_store(spark, feed_dir, "dim_players_sync")
+    build.use(dim_players=store.write(build.dim_players, "silver", "dim_players", switch=False))
+    players = store.append(build.new_players, "silver", "dim_players")
+    store.switch_tables()
+    return players
 
 
 # --- facts -------------------------------------------------------------------
 
 
+def _stored_facts(spark: SparkSession, feed_dir: str, fact: str) -> DataFrame:
+    """Store a fact and the dimensions it refers to; the stored fact."""
+    build, store = _single(spark, feed_dir), _own_store(spark, feed_dir, fact)
+    return rebuild.store_fact(build, store, fact)
+
+
 def fact_matches(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Match fact: clean matches with names resolved to dimension ids (dimensions from repaired rows)."""
-    return _default(spark, feed_dir).fact_matches
+    return _stored_facts(spark, feed_dir, "fact_matches")
 
 
 def fact_matches_bronze_dims(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -167,12 +195,14 @@ def fact_matches_bronze_dims(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def fact_matches_monolith(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Match fact by the alternative rules (untrimmed members, seeded players)."""
-    return WarehouseBuild(spark, feed_dir, rules=cleaning.MONOLITH).fact_matches
+    build = WarehouseBuild(spark, feed_dir, rules=cleaning.MONOLITH)
+    build.check_dates()
+    return build.fact_matches
 
 
 def fact_deliveries(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Delivery fact: team and player ids after the player sync, plus a dense delivery id."""
-    return _default(spark, feed_dir).fact_deliveries
+    return _stored_facts(spark, feed_dir, "fact_deliveries")
 
 
 def delivery_ids(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -326,7 +356,7 @@ def name_variant_report(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def misaligned_after_repair(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Kept match rows still misaligned after the repair (an unclosed venue quote)."""
-    return reports.misaligned_rows(_default(spark, feed_dir).latest)
+    return reports.misaligned_rows(_single(spark, feed_dir).latest)
 
 
 def match_corrections(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -346,7 +376,7 @@ def duplicate_ball_rows(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def late_ball_rows(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Per landed file, ball rows arriving more than 30 days after their match."""
-    b = _default(spark, feed_dir)
+    b = _single(spark, feed_dir)
     return reports.late_rows(b.ball_rows, b.matches_clean, days=30)
 
 
@@ -357,13 +387,13 @@ def duplicate_match_ids(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def orphan_deliveries(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Ball rows whose match id is missing or unknown, per match id."""
-    b = _default(spark, feed_dir)
+    b = _single(spark, feed_dir)
     return reports.orphan_deliveries(b.deliveries_clean, b.matches_clean)
 
 
 def matches_without_deliveries(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Clean matches that no ball row refers to."""
-    b = _default(spark, feed_dir)
+    b = _single(spark, feed_dir)
     return reports.matches_without_deliveries(b.matches_clean, b.deliveries_clean)
 
 
@@ -381,12 +411,12 @@ def fact_row_reconcile(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def distinct_mvps(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Distinct player-of-the-match names of clean matches."""
-    return reports.distinct_mvps(_default(spark, feed_dir).matches_clean)
+    return reports.distinct_mvps(_single(spark, feed_dir).matches_clean)
 
 
 def umpire_count(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Number of distinct umpires in the default umpire dimension."""
-    return reports.umpire_count(_default(spark, feed_dir).dim_umpires)
+    return reports.umpire_count(_single(spark, feed_dir).dim_umpires)
 
 
 def approx_distinct_batters(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -404,7 +434,7 @@ def approx_innings_quantiles(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Match ids breaking the primary key of the clean match table."""
-    return quality.match_key_violations(_default(spark, feed_dir).matches_clean)
+    return quality.match_key_violations(_single(spark, feed_dir).matches_clean)
 
 
 def check_not_null(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -447,7 +477,7 @@ def warehouse_rebuild(spark: SparkSession, feed_dir: str) -> DataFrame:
 def mart_views(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Publish the three marts as live views over the stored star schema; rows per view."""
     store = rebuild.default_store(spark, feed_dir)
-    rebuild.rebuild_warehouse(spark, feed_dir, store).collect()
+    rebuild.rebuild_warehouse(spark, feed_dir, store)
     return rebuild.mart_view_counts(spark, store)
 
 

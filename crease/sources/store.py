@@ -1,15 +1,18 @@
 """Stored warehouse layers: Parquet tables below one root folder, listed in the catalog.
 
 Each layer (``bronze``, ``silver``, ``gold``) is a catalog database whose tables
-are external Parquet tables at ``<root>/<layer>/<table>``. Writes replace a
-table whole (or append only new rows), so a rerun or a resumed run leaves
-exactly one current copy. Reading a stored table back cuts the lineage of the
-job that wrote it.
+are external Parquet tables. A write goes to a new folder,
+``<root>/<layer>/<table>/v-<time>``, and the catalog is pointed at it only when it is
+complete: a stopped write leaves the old rows readable. Several tables can be
+written first and switched together. Folders of earlier writes stay, as queries may
+still read them; remove them by age. Reading a stored table back cuts the lineage
+of the job that wrote it.
 """
 
 from __future__ import annotations
 
 import re
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +29,7 @@ class WarehouseStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = prefix
+        self._written: dict[tuple[str, str], str] = {}
 
     def database(self, layer: str) -> str:
         if layer not in LAYERS:
@@ -43,7 +47,7 @@ class WarehouseStore:
         for layer in LAYERS:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} LOCATION '{self.root}/{layer}'")
 
-    def _register(self, layer: str, name: str) -> None:
+    def _register(self, layer: str, name: str, version: str) -> None:
         if not _NAME.match(name):
             raise ValueError(f"invalid table name {name!r}")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} LOCATION '{self.root}/{layer}'")
@@ -52,22 +56,54 @@ class WarehouseStore:
         # of the same prefix registered it elsewhere. Dropping an external table
         # only forgets its definition; the files stay.
         self.spark.sql(f"DROP TABLE IF EXISTS {full}")
-        self.spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{self.path(layer, name)}'")
-
-    def write(self, df: DataFrame, layer: str, name: str) -> DataFrame:
-        """Replace a stored table with ``df`` and return the stored copy."""
-        df.write.mode("overwrite").parquet(self.path(layer, name))
-        self._register(layer, name)
-        return self.read(layer, name)
+        self.spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{version}'")
+
+    def _complete_version(self, layer: str, name: str) -> str:
+        """The folder of the latest completed write."""
+        jvm = self.spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(self.path(layer, name))
+        files = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        found = files.globStatus(jvm.org.apache.hadoop.fs.Path(folder, "v-*/_SUCCESS")) or []
+        if not found:
+            raise FileNotFoundError(f"no stored table {self.table_name(layer, name)} below {self.root}")
+        return max(str(f.getPath().getParent().toString()) for f in found)
+
+    def location(self, layer: str, name: str) -> str:
+        """The folder the table is read from: as the catalog says, or the latest complete one in a new session."""
+        full = self.table_name(layer, name)
+        if self.spark.catalog.tableExists(full):
+            rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {full}").where("col_name = 'Location'").collect()
+            return rows[0].data_type
+        return self._complete_version(layer, name)
+
+    def write(self, df: DataFrame, layer: str, name: str, switch: bool = True) -> DataFrame:
+        """Store ``df`` as the new contents of a table and return the stored copy.
+
+        Without ``switch`` the table keeps its old contents for readers until ``switch_tables``.
+        """
+        version = f"{self.path(layer, name)}/v-{time.time_ns():020d}"
+        df.write.parquet(version)
+        self._written[layer, name] = version
+        if switch:
+            self.switch_tables()
+        return self.spark.read.parquet(version)
+
+    def switch_tables(self) -> None:
+        """Point the catalog at every table written since the last switch."""
+        for (layer, name), version in self._written.items():
+            self._register(layer, name, version)
+        self._written.clear()
 
     def append(self, df: DataFrame, layer: str, name: str) -> DataFrame:
-        """Append rows to a stored table and return the stored copy."""
-        df.write.mode("append").parquet(self.path(layer, name))
-        self._register(layer, name)
-        return self.read(layer, name)
+        """Append rows to a stored table (to its new contents, if they await a switch) and return the stored copy."""
+        version = self._written.get((layer, name)) or self.location(layer, name)
+        df.write.mode("append").parquet(version)
+        if (layer, name) not in self._written:
+            self._register(layer, name, version)
+        return self.spark.read.parquet(version)
 
     def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, name))
+        return self.spark.read.parquet(self.location(layer, name))
 
     def publish_view(self, name: str, select_sql: str) -> str:
         """Replace a named gold view; it is re-planned over the stored tables on every read."""

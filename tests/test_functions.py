@@ -10,12 +10,14 @@ import pytest
 from crease.functions import (
     extras_category,
     is_na,
+    is_numeric,
     name_key,
     over_width,
     season_from_label,
     sentinel_decimal,
     sentinel_int,
     strict_date,
+    to_decimal_4_1,
     to_int,
     wicket_flag,
 )
@@ -70,3 +72,8 @@ def test_name_key_and_na(spark):
                                              ("\u00e9" * 5, 5, False), ("e\u0301" * 3, 5, True)])
 def test_width_counts_code_points(spark, text, width, over):
     assert _eval(spark, [text], lambda c: over_width(c, width)) == [over]
+
+
+def test_numbers_with_a_line_break_are_damaged(spark):
+    row = spark.createDataFrame([("7\r",)], "x string").select(to_int("x"), to_decimal_4_1("x"), is_numeric("x")).first()
+    assert tuple(row) == (None, None, False)

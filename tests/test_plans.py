@@ -7,13 +7,18 @@ import re
 import pytest
 
 from crease import queries as q
+from crease.plans.build import WarehouseBuild
 from tests.conftest import sf_dir
 
 FEED = sf_dir("sf0.001")
 
 
+# These queries return a stored copy, so the plan to look at is that of the layer they write.
+LAYERS = {"bronze_matches": "raw_matches", "deliveries_clean": "deliveries_clean", "fact_deliveries": "fact_deliveries"}
+
+
 def _plan(spark, name: str) -> str:
-    df = getattr(q, name)(spark, FEED)
+    df = getattr(WarehouseBuild(spark, FEED), LAYERS[name]) if name in LAYERS else getattr(q, name)(spark, FEED)
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString()
 

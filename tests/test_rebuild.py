@@ -148,3 +148,66 @@ def test_seeded_players_reject_duplicates(spark, scratch):
     folder = write_feed(spark, scratch, {"m.csv": [MATCH_HEADER]}, [], players=[(1, "A One", "Alpha One"), (2, "a one ", "Another One")])
     with pytest.raises(PySparkException):
         q.dim_players_seeded(spark, folder).collect()
+
+
+def test_failed_write_leaves_the_old_rows(spark, scratch):
+    store = WarehouseStore(spark, scratch, prefix="crease_failed_write_test")
+    store.write(spark.range(5), "silver", "numbers")
+    with pytest.raises(PySparkException):
+        store.write(spark.range(3).select(F.raise_error(F.lit("stopped")).cast("long").alias("id")), "silver", "numbers")
+    assert store.read("silver", "numbers").count() == 5
+    assert spark.table(store.table_name("silver", "numbers")).count() == 5
+    # A new session has no catalog entry and finds the last complete write.
+    assert WarehouseStore(spark, scratch, prefix="crease_failed_write_other").read("silver", "numbers").count() == 5
+    # Tables written together are switched together.
+    store.write(spark.range(7), "silver", "numbers", switch=False)
+    assert store.read("silver", "numbers").count() == 5
+    store.switch_tables()
+    assert store.read("silver", "numbers").count() == 7
+
+
+def test_one_feed_never_changes_the_views_of_another(spark, golden, edge):
+    store = rebuild.default_store(spark, golden)
+    rebuild.rebuild_warehouse(spark, golden, store)
+    batting = _rows(spark.table(rebuild.publish_marts(store)["mart_batsman_performance"]))
+    rebuild.default_store(spark, edge).write(q.dim_players(spark, edge), "silver", "dim_players")
+    assert _rows(spark.table(rebuild.publish_marts(store)["mart_batsman_performance"])) == batting
+
+
+def test_strict_rebuild_stops_at_repeated_ids(spark, edge):
+    store = rebuild.default_store(spark, edge, name="strict-test", prefix="crease_strict_test")
+    with pytest.raises(ValueError, match="match ids"):
+        rebuild.rebuild_warehouse(spark, edge, store, strict=True)
+    with pytest.raises(FileNotFoundError):
+        store.read("silver", "matches_clean")
+
+
+def test_bad_date_fails_even_a_count(spark, edge):
+    with pytest.raises(ValueError, match="match date"):
+        q.matches_clean_monolith(spark, edge).count()
+
+
+def test_queries_store_their_tables(spark, golden):
+    written = {
+        "bronze_matches": ("bronze", "matches"), "bronze_deliveries": ("bronze", "deliveries"), "matches_clean": ("silver", "matches_clean"),
+        "deliveries_clean": ("silver", "deliveries_clean"), "fact_matches": ("silver", "fact_matches"),
+        "fact_deliveries": ("silver", "fact_deliveries"), "dim_players_sync": ("silver", "dim_players"),
+    }
+    for name, table in written.items():
+        returned = getattr(q, name)(spark, golden).count()
+        store = rebuild.default_store(spark, golden, name=name.replace("_", "-"), prefix=f"crease_{name}")
+        assert spark.table(store.table_name(*table)).count() == returned > 0
+
+
+def test_role_ids_translate_back_to_names(spark, golden):
+    store = rebuild.default_store(spark, golden)
+    rebuild.rebuild_warehouse(spark, golden, store)
+    key = lambda name: None if name is None or name.strip().lower() == "na" else name.strip().lower()
+    names = {r.player_id: key(r.player_name) for r in store.read("silver", "dim_players").collect()}
+    teams = {r.team_id: key(r.team_name) for r in store.read("silver", "dim_teams").collect()}
+    players = ["batter", "bowler", "non_striker", "player_dismissed", "fielder"]
+    sides = ["batting_team", "bowling_team"]
+    got = Counter((r.match_id, *[teams.get(r[c + "_id"]) for c in sides], *[names.get(r[c + "_id"]) for c in players])
+                  for r in store.read("silver", "fact_deliveries").collect())
+    want = Counter((r.match_id, *[key(r[c]) for c in sides + players]) for r in q.deliveries_clean(spark, golden).collect())
+    assert got == want
