@@ -236,7 +236,7 @@ def team_year_results(spark: SparkSession, feed_dir: str) -> DataFrame:
 def team_year_runs(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Runs per batting team and calendar year of the match."""
     b = _default(spark, feed_dir)
-    return marts.yearly_runs(b.deliveries_clean, b.fact_matches, b.lookup(b.dim_teams))
+    return marts.yearly_runs(b.deliveries_clean, b.fact_matches, b.dim_teams)
 
 
 def mart_team_standings(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -247,37 +247,37 @@ def mart_team_standings(spark: SparkSession, feed_dir: str) -> DataFrame:
 def batting_season_stats(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Batting per player and calendar year."""
     b = _default(spark, feed_dir)
-    return marts.batting_by_year(b.deliveries_clean, b.fact_matches, b.lookup(b.players))
+    return marts.batting_by_year(b.deliveries_clean, b.fact_matches, b.players)
 
 
 def bowling_season_stats(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Bowling per player and calendar year."""
     b = _default(spark, feed_dir)
-    return marts.bowling_by_year(b.deliveries_clean, b.fact_matches, b.lookup(b.players))
+    return marts.bowling_by_year(b.deliveries_clean, b.fact_matches, b.players)
 
 
 def player_career_span(spark: SparkSession, feed_dir: str) -> DataFrame:
     """First and last year and matches of every player who batted or bowled."""
     b = _default(spark, feed_dir)
-    return marts.career_span(b.deliveries_clean, b.fact_matches, b.lookup(b.players))
+    return marts.career_span(b.deliveries_clean, b.fact_matches, b.players)
 
 
 def over_phase_scoring(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Runs, balls, wickets and run rate per batting team and year in the powerplay, middle and death overs."""
     b = _default(spark, feed_dir)
-    return marts.phase_scoring(b.deliveries_clean, b.fact_matches, b.lookup(b.dim_teams))
+    return marts.phase_scoring(b.deliveries_clean, b.fact_matches, b.dim_teams)
 
 
 def extras_conceded(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Extras conceded per bowling team, year and extras type."""
     b = _default(spark, feed_dir)
-    return marts.extras_conceded(b.deliveries_clean, b.fact_matches, b.lookup(b.dim_teams))
+    return marts.extras_conceded(b.deliveries_clean, b.fact_matches, b.dim_teams)
 
 
 def toss_decision_outcomes(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Per venue, year and toss decision: matches and how often the toss winner won."""
     b = _default(spark, feed_dir)
-    return marts.toss_outcomes(b.fact_matches, b.lookup(b.dim_venues))
+    return marts.toss_outcomes(b.fact_matches, b.dim_venues)
 
 
 def dismissal_kinds(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -317,13 +317,13 @@ def innings_totals(spark: SparkSession, feed_dir: str) -> DataFrame:
 def team_head_to_head(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Record of every pair of teams that met."""
     b = _default(spark, feed_dir)
-    return reports.head_to_head(b.fact_matches, b.lookup(b.dim_teams))
+    return reports.head_to_head(b.fact_matches, b.dim_teams)
 
 
 def venue_results(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Matches, decided matches and toss-winner wins per venue."""
     b = _default(spark, feed_dir)
-    return reports.venue_results(b.fact_matches, b.lookup(b.dim_venues))
+    return reports.venue_results(b.fact_matches, b.dim_venues)
 
 
 def umpire_match_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -346,7 +346,7 @@ def season_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
 def fielder_dismissals(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Catches, run-outs and stumpings per fielder."""
     b = _default(spark, feed_dir)
-    return reports.fielder_dismissals(b.deliveries_clean, b.lookup(b.players))
+    return reports.fielder_dismissals(b.deliveries_clean, b.players)
 
 
 def name_variant_report(spark: SparkSession, feed_dir: str) -> DataFrame:

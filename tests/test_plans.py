@@ -26,7 +26,8 @@ def _plan(spark, name: str) -> str:
 def test_batting_mart_reads_two_columns_and_aggregates_before_joining(spark):
     plan = _plan(spark, "mart_batsman_performance")
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
-    assert schemas and all(s == "batter:string,batsman_runs:string" for s in schemas)
+    # Besides the balls, only the stored player dimension is read.
+    assert set(schemas) == {"batter:string,batsman_runs:string", "player_id:int,player_name:string,player_fullname:string"}
     assert "partial_count" in plan and "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
 
