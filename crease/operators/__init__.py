@@ -6,6 +6,7 @@ from crease.operators.keys import (
     dense_ids,
     dense_row_ids,
     distinct_names,
+    new_members,
     resolve_names,
     smallest_spelling,
     sync_dimension,
@@ -20,6 +21,7 @@ __all__ = [
     "distinct_names",
     "duplicate_keys",
     "keep_latest",
+    "new_members",
     "null_counts",
     "repair_shift",
     "require_empty",

@@ -180,6 +180,19 @@ def sync_dimension(
     return new.select(*cols)
 
 
+def new_members(stored: DataFrame, members: DataFrame) -> DataFrame:
+    """Rows of ``members`` whose name keys are not in ``stored``, with ids after its greatest.
+
+    Both are dimensions of the same columns, the id first; names must not be null.
+    """
+    id_col, *names = stored.columns
+    keys = {f"_key{i}": name_key(c) for i, c in enumerate(names) if c != "player_fullname"}
+    known = stored.select(*[key.alias(k) for k, key in keys.items()])
+    new = members.drop(id_col).withColumns(keys).join(known, list(keys), "left_anti")
+    start = stored.agg(F.coalesce(F.max(id_col), F.lit(0))).scalar()
+    return dense_ids(new, id_col, list(keys), start=start).select(*stored.columns)
+
+
 def resolve_names(
     df: DataFrame,
     dim: DataFrame,

@@ -27,7 +27,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crease.plans import cleaning, marts, star
+from crease.plans import cleaning, current, marts, players, star
 from crease.session import shared_root
 from crease.sources import feed, raw
 
@@ -114,6 +114,21 @@ class WarehouseBuild:
     def deliveries_clean(self) -> DataFrame:
         return cleaning.clean_deliveries(self.raw_deliveries)
 
+    # The feed as it stands -----------------------------------------------
+    @cached_property
+    def current_deliveries(self) -> DataFrame:
+        """One row per ball."""
+        return current.current_deliveries(self.raw_deliveries)
+
+    @cached_property
+    def match_history(self) -> DataFrame:
+        return current.match_history(self.repaired)
+
+    @cached_property
+    def player_spellings(self) -> DataFrame:
+        """Every written player name with the registered one."""
+        return self.keep(players.spellings_of_players(players.player_names(self.raw_matches, self.raw_deliveries)))
+
     # Dimensions ----------------------------------------------------------
     @cached_property
     def _dim_source(self) -> DataFrame:

@@ -13,7 +13,7 @@ one, then the most recently landed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crease.functions import (
@@ -56,8 +56,8 @@ def _check_rules(rules: str) -> None:
         raise ValueError(f"unknown rules {rules!r}; expected {MODULAR!r} or {MONOLITH!r}")
 
 
-def clean_matches(latest: DataFrame, rules: str = MODULAR) -> DataFrame:
-    """Typed match table (20 columns) from the kept repaired rows."""
+def clean_matches(latest: DataFrame, rules: str = MODULAR, also: tuple[Column, ...] = ()) -> DataFrame:
+    """Typed match table (20 columns) from the kept repaired rows; ``also`` adds columns of these."""
     _check_rules(rules)
     if rules == MODULAR:
         typed = {
@@ -83,7 +83,7 @@ def clean_matches(latest: DataFrame, rules: str = MODULAR) -> DataFrame:
             "target_overs": sentinel_decimal("target_overs", null_is_zero=False),
         }
         typed.update({c: F.col(c) for c in MATCH_TEXT_FIELDS})
-    return latest.select(*[typed[c].alias(c) for c in MATCH_FIELDS])
+    return latest.select(*[typed[c].alias(c) for c in MATCH_FIELDS], *also)
 
 
 def bad_dates(latest: DataFrame) -> DataFrame:
@@ -91,14 +91,15 @@ def bad_dates(latest: DataFrame) -> DataFrame:
     return latest.where(F.col("match_date").isNotNull() & strict_date("match_date").isNull())
 
 
-def clean_deliveries(raw_deliveries: DataFrame) -> DataFrame:
+def clean_deliveries(raw_deliveries: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """Typed deliveries: lenient integers, trimmed names, extras type defaulted, 0/1 wicket flag.
 
     One row per raw row; nothing is filtered or deduplicated. A pure projection,
-    so it keeps the scan's partitioning and needs no shuffle.
+    so it keeps the scan's partitioning and needs no shuffle. ``also`` names raw
+    columns to keep beside the 17 fields.
     """
     typed = {c: to_int(c) for c in DELIVERY_INT_FIELDS}
     typed.update({c: F.trim(F.col(c)) for c in DELIVERY_NAME_FIELDS})
     typed["extras_type"] = extras_category("extras_type")
     typed["is_wicket"] = wicket_flag("is_wicket")
-    return raw_deliveries.select(*[typed[c].alias(c) for c in DELIVERY_FIELDS])
+    return raw_deliveries.select(*[typed[c].alias(c) for c in DELIVERY_FIELDS], *also)

@@ -6,11 +6,12 @@ column. Clean tables keep failed values as null; these reports say how many.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions import is_na_or_null, season_from_label, sentinel_decimal, sentinel_int, strict_date, to_int
 from crease.operators import duplicate_keys, null_counts, width_violations
+from crease.plans.cleaning import clean_matches
 from crease.sources.schemas import (
     CLEAN_DELIVERY_WIDTHS,
     DELIVERY_INT_FIELDS,
@@ -25,6 +26,19 @@ def match_key_violations(matches_clean: DataFrame) -> DataFrame:
     return duplicate_keys(matches_clean, ["id"]).select(F.col("id").alias("match_id"), "row_count")
 
 
+def judged_matches(latest: DataFrame) -> DataFrame:
+    """Clean match rows with ``raw_id`` and ``status``: "loaded", or the first rule of a strict load that the row breaks."""
+    raw_date = F.col("match_date").alias("raw_date")
+    rows = clean_matches(latest, also=(F.col("id").alias("raw_id"), raw_date))
+    # Rows without an id are spread by their text, as they may be many.
+    same_id = Window.partitionBy("id", F.when(F.col("id").isNull(), F.col("raw_id")))
+    status = (
+        F.when(F.col("id").isNull(), "id missing").when(F.count("*").over(same_id) > 1, "id repeated")
+        .when(F.col("match_date").isNull() & F.col("raw_date").isNotNull(), "date unreadable").otherwise("loaded")
+    )
+    return rows.withColumn("status", status).drop("raw_date")
+
+
 def required_nulls(matches_clean: DataFrame, teams: DataFrame, venues: DataFrame, players: DataFrame, umpires: DataFrame) -> DataFrame:
     """Null counts of the columns the warehouse declares required."""
     return (

@@ -19,7 +19,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.operators import null_counts, require_empty
+from crease.operators import new_members, null_counts, require_empty
 from crease.plans import cleaning, quality
 from crease.plans.build import WarehouseBuild
 from crease.session import shared_root
@@ -100,7 +100,7 @@ def default_store(spark: SparkSession, feed_dir: str, name: str = "warehouse", p
     return WarehouseStore(spark, f"{shared_root(spark)}/crease/{name}-{digest}", prefix=f"{prefix}_{digest}")
 
 
-def _counts(pairs: list[tuple[str, DataFrame]], name_col: str = "table_name") -> DataFrame:
+def row_counts(pairs: list[tuple[str, DataFrame]], name_col: str = "table_name") -> DataFrame:
     """(name, row_count) rows, one count job per table, unioned lazily."""
     out = None
     for name, df in pairs:
@@ -179,13 +179,44 @@ def rebuild_warehouse(spark: SparkSession, feed_dir: str, store: WarehouseStore,
         ("fact_matches", tables["fact_matches"]), ("fact_deliveries", tables["fact_deliveries"]),
         *[(name, spark.table(full)) for name, full in views.items()],
     ]
-    return _counts(order)
+    return row_counts(order)
+
+
+def update_warehouse(build: WarehouseBuild, store: WarehouseStore) -> dict[str, DataFrame]:
+    """Bring a stored warehouse up to date with the feed of ``build``; the stored tables.
+
+    Stored members keep their ids and names, and new ones follow. Clean tables and
+    facts are written anew, as a new member or a re-sent match can change any row.
+    Readers see the old tables until all new ones are complete.
+    """
+    for dim in DIMENSIONS:
+        stored = store.read("silver", dim)
+        build.use(**{dim: stored.unionByName(new_members(stored, getattr(build, dim)))})
+    tables = store_star_schema(build, store)
+    store.switch_tables()
+    return tables
+
+
+def load_matches(build: WarehouseBuild, store: WarehouseStore, quarantine: bool = True) -> DataFrame:
+    """Load the matches that keep the declared keys and dates; (id, match_id, status) of every row.
+
+    The strict match table and fact hold the loaded rows, ``matches_quarantine`` the
+    others. Without ``quarantine`` any offending row raises before a table is written.
+    """
+    judged = build.keep(quality.judged_matches(build.latest))
+    offending = judged.where("status != 'loaded'")
+    if not quarantine:
+        require_empty(offending, "match rows against the keys or dates")
+    store.write(offending, "silver", "matches_quarantine", switch=False)
+    build.use(matches_clean=judged.where("status = 'loaded'").drop("raw_id", "status"))
+    store_fact(build, store, "fact_matches")
+    return judged.select(F.col("raw_id").alias("id"), F.col("id").alias("match_id"), "status")
 
 
 def mart_view_counts(spark: SparkSession, store: WarehouseStore) -> DataFrame:
     """(view_name, row_count) of the published mart views, read through the views."""
     views = publish_marts(store)
-    return _counts([(name, spark.table(full)) for name, full in views.items()], "view_name")
+    return row_counts([(name, spark.table(full)) for name, full in views.items()], "view_name")
 
 
 def reload_clean_tables(spark: SparkSession, feed_dir: str, store: WarehouseStore, times: int = 2) -> DataFrame:
@@ -199,7 +230,7 @@ def reload_clean_tables(spark: SparkSession, feed_dir: str, store: WarehouseStor
     for _ in range(times):
         stored["matches_clean"] = store.write(build.matches_clean, "silver", "matches_clean")
         stored["deliveries_clean"] = store.write(build.deliveries_clean, "silver", "deliveries_clean")
-    return _counts(list(stored.items()))
+    return row_counts(list(stored.items()))
 
 
 def rebuild_monolith(spark: SparkSession, feed_dir: str, store: WarehouseStore) -> DataFrame:
@@ -213,4 +244,4 @@ def rebuild_monolith(spark: SparkSession, feed_dir: str, store: WarehouseStore)
     tables = store_star_schema(build, store)
     store.switch_tables()
     names = ["matches_clean", *DIMENSIONS, "fact_matches", "fact_deliveries"]
-    return _counts([(n, tables[n]) for n in names])
+    return row_counts([(n, tables[n]) for n in names])

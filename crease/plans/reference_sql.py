@@ -121,7 +121,8 @@ dclean AS (
     {_int('batsman_runs')} AS batsman_runs, {_int('extra_runs')} AS extra_runs, {_int('total_runs')} AS total_runs,
     CASE WHEN extras_type IS NULL OR upper(trim(extras_type)) = 'NA' THEN 'NA' ELSE trim(extras_type) END AS extras_type,
     CASE WHEN lower(trim(is_wicket)) IN ('1', 'true', 'yes') THEN 1 ELSE 0 END AS is_wicket,
-    trim(player_dismissed) AS player_dismissed, trim(dismissal_kind) AS dismissal_kind, trim(fielder) AS fielder
+    trim(player_dismissed) AS player_dismissed, trim(dismissal_kind) AS dismissal_kind, trim(fielder) AS fielder,
+    source_file, line_no, landed_at
   FROM ball_rows
 )"""
 
@@ -233,7 +234,7 @@ FROM ball_rows GROUP BY is_wicket"""
 
 MATCHES_CLEAN_SQL = _with(MATCH_CTES) + "SELECT * FROM clean"
 
-DELIVERIES_CLEAN_SQL = _with(BALL_CTES) + "SELECT * FROM dclean"
+DELIVERIES_CLEAN_SQL = _with(BALL_CTES) + "SELECT * EXCLUDE (source_file, line_no, landed_at) FROM dclean"
 
 MISALIGNED_AFTER_REPAIR_SQL = _with(MATCH_CTES) + """
 SELECT id, CAST(depth AS INTEGER) AS depth, venue, team1, team2, result_margin FROM kept
@@ -547,6 +548,106 @@ CAST_FAILURE_REPORT_SQL = _with(MATCH_CTES) + "\nUNION ALL ".join(
        for c in ["match_id", "inning", "over_no", "ball", "batsman_runs", "extra_runs", "total_runs"]]
 )
 
+
+# The feed as it stands: one row per ball, players across spellings, match versions.
+_NAMED = "CASE WHEN lower(trim({0})) NOT IN ('', 'na') THEN nfc_normalize(trim({0})) END"
+_SUBSTITUTE = r"'^sub \((.*)\)$', 1, 'is'"
+CURRENT_CTES = f"""
+balls AS (
+  SELECT *, count(DISTINCT (source_file, line_no)) OVER (PARTITION BY match_id, inning, over_no, ball) AS versions
+  FROM dclean WHERE match_id IS NOT NULL AND inning IS NOT NULL AND over_no IS NOT NULL AND ball IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY match_id, inning, over_no, ball ORDER BY landed_at DESC, source_file DESC, line_no DESC) = 1
+),
+names AS (
+  SELECT DISTINCT {_NAMED.format('n')} AS name FROM (
+    SELECT player_of_match AS n FROM bronze
+    UNION ALL
+    SELECT unnest([batter, bowler, non_striker, player_dismissed]
+                  || coalesce(list_transform(string_split(fielder, ','), lambda x: CASE
+                       WHEN regexp_matches(trim(x), '^sub \\(.*\\)$', 'is') THEN regexp_extract(trim(x), {_SUBSTITUTE}) ELSE x END), []))
+    FROM ball_rows
+    WHERE NOT coalesce(lower(trim(match_id)) = 'match_id' AND lower(trim(inning)) = 'inning' AND lower(trim(batter)) = 'batter', false)
+  ) WHERE {_NAMED.format('n')} IS NOT NULL
+),
+registry AS (SELECT lower(name) AS player_key, min(name) AS player_name, count(*) AS spellings FROM names GROUP BY 1),
+landed AS (
+  SELECT * FROM repaired WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id, landed_at ORDER BY depth DESC, source_file DESC, line_no DESC) = 1
+),
+changed AS (
+  SELECT * FROM (SELECT *, hash({", ".join(_FIELDS)}) AS content, lag(hash({", ".join(_FIELDS)})) OVER (PARTITION BY id ORDER BY landed_at) AS before FROM landed)
+  WHERE content IS DISTINCT FROM before
+),
+history AS (
+  SELECT id, CAST(row_number() OVER w AS INTEGER) AS version, landed_at AS valid_from, lead(landed_at) OVER w AS valid_to, {", ".join(_FIELDS[1:])}
+  FROM changed WINDOW w AS (PARTITION BY id ORDER BY landed_at)
+)"""
+_STANDING = _with(MATCH_CTES, BALL_CTES, CURRENT_CTES)
+
+CURRENT_DELIVERIES_SQL = _STANDING + """
+SELECT match_id, inning, over_no, ball, batting_team, bowling_team, batter, bowler, non_striker, batsman_runs, extra_runs,
+       total_runs, extras_type, is_wicket, player_dismissed, dismissal_kind, fielder, source_file, line_no, versions
+FROM balls"""
+
+MATCH_HISTORY_SQL = _STANDING + "SELECT * FROM history"
+
+PLAYER_REGISTRY_SQL = _STANDING + f"""
+SELECT r.player_key, r.player_name, coalesce(l.player_fullname, r.player_name) AS player_fullname, r.spellings
+FROM registry r LEFT JOIN (
+  SELECT lower(nfc_normalize(trim(player_name))) AS player_key, min(player_fullname) AS player_fullname FROM player_names GROUP BY 1
+) l USING (player_key)"""
+
+MATCH_SCORECARDS_SQL = _STANDING + f"""
+, keyed AS (
+  SELECT *, lower({_NAMED.format('batter')}) AS b, lower({_NAMED.format('bowler')}) AS w, lower({_NAMED.format('player_dismissed')}) AS o FROM balls
+),
+taking_part AS (
+  SELECT match_id, inning, b AS k FROM keyed UNION SELECT match_id, inning, w FROM keyed
+  UNION SELECT match_id, inning, o FROM keyed WHERE is_wicket = 1
+),
+batting AS (
+  SELECT match_id, inning, b AS k, CAST(coalesce(sum(batsman_runs), 0) AS BIGINT) AS runs, count(*) AS faced,
+         count(*) FILTER (batsman_runs = 4) AS fours, count(*) FILTER (batsman_runs = 6) AS sixes
+  FROM keyed GROUP BY ALL
+),
+bowling AS (
+  SELECT match_id, inning, w AS k, count(*) AS bowled,
+         CAST(sum(coalesce(total_runs, 0) - coalesce(extra_runs, 0)) AS BIGINT) AS conceded, CAST(sum(is_wicket) AS BIGINT) AS wickets
+  FROM keyed GROUP BY ALL
+),
+dismissed AS (
+  SELECT match_id, inning, o AS k, dismissal_kind, w AS taker FROM keyed WHERE is_wicket = 1
+  QUALIFY row_number() OVER (PARTITION BY match_id, inning, o ORDER BY over_no DESC, ball DESC) = 1
+)
+SELECT t.match_id, t.inning, r.player_name, coalesce(runs, 0) AS runs, coalesce(faced, 0) AS balls_faced, coalesce(fours, 0) AS fours,
+       coalesce(sixes, 0) AS sixes, dismissal_kind, d.player_name AS dismissed_by, coalesce(bowled, 0) AS balls_bowled,
+       coalesce(conceded, 0) AS runs_conceded, coalesce(wickets, 0) AS wickets
+FROM taking_part t JOIN registry r ON t.k = r.player_key
+LEFT JOIN batting USING (match_id, inning, k) LEFT JOIN bowling USING (match_id, inning, k) LEFT JOIN dismissed x USING (match_id, inning, k)
+LEFT JOIN registry d ON x.taker = d.player_key"""
+
+PLAYER_FORM_SQL = _STANDING + f"""
+, dates AS (
+  SELECT {_int('id')} AS match_id, min(TRY_CAST(match_date AS DATE)) AS match_date FROM history
+  WHERE valid_to IS NULL AND regexp_full_match(match_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') GROUP BY 1
+),
+scores AS (
+  SELECT lower({_NAMED.format('batter')}) AS player_key, match_id, CAST(coalesce(sum(batsman_runs), 0) AS BIGINT) AS runs FROM balls GROUP BY ALL
+)
+SELECT player_name, match_id, match_date, runs,
+       avg(runs) OVER (PARTITION BY player_name ORDER BY match_date, match_id ROWS 9 PRECEDING) AS form_average
+FROM scores JOIN dates USING (match_id) JOIN registry USING (player_key) WHERE match_date IS NOT NULL"""
+
+STRICT_MATCH_LOAD_SQL = _with(MATCH_CTES) + f"""
+SELECT id, match_id, CASE
+  WHEN match_id IS NULL THEN 'id missing'
+  WHEN count(*) OVER (PARTITION BY match_id) > 1 THEN 'id repeated'
+  WHEN match_date IS NOT NULL AND NOT (regexp_full_match(match_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_CAST(match_date AS DATE) IS NOT NULL)
+    THEN 'date unreadable'
+  ELSE 'loaded' END AS status
+FROM (SELECT *, {_int('id')} AS match_id FROM kept)"""
+
+
 REFERENCE_SQL = {
     "bronze_matches": BRONZE_MATCHES_SQL,
     "bronze_deliveries": BRONZE_DELIVERIES_SQL,
@@ -598,4 +699,10 @@ REFERENCE_SQL = {
     "check_widths": ALL_WIDTHS_SQL,
     "ball_widths": BALL_WIDTHS_SQL,
     "cast_failure_report": CAST_FAILURE_REPORT_SQL,
+    "current_deliveries": CURRENT_DELIVERIES_SQL,
+    "match_history": MATCH_HISTORY_SQL,
+    "player_registry": PLAYER_REGISTRY_SQL,
+    "match_scorecards": MATCH_SCORECARDS_SQL,
+    "player_form": PLAYER_FORM_SQL,
+    "strict_match_load": STRICT_MATCH_LOAD_SQL,
 }

@@ -7,7 +7,7 @@ attached to integer ids after aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crease.functions import is_na_or_null, name_key, nfc, season_from_label, sentinel_decimal, sentinel_int, to_int, wicket_flag
@@ -96,13 +96,15 @@ def duplicate_match_ids(raw_matches: DataFrame) -> DataFrame:
 # --- ball-feed monitoring ----------------------------------------------------
 
 
+def is_stray_header() -> Column:
+    """True for a ball row that repeats the names of its columns."""
+    words = [F.lower(F.trim(c)).eqNullSafe(F.lit(c)) for c in ("match_id", "inning", "batter")]
+    return words[0] & words[1] & words[2]
+
+
 def stray_headers(ball_rows: DataFrame) -> DataFrame:
     """Per source file, header lines of concatenated files that landed as ball rows."""
-    def is_word(c: str):
-        return F.lower(F.trim(F.col(c))) == F.lit(c)
-
-    hits = ball_rows.where(is_word("match_id") & is_word("inning") & is_word("batter"))
-    return hits.groupBy("source_file").agg(F.count(F.lit(1)).alias("header_rows"))
+    return ball_rows.where(is_stray_header()).groupBy("source_file").agg(F.count(F.lit(1)).alias("header_rows"))
 
 
 def duplicate_rows(raw_deliveries: DataFrame) -> DataFrame:

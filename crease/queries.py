@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.operators import dense_row_ids
-from crease.plans import cleaning, marts, quality, rebuild, reports, star
+from crease.plans import cleaning, current, marts, models, players, quality, rebuild, reports, star
 from crease.plans.build import WarehouseBuild
 from crease.sources import raw
 from crease.sources.store import WarehouseStore
@@ -429,6 +429,49 @@ def approx_innings_quantiles(spark: SparkSession, feed_dir: str) -> DataFrame:
     return reports.innings_quantiles(_default(spark, feed_dir).deliveries_clean)
 
 
+# --- players and matches as they stand ----------------------------------------
+
+
+def current_deliveries(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """One current row per ball: re-sent and twice-loaded balls count once, the latest correction wins."""
+    return _default(spark, feed_dir).current_deliveries
+
+
+def match_history(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every version of each match record with the time it was valid."""
+    return _default(spark, feed_dir).match_history
+
+
+def player_registry(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """One entry per player across all spellings, with the full name from the curated list."""
+    b = _default(spark, feed_dir)
+    return players.player_registry(players.player_names(b.raw_matches, b.raw_deliveries), b.player_names)
+
+
+def match_scorecards(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Each player's batting, dismissal and bowling figures in every innings."""
+    b = _default(spark, feed_dir)
+    return players.match_scorecards(b.current_deliveries, b.player_spellings)
+
+
+def player_form(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Runs of every batter match by match, with the average over the last ten."""
+    b = _default(spark, feed_dir)
+    return players.player_form(b.current_deliveries, b.player_spellings, current.match_dates(b.match_history))
+
+
+def adjusted_player_ratings(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Runs per ball of every batter and bowler, allowing for the strength of their opponents."""
+    b = _default(spark, feed_dir)
+    return models.adjusted_ratings(b.current_deliveries, b.player_spellings, b.keep)
+
+
+def chase_win_probability(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """How likely the batting side is to win, after every ball of a chase."""
+    b = _default(spark, feed_dir)
+    return models.chase_probabilities(b.keep(models.chase_states(b.current_deliveries)))
+
+
 # --- checks ------------------------------------------------------------------
 
 
@@ -481,6 +524,11 @@ def mart_views(spark: SparkSession, feed_dir: str) -> DataFrame:
     return rebuild.mart_view_counts(spark, store)
 
 
+def strict_match_load(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Load matches under the declared keys and strict dates; offending rows are set aside with their reason."""
+    return rebuild.load_matches(_default(spark, feed_dir), _own_store(spark, feed_dir, "strict_match_load"))
+
+
 def full_refresh(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Reload the stored clean tables twice; row counts after the second reload."""
     store = rebuild.default_store(spark, feed_dir, name="refresh", prefix="crease_refresh")

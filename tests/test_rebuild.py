@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from crease import queries as q
 from crease.plans import rebuild
+from crease.plans.build import WarehouseBuild
 from crease.sources.store import WarehouseStore
 from tests.conftest import MATCH_HEADER, ball, write_feed
 from tests.test_golden import BALLS, MATCH_LINES
@@ -211,3 +212,34 @@ def test_role_ids_translate_back_to_names(spark, golden):
                   for r in store.read("silver", "fact_deliveries").collect())
     want = Counter((r.match_id, *[key(r[c]) for c in sides + players]) for r in q.deliveries_clean(spark, golden).collect())
     assert got == want
+
+
+def test_update_keeps_members_and_reaches_the_whole_feed(spark, golden):
+    store = rebuild.default_store(spark, golden, name="update-test", prefix="crease_update_test")
+    early = WarehouseBuild(spark, golden)
+    early.use(match_lines=early.match_lines.where("line_no <= 2"), ball_rows=early.ball_rows.where("line_no <= 4"))
+    rebuild.store_star_schema(early, store)
+    store.switch_tables()
+    members = {dim: set(_rows(store.read("silver", dim))) for dim in rebuild.DIMENSIONS}
+    results = []
+    for _ in range(2):
+        rebuild.update_warehouse(WarehouseBuild(spark, golden), store)
+        results.append({name: _rows(store.read("silver", name)) for name in [*rebuild.DIMENSIONS, "matches_clean", "fact_matches", "fact_deliveries"]})
+    assert results[0] == results[1]
+    assert all(members[dim] <= set(results[0][dim]) for dim in members)
+    assert len(results[0]["dim_players"]) > len(members["dim_players"])
+    views = rebuild.publish_marts(store)
+    batting = {r.batsman_name: r.total_runs for r in spark.table(views["mart_batsman_performance"]).collect()}
+    assert batting == {r.batsman_name: r.total_runs for r in q.mart_batsman_performance(spark, golden).collect()}
+
+
+def test_strict_load_sets_rows_aside_or_fails_whole(spark, edge):
+    store = rebuild.default_store(spark, edge, name="strict-load-test", prefix="crease_strict_load_test")
+    with pytest.raises(ValueError, match="match rows"):
+        rebuild.load_matches(WarehouseBuild(spark, edge), store, quarantine=False)
+    with pytest.raises(FileNotFoundError):
+        store.read("silver", "matches_clean")
+    status = {r.id: r.status for r in rebuild.load_matches(WarehouseBuild(spark, edge), store).collect()}
+    assert status == {"7": "id repeated", "07": "id repeated", "x": "id missing", "8": "date unreadable", "9": "loaded", "10": "loaded"}
+    assert {r.match_id for r in store.read("silver", "fact_matches").collect()} == {9, 10}
+    assert store.read("silver", "matches_quarantine").count() == 4

@@ -16,7 +16,8 @@ from tests.conftest import sf_dir
 ODD_CASES = [
     "bronze_matches", "deliveries_clean", "matches_clean", "latest_per_key", "duplicate_ball_rows",
     "name_variant_report", "fielder_dismissals", "mart_team_standings", "cast_failure_report",
-    "over_phase_scoring", "extras_conceded",
+    "over_phase_scoring", "extras_conceded", "current_deliveries", "match_history", "player_registry",
+    "match_scorecards", "player_form", "strict_match_load",
 ]
 
 
