@@ -4,7 +4,6 @@ from crease.operators.checks import duplicate_keys, null_counts, require_empty,
 from crease.operators.keys import (
     build_dimension,
     dense_ids,
-    dense_row_ids,
     distinct_names,
     new_members,
     resolve_names,
@@ -17,7 +16,6 @@ from crease.operators.repair import keep_latest, repair_shift, shift_depth, stop
 __all__ = [
     "build_dimension",
     "dense_ids",
-    "dense_row_ids",
     "distinct_names",
     "duplicate_keys",
     "keep_latest",

@@ -33,34 +33,28 @@ def dense_ids(
     id_col: str,
     order_cols: list[str],
     start: int | Column = 0,
-    weight_col: str | None = None,
     buckets: int | None = None,
     id_type: str = "int",
 ) -> DataFrame:
     """Add ``id_col`` numbering the rows ``start + 1`` .. ``start + n``.
 
-    ``order_cols`` must identify a row. With ``weight_col`` each row reserves
-    that many consecutive ids and ``id_col`` is the last of them. Which row gets
+    Rows equal in ``order_cols`` must be copies of each other. Which row gets
     which number is decided by a hash of ``order_cols`` and then their values,
     so it is stable across reruns and independent of how the input is split
-    (for a given ``buckets``).
+    (for a given ``buckets``). Rows are shuffled and sorted once; bucket sizes come
+    from ``order_cols`` alone.
     """
     n = buckets or MEMBER_ID_BUCKETS
     hashed = df.withColumn(_HASH, F.xxhash64(*[F.col(c) for c in order_cols]))
     keyed = hashed.withColumn(_BUCKET, F.pmod(F.col(_HASH), F.lit(n)))
-    size = F.col(weight_col).cast("long") if weight_col else F.lit(1).cast("long")
 
     # Rows are ordered by their 64-bit hash first: the sort then compares one
     # long for almost every pair, and the columns only break hash ties.
     within = Window.partitionBy(_BUCKET).orderBy(F.col(_HASH), *[F.col(c).asc_nulls_first() for c in order_cols])
-    if weight_col:
-        pos = F.sum(size).over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    else:
-        pos = F.row_number().over(within).cast("long")
-    numbered = keyed.withColumn(_POS, pos)
+    numbered = keyed.withColumn(_POS, F.row_number().over(within).cast("long"))
 
     # One row per bucket: its first id is the total size of the buckets before it.
-    sizes = keyed.groupBy(_BUCKET).agg(F.sum(size).alias("_size"))
+    sizes = keyed.groupBy(_BUCKET).agg(F.count("*").alias("_size"))
     before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(_BUCKET, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias(_OFFSET))
 
@@ -74,37 +68,6 @@ def dense_ids(
     return out.drop(_BUCKET, _HASH, _POS, _OFFSET, "_offset_bucket")
 
 
-def dense_row_ids(df: DataFrame, id_col: str = "row_id", chunk_rows: int = 1 << 20, buckets: int | None = None) -> DataFrame:
-    """Every row of ``df`` with a distinct id from 1 to n, repeated rows included.
-
-    Identical rows cannot be told apart, so they are first collapsed to one row
-    with a copy count (partially aggregated before the shuffle, so a huge group
-    of copies is reduced map-side). Each distinct row reserves a run of ids and
-    is expanded back into its copies; runs longer than ``chunk_rows`` are cut
-    into chunks spread over tasks before expanding, so no task rebuilds a hot
-    group alone. The output multiset of rows equals the input.
-    """
-    cols = df.columns
-    collapsed = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    numbered = dense_ids(collapsed, "_last", cols, weight_col="_copies", buckets=buckets or ROW_ID_BUCKETS, id_type="long")
-    first = F.col("_last") - F.col("_copies") + F.lit(1)
-
-    small = numbered.where(F.col("_copies") <= chunk_rows).select(
-        *cols, F.explode(F.sequence(first, F.col("_last"))).alias(id_col)
-    )
-    n_chunks = F.ceil(F.col("_copies") / F.lit(chunk_rows)).cast("long")
-    chunks = numbered.where(F.col("_copies") > chunk_rows).select(
-        *cols, first.alias("_first"), "_last",
-        F.explode(F.sequence(F.lit(0).cast("long"), n_chunks - 1)).alias("_chunk"),
-    )
-    chunk_first = F.col("_first") + F.col("_chunk") * F.lit(chunk_rows)
-    chunks = chunks.select(
-        *cols, chunk_first.alias("_from"), F.least(chunk_first + F.lit(chunk_rows - 1), F.col("_last")).alias("_to")
-    ).repartition("_from")
-    big = chunks.select(*cols, F.explode(F.sequence(F.col("_from"), F.col("_to"))).alias(id_col))
-    return small.unionByName(big).select(id_col, *cols)
-
-
 def build_dimension(
     candidates: DataFrame,
     value_cols: list[str],

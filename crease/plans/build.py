@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crease.plans import cleaning, current, marts, players, star
 from crease.session import shared_root
 from crease.sources import feed, raw
+from crease.sources.schemas import LINE
 
 
 class WarehouseBuild:
@@ -112,7 +113,8 @@ class WarehouseBuild:
 
     @cached_property
     def deliveries_clean(self) -> DataFrame:
-        return cleaning.clean_deliveries(self.raw_deliveries)
+        """Clean deliveries with the line each came from, by which they are numbered."""
+        return cleaning.clean_deliveries(self.raw_deliveries, also=tuple(LINE))
 
     # The feed as it stands -----------------------------------------------
     @cached_property
@@ -189,14 +191,10 @@ class WarehouseBuild:
         """Clean deliveries with names and resolved ids side by side."""
         return star.key_deliveries(self.deliveries_clean, self.dim_teams, self.players)
 
-    @cached_property
-    def deliveries_resolved(self) -> DataFrame:
-        """The delivery fact without delivery_id (what the marts read)."""
-        return star.resolve_deliveries(self.deliveries_keyed)
-
     @cached_property
     def fact_deliveries(self) -> DataFrame:
-        return star.number_deliveries(self.deliveries_resolved)
+        numbered = star.number_deliveries(self.deliveries_clean)
+        return star.fact_deliveries(star.key_deliveries(numbered, self.dim_teams, self.players))
 
     # Marts ---------------------------------------------------------------
     @cached_property

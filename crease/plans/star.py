@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions import is_na_or_null, name_key
-from crease.operators import build_dimension, dense_row_ids, distinct_names, resolve_names, sync_dimension
-from crease.sources.schemas import FACT_DELIVERY_COLUMNS, FACT_MATCH_COLUMNS, PLAYER_ROLES
+from crease.operators import build_dimension, dense_ids, distinct_names, resolve_names, sync_dimension
+from crease.operators.keys import ROW_ID_BUCKETS
+from crease.sources.schemas import FACT_DELIVERY_COLUMNS, FACT_MATCH_COLUMNS, LINE, PLAYER_ROLES
 
 UNKNOWN_CITY = "Unknown City"
 
@@ -139,14 +140,15 @@ def key_deliveries(deliveries_clean: DataFrame, teams: DataFrame, players: DataF
     return df
 
 
-def resolve_deliveries(keyed_deliveries: DataFrame) -> DataFrame:
-    """The delivery fact without its surrogate id.
+def number_deliveries(deliveries_clean: DataFrame) -> DataFrame:
+    """Add ``delivery_id``, dense from 1 and stable across reruns, by the line each row came from.
 
-    The marts only count rows, so they read this form and skip numbering.
+    Rows are numbered before names are resolved, while they are narrow. Copies of one
+    line may swap ids, which shows in no result.
     """
-    return keyed_deliveries.select(*[c for c in FACT_DELIVERY_COLUMNS if c != "delivery_id"])
+    return dense_ids(deliveries_clean, "delivery_id", LINE, buckets=ROW_ID_BUCKETS, id_type="long")
 
 
-def number_deliveries(resolved: DataFrame) -> DataFrame:
-    """Add ``delivery_id``: distinct, dense from 1, stable across reruns."""
-    return dense_row_ids(resolved, "delivery_id").select(*FACT_DELIVERY_COLUMNS)
+def fact_deliveries(keyed_deliveries: DataFrame) -> DataFrame:
+    """The delivery fact: one row per numbered clean delivery, names replaced by ids."""
+    return keyed_deliveries.select(*FACT_DELIVERY_COLUMNS)

@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.operators import dense_row_ids
 from crease.plans import cleaning, current, marts, models, players, quality, rebuild, reports, star
 from crease.plans.build import WarehouseBuild
 from crease.sources import raw
+from crease.sources.schemas import DELIVERY_FIELDS, LINE
 from crease.sources.store import WarehouseStore
 
 
@@ -96,7 +96,7 @@ def matches_clean_monolith(spark: SparkSession, feed_dir: str) -> DataFrame:
 def deliveries_clean(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Typed, trimmed deliveries: one row per raw ball row."""
     store = _own_store(spark, feed_dir, "deliveries_clean")
-    return store.write(_single(spark, feed_dir).deliveries_clean, "silver", "deliveries_clean")
+    return store.write(_single(spark, feed_dir).deliveries_clean, "silver", "deliveries_clean").drop(*LINE)
 
 
 def repair_depth_profile(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -207,7 +207,7 @@ def fact_deliveries(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def delivery_ids(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Every clean delivery row with a dense, distinct, rerun-stable 64-bit id."""
-    return dense_row_ids(_default(spark, feed_dir).deliveries_clean, "delivery_id")
+    return star.number_deliveries(_default(spark, feed_dir).deliveries_clean).select("delivery_id", *DELIVERY_FIELDS)
 
 
 # --- marts -------------------------------------------------------------------

@@ -24,6 +24,9 @@ DELIVERY_FIELDS = [
     "is_wicket", "player_dismissed", "dismissal_kind", "fielder",
 ]
 
+# The landed line that a row came from; rows equal in both are copies.
+LINE = ["source_file", "line_no"]
+
 # Declared widths of the raw deliveries table, in characters.
 DELIVERY_WIDTHS = {
     "match_id": 20, "inning": 5, "batting_team": 200, "bowling_team": 200, "over_no": 5,

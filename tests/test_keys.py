@@ -6,8 +6,9 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from crease.operators import build_dimension, dense_ids, dense_row_ids, resolve_names, sync_dimension
+from crease.operators import build_dimension, dense_ids, resolve_names, sync_dimension
 from crease.functions import name_key
+from crease.plans.star import number_deliveries
 
 
 def test_dense_ids_are_one_to_n_and_stable(spark):
@@ -27,15 +28,14 @@ def test_dense_ids_with_start_offset(spark):
     assert ids == [11, 12, 13]
 
 
-def test_row_ids_keep_copies_and_split_hot_groups(spark):
-    hot = [("hot", 1)] * 2500
-    rest = [(f"r{i}", i % 3) for i in range(700)] + [("dup", 2)] * 3 + [(None, None)] * 4
-    df = spark.createDataFrame(hot + rest, "name string, v int")
-    out = dense_row_ids(df, "rid", chunk_rows=100, buckets=5).collect()
-    assert sorted(r.rid for r in out) == list(range(1, len(hot) + len(rest) + 1))
-    assert Counter((r.name, r.v) for r in out) == Counter(hot + rest)
-    again = {r.rid: (r.name, r.v) for r in dense_row_ids(df.repartition(6), "rid", chunk_rows=100, buckets=5).collect()}
-    assert again == {r.rid: (r.name, r.v) for r in out}
+def test_row_ids_keep_copies(spark):
+    lines = [(f"f{i % 3}", i, f"r{i % 50}") for i in range(700)] + [("f1", 9000, "dup")] * 30 + [("f2", 9001, None)] * 4
+    df = spark.createDataFrame(lines, "source_file string, line_no long, name string")
+    out = number_deliveries(df).collect()
+    assert sorted(r.delivery_id for r in out) == list(range(1, len(lines) + 1))
+    assert Counter((r.source_file, r.line_no, r.name) for r in out) == Counter(lines)
+    again = {r.delivery_id: (r.source_file, r.line_no, r.name) for r in number_deliveries(df.repartition(6)).collect()}
+    assert again == {r.delivery_id: (r.source_file, r.line_no, r.name) for r in out}
 
 
 def test_dimension_merges_spellings(spark):
@@ -67,13 +67,13 @@ def test_lookup_keeps_rows_and_nulls_unknown_names(spark):
 
 
 def test_row_ids_do_not_depend_on_partition_settings(spark):
-    df = spark.createDataFrame([(i % 50, f"n{i % 7}") for i in range(3000)], "a int, b string")
+    df = spark.createDataFrame([(f"n{i % 7}", i // 2) for i in range(3000)], "source_file string, line_no long")
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
         spark.conf.set("spark.sql.shuffle.partitions", "3")
-        first = Counter((r.rid, r.a, r.b) for r in dense_row_ids(df, "rid").collect())
+        first = Counter((r.delivery_id, r.source_file, r.line_no) for r in number_deliveries(df).collect())
         spark.conf.set("spark.sql.shuffle.partitions", "11")
-        second = Counter((r.rid, r.a, r.b) for r in dense_row_ids(df.repartition(5), "rid").collect())
+        second = Counter((r.delivery_id, r.source_file, r.line_no) for r in number_deliveries(df.repartition(5)).collect())
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert first == second
