@@ -1,19 +1,19 @@
-"""Running totals and the per-file player sync over ball files as they land.
+"""Running totals and the player sync over ball files as they land.
 
 ``start_team_runs`` is a streaming aggregation: landed ball rows are cleaned,
 joined to the static match years and team dimension, and summed per
-(batting team, year) in Spark's state store. Each trigger rewrites the small
-result table whole, so a replayed trigger leaves the same table.
-
-``PlayerFileSync`` runs the player sync over landed files in landing order
-through ``foreachBatch``. Micro-batch ``n`` reads snapshot ``n - 1`` of the player
-dimension and of the batting totals and writes snapshot ``n``; a batch replayed
-after a failure rewrites its own snapshot from the same predecessor, so every
-file is counted exactly once. Ids, once given, never change. A member added by
-the sync shows its smallest spelling seen so far, so after all files it equals
-a single sync over every row. A micro-batch may hold several files (oldest
-first); a new member's first file is then the earliest one holding its name, by
-landing time and then file name, exactly as if the files came one at a time.
+(batting team, year) in Spark's state store. Each trigger stores the small
+result table anew, beside the earlier ones.
+
+``PlayerFileSync`` runs the player sync over landed files through
+``foreachBatch``. A micro-batch stores only its own changes: for each name it
+holds, the new member's id if it gave one, the smallest spelling, the earliest file
+by landing time, and the batting totals. All of these merge in any order, so
+files may arrive late or several at a time and the outcome is that of one file
+after another. A batch replayed after a failure rewrites its own changes, so every
+file is counted exactly once. Now and then the changes are merged into one table,
+so the number of tables that a batch looks members up in stays bounded. Ids, once
+given, never change.
 """
 
 from __future__ import annotations
@@ -32,10 +32,31 @@ from crease.sources.schemas import PLAYER_ROLES
 from crease.streaming.ingest import BALL_ROW_SCHEMA, landed_files
 
 
+BATTING = ["balls_faced", "total_runs", "total_fours", "total_sixes"]
+# Every so many micro-batches, the changes so far are merged into one table.
+MERGE_EVERY = 50
+
+
 def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
 
 
+def _batch_path(folder: str, batch_id: int) -> str:
+    return f"{folder}/batch-{batch_id:012d}"
+
+
+def _mark_complete(spark: SparkSession, folder: str, batch_id: int) -> None:
+    """Note that a batch's table is whole; a replayed batch may be noted twice."""
+    spark.createDataFrame([(batch_id,)], "batch_id long").coalesce(1).write.mode("append").parquet(f"{folder}/complete")
+
+
+def _last_complete(spark: SparkSession, folder: str) -> int | None:
+    try:
+        return spark.read.parquet(f"{folder}/complete").agg(F.max("batch_id")).first()[0]
+    except AnalysisException:
+        return None
+
+
 def start_team_runs(
     spark: SparkSession,
     landing_dir: str,
@@ -58,25 +79,35 @@ def start_team_runs(
     totals = dated.groupBy("batting_team_id", "match_year").agg(F.sum("total_runs").alias("total_runs"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_dir)
+        batch.write.mode("overwrite").parquet(_batch_path(out_dir, batch_id))
+        _mark_complete(spark, out_dir, batch_id)
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer.queryName("team_runs"), available_now).start()
 
 
 def read_team_runs(spark: SparkSession, out_dir: str, teams: DataFrame) -> DataFrame:
-    """team_name, match_year, total_runs from the running totals."""
-    runs = spark.read.parquet(out_dir)
+    """team_name, match_year, total_runs from the latest running totals."""
+    runs = spark.read.parquet(_batch_path(out_dir, _last_complete(spark, out_dir)))
     names = teams.select("team_id", "team_name")
     return runs.join(names, runs["batting_team_id"] == names["team_id"], "left").select("team_name", "match_year", "total_runs")
 
 
+def _merge(changes: DataFrame) -> DataFrame:
+    """One row per name from the changes of several batches."""
+    return changes.groupBy("name_key").agg(
+        F.max("player_id").alias("player_id"), F.min("spelling").alias("spelling"), F.min("first_seen").alias("first_seen"),
+        *[F.sum(c).alias(c) for c in BATTING],
+    )
+
+
 class PlayerFileSync:
-    """Player dimension and career batting totals maintained one landed file at a time.
+    """Player dimension and career batting totals maintained as ball files land.
 
     ``start_dim`` (player_id, player_name, player_fullname) is the dimension
-    before any ball file; its members keep their names. Snapshots live under
-    ``state_dir``.
+    before any ball file; its members keep their names. A member added by the sync
+    shows its smallest spelling so far. Changes live under ``state_dir``, which
+    belongs to one stream checkpoint.
     """
 
     def __init__(self, spark: SparkSession, start_dim: DataFrame, state_dir: str):
@@ -84,93 +115,67 @@ class PlayerFileSync:
         self.start_dim = start_dim
         self.state_dir = state_dir.rstrip("/")
 
-    def _path(self, kind: str, batch_id: int) -> str:
-        return f"{self.state_dir}/{kind}/v={batch_id:012d}"
-
-    def _dim_before(self, batch_id: int) -> DataFrame:
-        if batch_id == 0:
-            return self.start_dim.select(
-                "player_id", "player_name", "player_fullname", F.lit(None).cast("string").alias("first_file")
-            )
-        return self.spark.read.parquet(self._path("dim", batch_id - 1))
+    def _names(self, batch_id: int) -> DataFrame:
+        """One row per name seen up to micro-batch ``batch_id``."""
+        merged = batch_id - batch_id % MERGE_EVERY
+        return _merge(self.spark.read.parquet(*[_batch_path(self.state_dir, n) for n in range(merged, batch_id + 1)]))
 
-    def _totals_before(self, batch_id: int) -> DataFrame | None:
-        return None if batch_id == 0 else self.spark.read.parquet(self._path("totals", batch_id - 1))
+    def _members(self, batch_id: int) -> DataFrame:
+        """player_id and name_key of all members after micro-batch ``batch_id`` (-1: before the first)."""
+        members = self.start_dim.select("player_id", name_key("player_name").alias("name_key"))
+        if batch_id < 0:
+            return members
+        return members.unionByName(self._names(batch_id).where(F.col("player_id").isNotNull()).select("player_id", "name_key"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Sync the players of one micro-batch of raw ball rows and add its batting to the totals."""
-        rows = clean_deliveries(raw.load_raw_deliveries(batch))
-        names = batch.select("landed_at", "source_file", *[F.trim(c).alias(c) for c in PLAYER_ROLES])
-        exploded = names.select("landed_at", "source_file", F.explode(F.array(*[F.col(c) for c in PLAYER_ROLES])).alias("name"))
-        # Distinct (file, name) pairs first: the string minimums below then run on few rows.
-        pairs = exploded.where(F.col("name").isNotNull()).distinct()
-        first_file = F.struct("landed_at", "source_file")
-        seen = pairs.groupBy(name_key("name").alias("_key")).agg(
-            F.min_by("name", "name").alias("_spelling"), F.min_by(first_file, first_file).alias("_first")
-        )
-
-        prev = self._dim_before(batch_id).withColumn("_key", name_key("player_name"))
-        joined = prev.join(seen, "_key", "left")
-        synced_member = F.col("first_file").isNotNull() & F.col("_spelling").isNotNull()
-        better = F.when(synced_member, F.least("player_name", "_spelling")).otherwise(F.col("player_name"))
-        kept = joined.select(
-            "player_id", better.alias("player_name"),
-            F.when(synced_member, F.least("player_name", "_spelling")).otherwise(F.col("player_fullname")).alias("player_fullname"),
-            "first_file",
-        )
-        start = prev.agg(F.coalesce(F.max("player_id"), F.lit(0))).scalar()
-        fresh = seen.join(prev.select("_key"), "_key", "left_anti").where(F.col("_key") != F.lit("na"))
-        fresh = dense_ids(fresh, "player_id", ["_key"], start=start).select(
-            "player_id", F.col("_spelling").alias("player_name"), F.col("_spelling").alias("player_fullname"),
-            F.col("_first.source_file").alias("first_file"),
-        )
-        dim = kept.unionByName(fresh)
-        dim.write.mode("overwrite").parquet(self._path("dim", batch_id))
-        dim = self.spark.read.parquet(self._path("dim", batch_id))
-
-        batting = resolve_names(rows, dim, "player_id", [name_key("player_name")], {"batter_id": [name_key("batter")]})
-        part = batting.where(F.col("batter_id").isNotNull()).groupBy(F.col("batter_id").alias("player_id")).agg(
-            F.count(F.lit(1)).alias("balls_faced"),
-            F.sum("batsman_runs").alias("total_runs"),
-            F.count_if(F.col("batsman_runs") == 4).alias("total_fours"),
-            F.count_if(F.col("batsman_runs") == 6).alias("total_sixes"),
-        )
-        before = self._totals_before(batch_id)
-        merged = part if before is None else before.unionByName(part).groupBy("player_id").agg(
-            F.sum("balls_faced").alias("balls_faced"),
-            F.sum("total_runs").alias("total_runs"),
-            F.sum("total_fours").alias("total_fours"),
-            F.sum("total_sixes").alias("total_sixes"),
-        )
-        merged.write.mode("overwrite").parquet(self._path("totals", batch_id))
-        # The pointer moves only once both snapshots of this batch are complete.
-        self.spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id")).write.mode("overwrite").parquet(
-            f"{self.state_dir}/latest"
+        """Store the names, new members and batting totals of one micro-batch of raw ball rows."""
+        rows = clean_deliveries(raw.load_raw_deliveries(batch), also=("landed_at", "source_file"))
+        roles = [F.struct(F.col(role).alias("spelling"), F.lit(role == "batter").alias("bats")) for role in PLAYER_ROLES]
+        named = rows.select("landed_at", "source_file", "batsman_runs", F.explode(F.array(*roles)).alias("named"))
+        named = named.select("landed_at", "source_file", "named.*", F.when(F.col("named.bats"), F.col("batsman_runs")).alias("runs"))
+        # Counts per file and spelling first: the minimums of text then run on few rows.
+        per_file = named.where(F.col("spelling").isNotNull()).groupBy("spelling", "landed_at", "source_file").agg(
+            F.count_if("bats").alias("balls_faced"),
+            F.sum("runs").alias("total_runs"),
+            F.count_if(F.col("runs") == 4).alias("total_fours"),
+            F.count_if(F.col("runs") == 6).alias("total_sixes"),
         )
+        seen = _merge(per_file.select(
+            name_key("spelling").alias("name_key"), F.lit(None).cast("int").alias("player_id"), "spelling",
+            F.struct("landed_at", "source_file").alias("first_seen"), *BATTING,
+        )).drop("player_id").persist()
+
+        members = self._members(batch_id - 1)
+        new = seen.select("name_key").join(members, "name_key", "left_anti").where(F.col("name_key") != F.lit("na"))
+        new = dense_ids(new, "player_id", ["name_key"], start=members.agg(F.coalesce(F.max("player_id"), F.lit(0))).scalar())
+        changes = seen.join(new, "name_key", "left")
+        if batch_id and batch_id % MERGE_EVERY == 0:
+            changes = _merge(changes.unionByName(self._names(batch_id - 1)))
+        changes.write.mode("overwrite").parquet(_batch_path(self.state_dir, batch_id))
+        _mark_complete(self.spark, self.state_dir, batch_id)
+        seen.unpersist()
 
     def start(self, landing_dir: str, checkpoint_dir: str, available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
-        """Run ``apply`` on the landed ball files in landing order, ``files_per_batch`` at a time."""
+        """Run ``apply`` on the landed ball files, ``files_per_batch`` at a time."""
         files = landed_files(self.spark, landing_dir, BALL_ROW_SCHEMA, files_per_batch=files_per_batch)
         writer = files.writeStream.foreachBatch(self.apply).option("checkpointLocation", checkpoint_dir)
         return _trigger(writer.queryName("player_sync"), available_now).start()
 
     def latest_batch(self) -> int | None:
-        """Id of the last micro-batch whose snapshots are complete, or None before the first."""
-        try:
-            row = self.spark.read.parquet(f"{self.state_dir}/latest").first()
-        except AnalysisException:
-            return None
-        return None if row is None else int(row[0])
+        """Id of the last micro-batch whose changes are complete, or None before the first."""
+        return _last_complete(self.spark, self.state_dir)
 
     def dimension(self, batch_id: int) -> DataFrame:
         """player_id, player_name, player_fullname, first_file after micro-batch ``batch_id``."""
-        return self.spark.read.parquet(self._path("dim", batch_id))
+        start = self.start_dim.select("player_id", "player_name", "player_fullname", F.lit(None).cast("string").alias("first_file"))
+        added = self._names(batch_id).where(F.col("player_id").isNotNull())
+        return start.unionByName(added.select(
+            "player_id", F.col("spelling").alias("player_name"), F.col("spelling").alias("player_fullname"),
+            F.col("first_seen.source_file").alias("first_file"),
+        ))
 
     def batting(self, batch_id: int) -> DataFrame:
         """Career batting after micro-batch ``batch_id``: batsman_name, balls, runs, fours, sixes."""
-        totals = self.spark.read.parquet(self._path("totals", batch_id))
-        dim = self.dimension(batch_id)
-        joined = totals.join(dim, "player_id")
-        return joined.select(
-            F.col("player_fullname").alias("batsman_name"), "balls_faced", "total_runs", "total_fours", "total_sixes"
-        )
+        totals = self._names(batch_id).where("balls_faced > 0").select("name_key", *BATTING)
+        players = self.dimension(batch_id).select(name_key("player_name").alias("name_key"), F.col("player_fullname").alias("batsman_name"))
+        return totals.join(players, "name_key").select("batsman_name", *BATTING)

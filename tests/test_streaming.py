@@ -8,16 +8,13 @@ from datetime import datetime
 
 from crease.sources.schemas import DELIVERY_FIELDS
 from crease.streaming.ingest import BALL_ROW_SCHEMA, MATCH_LINE_SCHEMA, start_ball_ingest, start_match_ingest
+from crease.streaming import totals
 from crease.streaming.totals import PlayerFileSync
 from tests.conftest import MATCH_HEADER, ball
 
 
-def _land(spark, rows, schema, landing: str, name: str, stamp: int) -> None:
-    """Write one landed file and date it, so files are read in landing order."""
-    out = os.path.join(landing, name)
-    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(out)
-    for f in os.listdir(out):
-        os.utime(os.path.join(out, f), (stamp, stamp))
+def _land(spark, rows, schema, landing: str, name: str) -> None:
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{landing}/{name}")
 
 
 def _balls(texts, source: str, landed: datetime):
@@ -32,10 +29,10 @@ def test_match_ingest_appends_each_line_once_across_restarts(spark, scratch):
              ("m/a.csv", 3, "", datetime(2020, 1, 1))]
     second = [("m/b.csv", 1, MATCH_HEADER, datetime(2020, 2, 1)),
               ("m/b.csv", 2, '2,2009,Alton,2009-04-02,League,B Two,"Park, North",Blues,Reds', datetime(2020, 2, 1))]
-    _land(spark, first, MATCH_LINE_SCHEMA, landing, "a", 1_600_000_001)
+    _land(spark, first, MATCH_LINE_SCHEMA, landing, "a")
     start_match_ingest(spark, landing, table, ckpt).awaitTermination()
     start_match_ingest(spark, landing, table, ckpt).awaitTermination()
-    _land(spark, second, MATCH_LINE_SCHEMA, landing, "b", 1_600_000_002)
+    _land(spark, second, MATCH_LINE_SCHEMA, landing, "b")
     start_match_ingest(spark, landing, table, ckpt).awaitTermination()
     rows = spark.read.parquet(table).collect()
     assert sorted((r.source_file, r.line_no) for r in rows) == [("m/a.csv", 2), ("m/b.csv", 2)]
@@ -49,7 +46,7 @@ def test_ball_ingest_keeps_copies_and_adds_none(spark, scratch):
     os.makedirs(landing)
     text = "5,1,Reds,Blues,0,1,A One,D Four,B Two,4,0,4,,0,NA,NA,NA"
     rows = _balls([text, text], "b/x.csv", datetime(2020, 1, 1))
-    _land(spark, rows, BALL_ROW_SCHEMA, landing, "x", 1_600_000_001)
+    _land(spark, rows, BALL_ROW_SCHEMA, landing, "x")
     start_ball_ingest(spark, landing, table, ckpt).awaitTermination()
     start_ball_ingest(spark, landing, table, ckpt).awaitTermination()
     got = spark.read.parquet(table)
@@ -66,10 +63,10 @@ def test_player_sync_keeps_ids_and_converges_on_spellings(spark, scratch):
                    "5,1,Reds,Blues,0,2,a one,zed nine,NA,6,0,6,,0,NA,NA,NA"], "b/1.csv", datetime(2020, 1, 1))
     day2 = _balls(["6,1,Reds,Blues,0,1,Zed Nine,A One,NA,1,0,1,,0,NA,NA,NA",
                    "6,1,Reds,Blues,0,2,C Three,A One,NA,x,0,0,,0,NA,NA,NA"], "b/2.csv", datetime(2020, 1, 2))
-    _land(spark, day1, BALL_ROW_SCHEMA, landing, "1", 1_600_000_001)
+    _land(spark, day1, BALL_ROW_SCHEMA, landing, "1")
     sync.start(landing, ckpt).awaitTermination()
     first = {r.player_name.lower(): r for r in sync.dimension(sync.latest_batch()).collect()}
-    _land(spark, day2, BALL_ROW_SCHEMA, landing, "2", 1_600_000_002)
+    _land(spark, day2, BALL_ROW_SCHEMA, landing, "2")
     sync.start(landing, ckpt).awaitTermination()
     final = {r.player_name.lower(): r for r in sync.dimension(sync.latest_batch()).collect()}
     assert set(final) == {"a one", "zed nine", "c three"}
@@ -81,3 +78,23 @@ def test_player_sync_keeps_ids_and_converges_on_spellings(spark, scratch):
     assert sorted(r.player_id for r in final.values()) == [1, 2, 3]
     batting = Counter(tuple(r) for r in sync.batting(sync.latest_batch()).collect())
     assert batting == Counter({("A One", 2, 10, 1, 1): 1, ("Zed Nine", 1, 1, 0, 0): 1, ("C Three", 1, None, 0, 0): 1})
+
+
+def test_late_files_give_the_same_players_and_totals(spark, scratch, monkeypatch):
+    """Five files, the earliest landing last; changes are merged on the way."""
+    monkeypatch.setattr(totals, "MERGE_EVERY", 2)
+    landing, ckpt = f"{scratch}/landing", f"{scratch}/ckpt"
+    os.makedirs(landing)
+    start = spark.createDataFrame([(7, "A One", "A One")], "player_id int, player_name string, player_fullname string")
+    sync = PlayerFileSync(spark, start, f"{scratch}/state")
+    ids = {}
+    for day in (5, 4, 3, 2, 1):
+        texts = [f"5,1,Reds,Blues,0,1,{'Zed Nine' if day == 3 else 'zed nine'},Bowler {day},A One,{day},0,1,,0,NA,NA,NA"]
+        _land(spark, _balls(texts, f"b/{day}.csv", datetime(2020, 1, day)), BALL_ROW_SCHEMA, landing, str(day))
+        sync.start(landing, ckpt).awaitTermination()
+        now = {r.player_name.lower(): r for r in sync.dimension(sync.latest_batch()).collect()}
+        assert all(now[name].player_id == given for name, given in ids.items())
+        ids = {name: r.player_id for name, r in now.items()}
+    assert sync.latest_batch() == 4 and sorted(ids.values()) == [7, 8, 9, 10, 11, 12, 13]
+    assert (now["zed nine"].player_name, now["zed nine"].first_file) == ("Zed Nine", "b/1.csv")
+    assert [tuple(r) for r in sync.batting(4).collect()] == [("Zed Nine", 5, 15, 1, 0)]
