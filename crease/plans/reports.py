@@ -153,23 +153,20 @@ def name_variants(raw_deliveries: DataFrame) -> DataFrame:
 def innings_totals(deliveries_clean: DataFrame) -> DataFrame:
     """Runs, wickets, deliveries and legal deliveries per match and innings.
 
-    The counts are one hash aggregation; the batting team (smallest spelling)
-    comes from the distinct (innings, team) pairs, so no string ``min`` runs
-    over every ball.
+    Balls are counted per spelling of the batting team first, in one hash
+    aggregation, so the smallest spelling is taken over a few rows per innings.
     """
     rows = deliveries_clean.where(F.col("match_id").isNotNull() & F.col("inning").isNotNull())
     legal = ~F.lower("extras_type").isin("wides", "noballs")
-    counts = rows.groupBy("match_id", "inning").agg(
+    counts = rows.groupBy("match_id", "inning", "batting_team").agg(
         F.sum("total_runs").alias("runs"),
         F.sum("is_wicket").cast("long").alias("wickets"),
         F.count(F.lit(1)).alias("balls"),
         F.count_if(F.coalesce(legal, F.lit(True))).alias("legal_balls"),
     )
-    teams = rows.select("match_id", "inning", "batting_team").distinct().groupBy("match_id", "inning").agg(
-        F.min_by("batting_team", "batting_team").alias("batting_team")
-    )
-    return counts.join(teams, ["match_id", "inning"]).select(
-        "match_id", "inning", "batting_team", "runs", "wickets", "balls", "legal_balls"
+    return counts.groupBy("match_id", "inning").agg(
+        F.min("batting_team").alias("batting_team"),
+        *[F.sum(c).alias(c) for c in ("runs", "wickets", "balls", "legal_balls")],
     )
 
 
@@ -368,15 +365,15 @@ def approx_batters(deliveries_clean: DataFrame, rsd: float | None = None) -> Dat
 def innings_quantiles(deliveries_clean: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per batter: innings count and estimated median and 90th percentile innings score."""
     rows = deliveries_clean.where(F.col("match_id").isNotNull() & F.col("batter").isNotNull())
-    innings = rows.groupBy("match_id", "inning", name_key("batter").alias("_key")).agg(
-        F.coalesce(F.sum("batsman_runs"), F.lit(0).cast("long")).alias("_score"),
+    spelled = rows.groupBy("match_id", "inning", "batter").agg(F.sum("batsman_runs").alias("_runs"))
+    innings = spelled.groupBy("match_id", "inning", name_key("batter").alias("_key")).agg(
+        F.coalesce(F.sum("_runs"), F.lit(0).cast("long")).alias("_score"), F.min("batter").alias("batter"),
     )
     per = innings.groupBy("_key").agg(
+        F.min("batter").alias("batter"),
         F.count(F.lit(1)).alias("innings"),
         F.percentile_approx("_score", [0.5, 0.9], accuracy).alias("_q"),
     )
-    names = smallest_spelling(rows, [], "batter")
-    return per.join(names, "_key").select(
+    return per.select(
         "batter", "innings", F.col("_q")[0].cast("long").alias("p50"), F.col("_q")[1].cast("long").alias("p90")
     )
-

@@ -64,3 +64,9 @@ def test_single_partition_steps_only_number_buckets(spark, name):
         if "Exchange SinglePartition" in line:
             below = "\n".join(lines[i + 1:i + 4])
             assert "_id_bucket" in below, below
+
+
+@pytest.mark.parametrize("name", ["innings_totals", "approx_innings_quantiles"])
+def test_innings_reports_scan_the_balls_once(spark, name):
+    df = getattr(q, name)(spark, FEED)
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 1
