@@ -69,8 +69,10 @@ class WarehouseBuild:
         The stored files tell the optimizer its size, so it broadcasts the layer to a
         join only where that is small.
         """
-        if not self.materialize:
-            return df
+        return self.store(df) if self.materialize else df
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """A stored copy of ``df``."""
         path = f"{shared_root(self.spark)}/crease/layers/{uuid.uuid4().hex}"
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)

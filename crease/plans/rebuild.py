@@ -240,6 +240,8 @@ def rebuild_monolith(spark: SparkSession, feed_dir: str, store: WarehouseStore)
     """
     build = WarehouseBuild(spark, feed_dir, rules=cleaning.MONOLITH, materialize=False)
     build.check_dates()
+    # The kept rows feed the clean table and three dimensions.
+    build.use(latest=build.store(build.latest))
     store.create_layers()
     tables = store_star_schema(build, store)
     store.switch_tables()

@@ -10,6 +10,9 @@ from decimal import Decimal
 import pytest
 
 from crease import queries as q
+from crease.plans import reports
+from crease.plans.build import WarehouseBuild
+from crease.plans.star import UNKNOWN_CITY
 from tests.conftest import MATCH_HEADER, ball, write_feed
 
 MATCH_LINES = [
@@ -105,6 +108,10 @@ def test_players_and_sync(spark, feed):
 def test_raw_dimensions(spark, feed):
     teams = sorted(r.team_name for r in q.dim_teams(spark, feed).collect())
     assert teams == ["Blues", 'Crane"', "East", 'North"', "Reds"]
+    venues = {(r.venue_name, r.city) for r in q.dim_venues(spark, feed).collect()}
+    assert venues == {("Oval", "Alton"), ("Oval", UNKNOWN_CITY), ('"Park', "Brook"), ('"Bowl', "Crane")}
+    umpires = {r.umpire_name for r in q.dim_umpires(spark, feed).collect()}
+    assert umpires == {"U Ash", "U Birch", "D/L", "N", "U Ash,U Cedar", "NA,U Birch,U Cedar", "NA,U Ash,U Cedar"}
     fact = by_id(q.fact_matches_bronze_dims(spark, feed).collect(), "match_id")
     assert fact[2].venue_id is None and fact[3].venue_id is None
     assert fact[1].venue_id is not None
@@ -146,3 +153,25 @@ def test_monolith_dimensions_together(spark, feed):
     assert sorted(together, key=key) == expect
     # Untrimmed members: the fragments of the row the repair stops early on keep their leading spaces.
     assert {t[2] for t in together if t[0] == "dim_teams"} == {"Reds", "Blues", "Greens", " East", ' Crane"'}
+
+
+def test_monolith_rebuild_stores_the_rows_of_its_queries(spark, feed):
+    stored = {r.table_name: r.row_count for r in q.monolith_rebuild(spark, feed).collect()}
+    queries = {
+        "matches_clean": q.matches_clean_monolith, "dim_teams": q.dim_teams_monolith, "dim_venues": q.dim_venues_monolith,
+        "dim_umpires": q.dim_umpires_monolith, "fact_matches": q.fact_matches_monolith, "fact_deliveries": q.deliveries_clean,
+    }
+    assert {name: stored[name] for name in queries} == {name: query(spark, feed).count() for name, query in queries.items()}
+    # The listed player is one of the five who play.
+    assert stored["dim_players"] == 5
+
+
+def test_ids_without_a_member(spark, feed):
+    nulls = {"winner_id": (1, 0), "player_of_match_id": (2, 0), "player_dismissed_id": (7, 0), "fielder_id": (8, 0)}
+    rows = q.unresolved_fact_keys(spark, feed).collect()
+    assert len(rows) == 15 and {r.column_name: tuple(r[2:]) for r in rows if r.null_count} == nulls
+    # Without one bowler, who also stood at the other end once.
+    build = WarehouseBuild(spark, feed)
+    build.use(players=build.players.where("player_name != 'D Four'"))
+    rows = reports.unresolved_keys(build.matches_keyed, build.deliveries_keyed).collect()
+    assert {r.column_name: r.unmatched_count for r in rows if r.unmatched_count} == {"bowler_id": 7, "non_striker_id": 1}
