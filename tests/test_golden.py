@@ -170,8 +170,8 @@ def test_ids_without_a_member(spark, feed):
     nulls = {"winner_id": (1, 0), "player_of_match_id": (2, 0), "player_dismissed_id": (7, 0), "fielder_id": (8, 0)}
     rows = q.unresolved_fact_keys(spark, feed).collect()
     assert len(rows) == 15 and {r.column_name: tuple(r[2:]) for r in rows if r.null_count} == nulls
-    # Without one bowler, who also stood at the other end once.
+    # Without one bowler, who also stood at the other end twice.
     build = WarehouseBuild(spark, feed)
     build.use(players=build.players.where("player_name != 'D Four'"))
     rows = reports.unresolved_keys(build.matches_keyed, build.deliveries_keyed).collect()
-    assert {r.column_name: r.unmatched_count for r in rows if r.unmatched_count} == {"bowler_id": 7, "non_striker_id": 1}
+    assert {r.column_name: r.unmatched_count for r in rows if r.unmatched_count} == {"bowler_id": 7, "non_striker_id": 2}
