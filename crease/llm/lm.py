@@ -1,16 +1,16 @@
 """Score texts with a backoff language model learnt from the corpus itself.
 
-The model is a weighted automaton. Its states are the frequent words, as the last
-word read, and a root for everything else. A state has an arc for every pair of
-words that is frequent enough; any other word takes the failure arc to the root and
-is weighed there by its own frequency. A text is scored in one pass from left to
-right.
-
-Pairs are smoothed by absolute discounting; single words by adding a half to every
-count. An arc or state must hold ``MIN_SHARE`` of all tokens, so the automaton has
-at most 1 / MIN_SHARE arcs and as many states however large the corpus is, and fits
-each executor. Rarer words are weighed at the root by exact counts, which are joined
-by word; as none of them is frequent, that join has no hot keys.
+A word is weighed by the word before it if the corpus has the pair at least
+``MIN_PAIRS`` times, and else by the failure weight of the word before and its own
+frequency. Pairs are smoothed by absolute discounting; single words by adding a half
+to every count.
+
+The model has two parts. Words and pairs with ``MIN_SHARE`` of all tokens are the
+states and arcs of a weighted automaton, which so has at most 1 / MIN_SHARE of each
+however large the corpus is, and fits each executor. It reads a text in one pass from
+left to right and lists the rarer words and the pairs without an arc. Those are weighed
+by stored tables, which are joined by hash; as none of them is frequent, these joins
+have no hot keys.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ MIN_PAIRS = 2
 HASH_SEED = 42
 # Counts leave a Python worker once this many different words or pairs are held.
 HELD_COUNTS = 200_000
-EDGE = 0  # the state before the first word, and the end of a text as a token
+EDGE = 0  # the state before the first word, and the end of a text as a token; also its hash
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -43,6 +43,21 @@ def tokens(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").lower().split()
 
 
+def _hashes(words: list[bytes]) -> np.ndarray:
+    """Hashes of the words of a text, between its two edges."""
+    return np.fromiter((EDGE, *[xxhash.xxh64_intdigest(word, HASH_SEED) for word in words], EDGE), np.uint64, len(words) + 2)
+
+
+def _pair_keys(hashes: np.ndarray) -> np.ndarray:
+    """A key of each two neighbours; ``_pair_key`` is the same for columns."""
+    first, second = hashes[:-1], hashes[1:]
+    return first ^ (second << np.uint64(1) | second >> np.uint64(63))
+
+
+def _pair_key(first: str, second: str) -> Column:
+    return F.col(first).bitwiseXOR(F.shiftleft(second, 1).bitwiseOR(F.shiftrightunsigned(second, 63)))
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def batch(counts: Counter) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], names=["word", "n"])
@@ -62,9 +77,11 @@ class Automaton:
 
     ``words`` and ``counts`` list the frequent words, ``arcs`` and ``pairs`` the
     packed pairs of word numbers (from 1; 0 is the edge of a text) and their counts.
+    ``others`` has for each state the discounted counts of its pairs without an arc.
     """
 
-    def __init__(self, words: list[bytes], counts: np.ndarray, arcs: np.ndarray, pairs: np.ndarray, texts: int, total: int, types: int):
+    def __init__(self, words: list[bytes], counts: np.ndarray, arcs: np.ndarray, pairs: np.ndarray, texts: int, total: int, types: int,
+                 others: np.ndarray | float = 0.0):
         self.size = len(words) + 1
         self.numbers = {word: i for i, word in enumerate(words, start=1)}
         seen = np.concatenate([[texts], counts]).astype(float)
@@ -72,31 +89,46 @@ class Automaton:
         single = (seen + 0.5) / scale
         state, word = arcs // self.size, arcs % self.size
         own = (pairs - DISCOUNT) / seen[state]
-        rest = 1 - np.bincount(state, own, self.size)
+        rest = 1 - np.bincount(state, own, self.size) - others / np.maximum(seen, 1)
         self.arcs = dict(zip(arcs.tolist(), np.log10(own + rest[state] * single[word]).tolist()))
         self.single = np.log10(single).tolist()
         self.failure = np.log10(np.maximum(rest, 1e-300)).tolist()
 
-    def score(self, words: list[bytes]) -> tuple[float, float, list[bytes]]:
-        """Log10 probability of a text but for its rare words' own weights, the same by single words, and the rare words."""
+    def score(self, words: list[bytes]) -> tuple[float, float, list[int], list[int]]:
+        """Log10 probability of a text but for what the tables add, the same by single words, and what to look up there.
+
+        That is the places of rare words, and the places of words that no arc joins to the
+        word before (the end of the text has the last place).
+        """
         arcs, single, failure, size, number = self.arcs, self.single, self.failure, self.size, self.numbers.get
         total = base = 0.0
-        state, rare = EDGE, []
-        for word in words:
+        state, rare, apart = EDGE, [], []
+        for place, word in enumerate(words):
             at = number(word)
             if at is None:
-                rare.append(word)
+                rare.append(place)
+                apart.append(place)
                 if state >= 0:
                     total += failure[state]
-                state = -1  # the root
+                state = -1  # a rare word
                 continue
-            weight = arcs.get(state * size + at) if state >= 0 else single[at]
-            total += failure[state] + single[at] if weight is None else weight
+            weight = arcs.get(state * size + at) if state >= 0 else None
+            if weight is None:
+                apart.append(place)
+                weight = failure[state] + single[at] if state >= 0 else single[at]
+            total += weight
             base += single[at]
             state = at
-        weight = arcs.get(state * size) if state >= 0 else single[EDGE]
-        total += failure[state] + single[EDGE] if weight is None else weight
-        return total, base + single[EDGE], rare
+        weight = arcs.get(state * size) if state >= 0 else None
+        if weight is None:
+            apart.append(len(words))
+            weight = failure[state] + single[EDGE] if state >= 0 else single[EDGE]
+        return total + weight, base + single[EDGE], rare, apart
+
+
+def _lists(hashes: list[np.ndarray]) -> pa.ListArray:
+    offsets = np.cumsum([0, *map(len, hashes)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.empty(0, np.uint64), *hashes]).view(np.int64)))
 
 
 class _Parts:
@@ -117,29 +149,41 @@ def _automaton(model: _Parts) -> Automaton:
     return Automaton(*model.shared.value)
 
 
-def _count_pairs(words: Broadcast):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = {word: i for i, word in enumerate(words.value, start=1)}
-        size, held, n_held = len(number) + 1, [], 0
-
-        def batch() -> pa.RecordBatch:
-            arcs, n = np.unique(np.concatenate([np.empty(0, np.int64), *held]), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(arcs), pa.array(n)], names=["arc", "n"])
-
-        for rows in batches:
-            for text in rows.column(0):
-                found = tokens(text.as_py())
-                at = np.fromiter((number.get(word, -1) for word in found), np.int64, len(found))
-                at = np.concatenate([[EDGE], at, [EDGE]])
-                both = (at[:-1] >= 0) & (at[1:] >= 0)
-                held.append((at[:-1] * size + at[1:])[both])
-                n_held += len(held[-1])
-                if n_held > 20 * HELD_COUNTS:
-                    yield batch()
-                    held, n_held = [], 0
-        yield batch()
-
-    return run
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def batch(held: list[np.ndarray]) -> pa.RecordBatch:
+        none = np.empty(0, np.uint64)
+        first, second = np.concatenate([none, *[h[:-1] for h in held]]), np.concatenate([none, *[h[1:] for h in held]])
+        order = np.lexsort((second, first))
+        first, second = first[order], second[order]
+        new = np.ones(len(order), bool)
+        new[1:] = (first[1:] != first[:-1]) | (second[1:] != second[:-1])
+        starts = np.flatnonzero(new)
+        return pa.RecordBatch.from_arrays([
+            pa.array(first[starts].view(np.int64)), pa.array(second[starts].view(np.int64)), pa.array(np.diff(starts, append=len(order))),
+        ], names=["first", "second", "n"])
+
+    held, n_held = [], 0
+    for rows in batches:
+        for text in rows.column(0):
+            held.append(_hashes(tokens(text.as_py())))
+            n_held += len(held[-1])
+            if n_held > 10 * HELD_COUNTS:
+                yield batch(held)
+                held, n_held = [], 0
+    yield batch(held)
+
+
+def _weigh_pairs(pairs: DataFrame, words: DataFrame, is_frequent: Column, single: Column) -> DataFrame:
+    """Key of each pair and what it adds to the failure weight of its first word and the weight of its second."""
+    frequent, rare = words.where(is_frequent), words.where(~is_frequent)
+    for side, value in (("first", F.col("n") - F.col("own")), ("second", single)):
+        # Frequent words are in very many pairs, so they are not joined by a shuffle; their pairs' keys match no word there.
+        often = frequent.select(F.col("hash").alias(side), value.alias("often"))
+        seldom = rare.select(F.col("hash").alias("at"), value.alias("seldom"))
+        pairs = pairs.join(F.broadcast(often), side, "left").withColumn("at", F.when(F.col("often").isNull(), F.col(side)).otherwise(_pair_key("first", "second")))
+        pairs = pairs.join(seldom, "at", "left").withColumn(f"of_{side}", F.coalesce("often", "seldom")).drop("at", "often", "seldom")
+    return pairs.select(_pair_key("first", "second").alias("pair"),
+                        F.log10(1 + (F.col("n") - DISCOUNT) / (F.col("of_first") * F.col("of_second"))).alias("more"))
 
 
 def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFrame:
@@ -157,44 +201,61 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
     texts = learnt.count()
     types, total = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     types, total = types + (texts > 0), total + texts
-    # At most 1 / MIN_SHARE words and as many pairs reach the driver.
-    frequent = counts.where(F.col("n") >= MIN_SHARE * total).orderBy("word").toArrow()
-    words = spark.sparkContext.broadcast([bytes(w) for w in frequent["word"].to_pylist()])
-    pairs = learnt.mapInArrow(_count_pairs(words), "arc long, n long").groupBy("arc").agg(F.sum("n").alias("n"))
-    arcs = pairs.where(F.col("n") >= max(MIN_PAIRS, MIN_SHARE * total)).toArrow()
-    parts = (words.value, frequent["n"].to_numpy(), arcs["arc"].to_numpy(), arcs["n"].to_numpy(), texts, total, types)
+    pairs = stored(learnt.mapInArrow(_count_pairs, "first long, second long, n long").groupBy("first", "second")
+                   .agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_PAIRS), "pairs")
+    own = pairs.groupBy(F.col("first").alias("hash")).agg(F.sum(F.col("n") - DISCOUNT).alias("own"))
+    edge = spark.range(1).select(F.lit(b"").alias("word"), F.lit(EDGE).cast("long").alias("hash"), F.lit(texts).cast("long").alias("n"))
+    words = edge.union(counts.select("word", F.xxhash64("word").alias("hash"), "n")).join(own, "hash", "left")
+    words = stored(words.select("word", "hash", "n", F.coalesce("own", F.lit(0.0)).alias("own")), "word-weights")
+    single = (F.coalesce("n", F.lit(0)) + 0.5) / (total + 0.5 * (types + 1))
+
+    # At most 1 / MIN_SHARE words and as many pairs reach the driver; the edge comes first.
+    is_frequent = (F.col("n") >= MIN_SHARE * total) | (F.col("hash") == EDGE)
+    frequent = words.where(is_frequent).orderBy("word").toArrow()
+    has_arc = F.col("n") >= MIN_SHARE * total
+    arcs = pairs.where(has_arc).toArrow()
+    hashes, n_pairs = frequent["hash"].to_numpy(), arcs["n"].to_numpy()
+    order = np.argsort(hashes)
+    first, second = (order[np.searchsorted(hashes, arcs[side].to_numpy(), sorter=order)] for side in ("first", "second"))
+    others = frequent["own"].to_numpy() - np.bincount(first, n_pairs - DISCOUNT, len(hashes))
+    parts = ([bytes(w) for w in frequent["word"].to_pylist()[1:]], frequent["n"].to_numpy()[1:], first * len(hashes) + second, n_pairs, texts, total, types, others)
     shared = spark.sparkContext.broadcast(parts)
     model = _Parts(shared, shared._jbroadcast.id())
 
-    new = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "rare", "row_no"]
+    new = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "rare", "apart", "row_no"]
     kept = [f for f in docs.schema.fields if f.name not in new and f.name != text]
-    schema = T.StructType([*kept, *T.StructType.fromDDL("n_tokens long, score double, base_score double, rare array<long>")])
+    schema = T.StructType([*kept, *T.StructType.fromDDL("n_tokens long, score double, base_score double, rare array<long>, apart array<long>")])
 
     def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = _automaton(model)
         for rows in batches:
-            sizes, totals, bases, rare = [], [], [], [np.empty(0, np.uint64)]
+            sizes, totals, bases, rare, apart = [], [], [], [], []
             for text in rows.column(len(kept)):  # one text at a time: a batch's words would fill the worker's memory
                 words = tokens(text.as_py())
-                total, base, unlisted = automaton.score(words)
+                total, base, rare_at, apart_at = automaton.score(words)
                 sizes.append(len(words) + 1), totals.append(total), bases.append(base)
-                rare.append(np.fromiter((xxhash.xxh64_intdigest(w, HASH_SEED) for w in unlisted), np.uint64, len(unlisted)))
-            offsets = np.cumsum([len(r) for r in rare], dtype=np.int32)
+                hashes = _hashes(words)
+                rare.append(hashes[1:][rare_at] if rare_at else hashes[:0])
+                apart.append(_pair_keys(hashes)[apart_at] if apart_at else hashes[:0])
             yield pa.RecordBatch.from_arrays([
                 *rows.columns[: len(kept)], pa.array(sizes, pa.int64()), pa.array(totals, pa.float64()), pa.array(bases, pa.float64()),
-                pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(rare).view(np.int64))),
+                _lists(rare), _lists(apart),
             ], names=schema.names)
 
     columns = [F.col(f"`{f.name}`") for f in kept]
     passed = docs.select(*columns, F.col(text)).mapInArrow(traverse, schema)
     scored = stored(passed.withColumn("row_no", F.monotonically_increasing_id()), "scored")
-    rare_counts = counts.where(F.col("n") < MIN_SHARE * total).select(F.xxhash64("word").alias("word"), "n")
-    weight = F.log10((F.coalesce("n", F.lit(0)) + 0.5) / (total + 0.5 * (types + 1)))
-    rare = scored.select("row_no", F.explode("rare").alias("word")).join(rare_counts, "word", "left")
-    rare = rare.groupBy("row_no").agg(F.sum(weight).alias("weight"), F.sum(F.col("n").isNull().cast("long")).alias("unknown"))
-    unknown, weight = F.coalesce("unknown", F.lit(0)), F.coalesce("weight", F.lit(0.0))
+    rare_words = words.where(~is_frequent).select(F.col("hash").alias("word"), "n", "own")
+    rare = scored.select("row_no", F.explode("rare").alias("word")).join(rare_words, "word", "left").select(
+        "row_no", F.log10(single).alias("weight"), F.coalesce(F.log10(1 - F.col("own") / F.col("n")), F.lit(0.0)).alias("more"),
+        F.col("n").isNull().cast("long").alias("unknown"))
+    apart = scored.select("row_no", F.explode("apart").alias("pair")).join(
+        stored(_weigh_pairs(pairs.where(~has_arc), words, is_frequent, single), "pair-weights"), "pair")
+    apart = apart.select("row_no", F.lit(0.0).alias("weight"), "more", F.lit(0).cast("long").alias("unknown"))
+    added = rare.union(apart).groupBy("row_no").agg(*[F.sum(c).alias(c) for c in ("weight", "more", "unknown")])
+    unknown, weight, more = F.coalesce("unknown", F.lit(0)), F.coalesce("weight", F.lit(0.0)), F.coalesce("more", F.lit(0.0))
     known = F.col("n_tokens") - unknown if texts else F.lit(0).cast("long")
-    return scored.drop("rare").join(rare, "row_no", "left").select(
+    return scored.drop("rare", "apart").join(added, "row_no", "left").select(
         *columns, "n_tokens", known.alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base_score") + weight).alias("base_score"), (F.col("score") + weight).alias("score"),
+        (F.col("base_score") + weight).alias("base_score"), (F.col("score") + weight + more).alias("score"),
     )
