@@ -1,8 +1,9 @@
 """Shards that all hold the same mixture of sources.
 
-Rows are shuffled within each source by a seeded hash, spread over the interval
+Rows are shuffled within each source by a seeded hash, spread evenly over the interval
 from 0 to 1 by their rank there, and read off in that order: every stretch of it
-holds each source in proportion. Equal stretches are the shards.
+holds each source in proportion. Equal stretches are the shards. Where a source begins
+is drawn by a hash too, so that many small sources don't meet in one place.
 """
 
 from __future__ import annotations
@@ -49,7 +50,8 @@ def interleave(docs: DataFrame, shards: int, source: str = "source", doc_id: str
         F.monotonically_increasing_id().alias("_row"),
     ), "rows")
     shuffled = _ranked(rows, ["_source"], F.pmod(F.shiftright("_key", 32), F.lit(BUCKETS)), ["_key", "_row"], "_rank", "_of")
-    spread = stored(shuffled.withColumn("_at", (F.col("_rank") + 0.5) / F.col("_of")), "spread")
+    begin = F.pmod(F.xxhash64(F.lit(seed), F.col("_source")), F.lit(1 << 32)) / float(1 << 32)
+    spread = stored(shuffled.withColumn("_at", (F.col("_rank") + begin) / F.col("_of")), "spread")
     placed = _ranked(spread.withColumn("_all", F.lit(0)), ["_all"], F.floor(F.col("_at") * BUCKETS), ["_at", "_source"], "_place", "_rows")
     shard = F.expr(f"_place * {shards} div _rows")
     first = F.expr(f"(shard * _rows + {shards - 1}) div {shards}")
