@@ -132,11 +132,23 @@ def uneven_limits(docs: DataFrame, text: str = "text") -> dict[int, float]:
     return limits
 
 
+def _blanked(text: Column, spans: Column) -> Column:
+    """The text with spaces in place of the ordered spans, so that positions stay."""
+    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
+
+    def step(done: Column, span: Column) -> Column:
+        first, end = F.greatest(done["at"], span["start"]), F.greatest(done["at"], span["end"])
+        return F.struct(F.concat(done["out"], F.substring(text, done["at"] + 1, first - done["at"]), F.repeat(F.lit(" "), end - first)).alias("out"), end.alias("at"))
+
+    done = F.aggregate(spans, start, step, lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
+    return F.when(F.size(spans) > 0, done).otherwise(text)
+
+
 def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add ``secrets``, the spans of each whole text: structs of start, kind_no (place in ``KINDS``) and end.
 
     Spans are ordered by start and kind; those of different kinds may overlap. A
-    random string is listed only if no known format covers it. A null or empty
+    random string is listed without what known formats cover of it. A null or empty
     text has none. Rows stay as they are; an input column ``secrets`` is replaced.
     """
     limits = uneven_limits(docs, text)
@@ -153,9 +165,8 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
         find_spans(value, ACCESS_KEY, "access"),
         find_spans(value, HEX_KEY, "hex"),
     )
-    random = find_spans(value, CANDIDATE, "random", is_random)
-    spans = let(known, lambda known: F.concat(known, F.filter(random, lambda r: ~F.exists(
-        known, lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])))))
+    spans = let(F.array_sort(known), lambda known: F.concat(known, let(
+        _blanked(value, known), lambda rest: find_spans(rest, CANDIDATE, "random", is_random))))
     return docs.withColumn("secrets", F.array_sort(spans))
 
 
