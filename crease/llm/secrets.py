@@ -79,7 +79,7 @@ def randomness(value: Column) -> Column:
     Three tests: chi-squared for equal frequencies (as its equivalent, the number of
     equal pairs), runs above and below the middle symbol, and correlation of
     neighbours; the least of their probabilities counts, times three. Null for a
-    string without both letters and digits, which is a word or a number.
+    string of one kind of symbol (digits, small or capital letters), which is a word or a number.
     """
     alphabet = F.lit(ENCODINGS[-1])
     for symbols in reversed(ENCODINGS[:-1]):
@@ -103,7 +103,8 @@ def randomness(value: Column) -> Column:
     coded = let(alphabet, lambda alphabet: F.struct(
         F.transform(F.split(value, ""), lambda c: F.instr(alphabet, c) - 1).alias("codes"),
         F.length(alphabet).alias("k")))
-    return F.when(value.rlike("[0-9]") & value.rlike("[A-Za-z]"), let(coded, battery))
+    mixed = value.rlike("[0-9]") & value.rlike("[A-Za-z]") | value.rlike("[a-z]") & value.rlike("[A-Z]")
+    return F.when(mixed, let(coded, battery))
 
 
 def _length_class(value: Column) -> Column:
