@@ -4,13 +4,17 @@ Texts are reduced to templates: numbers, names and units become typed
 placeholders. Documents and benchmark items that share enough template windows
 are aligned, and the slots are compared: in a re-parameterised question every
 value of the item stands for one value of the document throughout.
+
+Names are known by their capitals, which a copy may have lost. So texts are also
+compared with their names as plain words, in any case of letters.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -49,24 +53,25 @@ def _code(word: str) -> int:
 _codes = WordCache(_code)
 
 
-def template(text: str) -> tuple[np.ndarray, np.ndarray]:
+def template(text: str, names: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """The hash of each word's form in the template, and whether it is a placeholder.
 
     A name is a capitalised word that doesn't begin a sentence; a unit follows a number.
+    Without ``names`` names are plain words.
     """
     words = text.split()
     codes = np.fromiter(map(_codes.__getitem__, words), np.int64, len(words))
     before = np.concatenate([[ENDS], codes[:-1]])[: len(codes)]
     number = codes & NUMBER > 0
-    name = ~number & (codes & CAPITAL > 0) & (before & ENDS == 0)
+    name = names & ~number & (codes & CAPITAL > 0) & (before & ENDS == 0)
     unit = ~number & ~name & (codes & UNIT > 0) & (before & NUMBER > 0)
     slot = _SLOTS[number + 2 * name + 3 * unit]
     return np.where(slot > 0, slot, codes & _PLAIN), slot > 0
 
 
-def windows(text: str) -> np.ndarray:
+def windows(text: str, names: bool = True) -> np.ndarray:
     """A hash of each window of template words; 0 for windows with too few plain words. Shorter texts have none."""
-    forms, slots = template(text)
+    forms, slots = template(text, names)
     n = len(forms) - WINDOW + 1
     if n < 1:
         return np.empty(0, np.int64)
@@ -78,9 +83,9 @@ def windows(text: str) -> np.ndarray:
     return np.where(plain >= MIN_PLAIN, found, np.uint64(0)).view(np.int64)
 
 
-def compare(document: str, item: str) -> tuple[float, float, int]:
+def compare(document: str, item: str, names: bool = True) -> tuple[float, float, int]:
     """Similarity of an item and the most similar stretch of a document, consistency of its slots, changed slots."""
-    in_item, in_document = windows(item), windows(document)
+    in_item, in_document = windows(item, names), windows(document, names)
     places = defaultdict(list)
     for at in np.flatnonzero(in_item).tolist():
         places[in_item[at]].append(at)
@@ -101,7 +106,7 @@ def compare(document: str, item: str) -> tuple[float, float, int]:
             most, best = len(seen), (first, last + 1)
     if not most:
         return 0.0, 0.0, 0
-    of_item, of_document, slots = item.split(), document.split(), template(item)[1]
+    of_item, of_document, slots = item.split(), document.split(), template(item, names)[1]
     values: dict[str, Counter] = defaultdict(Counter)
     matched = {(at + i, there + i) for _, at, there in pairs[slice(*best)] for i in range(WINDOW) if slots[at + i]}
     for at, there in matched:
@@ -111,7 +116,26 @@ def compare(document: str, item: str) -> tuple[float, float, int]:
     return most / np.count_nonzero(in_item), agreeing / len(matched) if matched else 1.0, changed
 
 
-def _with_windows(docs: DataFrame, text: str) -> DataFrame:
+def is_leak(similarity: float, consistency: float) -> bool:
+    return similarity >= MIN_SIMILARITY and consistency >= MIN_SIMILARITY
+
+
+def compare_forms(document: str, item: str) -> tuple[float, float, int]:
+    """``compare`` with names as placeholders or, if that finds no leak, as plain words."""
+    found = compare(document, item)
+    if is_leak(*found[:2]):
+        return found
+    plain = compare(document, item, names=False)
+    return plain if is_leak(*plain[:2]) else found
+
+
+def _all_windows(text: str) -> np.ndarray:
+    """The windows with names as placeholders, then those that differ with names as plain words."""
+    found, plain = windows(text), windows(text, names=False)
+    return np.concatenate([found, plain[plain != found]])
+
+
+def _with_windows(docs: DataFrame, text: str, windows: Callable[[str], np.ndarray]) -> DataFrame:
     def compute(texts: list[str]) -> list[pa.Array]:
         found = [windows(t) for t in texts]
         offsets = np.cumsum([0] + [len(f) for f in found], dtype=np.int32)
@@ -130,12 +154,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
     """
     keyed = docs.select(row_key(doc_id, text).alias("row"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     items = benchmark.select("item_id", "text").distinct().withColumn("item", row_key("item_id", "text"))
-    item_windows = stored(_with_windows(items.select("item", "text"), "text")
-                          .select("item", F.explode(F.array_distinct("windows")).alias("window")).where("window != 0"), "item-windows")
-    sizes = item_windows.groupBy("item").agg(F.count("*").alias("n_windows"))
-    mine = _with_windows(keyed.select("row", "text"), "text").select("row", F.explode("windows").alias("window")).where("window != 0")
-    shared = mine.join(item_windows, "window").distinct().groupBy("row", "item").agg(F.count("*").alias("n_shared"))
-    likely = stored(shared.join(sizes, "item").where(F.col("n_shared") >= MIN_SIMILARITY * F.col("n_windows")).select("row", "item"), "likely")
+    forms = [_with_windows(items.select("item", "text"), "text", partial(windows, names=names)).withColumn("names", F.lit(names)) for names in (True, False)]
+    item_windows = stored(forms[0].union(forms[1]).select("item", "names", F.explode(F.array_distinct("windows")).alias("window"))
+                          .where("window != 0"), "item-windows")
+    sizes = item_windows.groupBy("item", "names").agg(F.count("*").alias("n_windows"))
+    mine = _with_windows(keyed.select("row", "text"), "text", _all_windows).select("row", F.explode("windows").alias("window")).where("window != 0")
+    shared = mine.join(item_windows, "window").distinct().groupBy("row", "item", "names").agg(F.count("*").alias("n_shared"))
+    likely = shared.join(sizes, ["item", "names"]).where(F.col("n_shared") >= MIN_SIMILARITY * F.col("n_windows"))
+    likely = stored(likely.select("row", "item").distinct(), "likely")
 
     # Only the texts of likely documents are moved.
     suspects = keyed.join(stored(likely.select("row").distinct(), "suspects"), "row", "left_semi").dropDuplicates(["row"])
@@ -145,7 +171,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            results = [compare(d, i) for d, i in zip(batch.column(3).to_pylist(), batch.column(4).to_pylist())]
+            results = [compare_forms(d, i) for d, i in zip(batch.column(3).to_pylist(), batch.column(4).to_pylist())]
             columns = [pa.array([r[k] for r in results], kind) for k, kind in enumerate((pa.float64(), pa.float64(), pa.int32()))]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), batch.column(2), *columns], names=found.names)
 
