@@ -84,7 +84,10 @@ def windows(text: str, names: bool = True) -> np.ndarray:
 
 
 def compare(document: str, item: str, names: bool = True) -> tuple[float, float, int]:
-    """Similarity of an item and the most similar stretch of a document, consistency of its slots, changed slots."""
+    """Similarity of an item and a stretch of a document, consistency of the slots there, changed slots.
+
+    The stretch is the most similar one whose slots are consistent, or else the most similar one.
+    """
     in_item, in_document = windows(item, names), windows(document, names)
     places = defaultdict(list)
     for at in np.flatnonzero(in_item).tolist():
@@ -92,28 +95,37 @@ def compare(document: str, item: str, names: bool = True) -> tuple[float, float,
     near = np.flatnonzero(np.isin(in_document, in_item[in_item != 0])).tolist()
     pairs = sorted((there - at, at, there) for there in near for at in places[in_document[there]])
     slack = max(2, len(in_item) // 10)  # words may have been added or left out
-    best, first = [], 0
+    stretches, most, best, first = [], 0, (0, 0), 0
     seen: Counter = Counter()
-    most = 0
     for last, pair in enumerate(pairs):
-        seen[pair[1]] += 1
+        if pair[0] - pairs[first][0] > slack:
+            stretches.append((most, best))
+            most = 0
         while pair[0] - pairs[first][0] > slack:
             seen[pairs[first][1]] -= 1
             if not seen[pairs[first][1]]:
                 del seen[pairs[first][1]]
             first += 1
+        seen[pair[1]] += 1
         if len(seen) > most:
             most, best = len(seen), (first, last + 1)
     if not most:
         return 0.0, 0.0, 0
+    stretches.append((most, best))
+    stretches.sort(key=lambda stretch: -stretch[0])
     of_item, of_document, slots = item.split(), document.split(), template(item, names)[1]
-    values: dict[str, Counter] = defaultdict(Counter)
-    matched = {(at + i, there + i) for _, at, there in pairs[slice(*best)] for i in range(WINDOW) if slots[at + i]}
-    for at, there in matched:
-        values[of_item[at].strip(_EDGES).lower()][of_document[there].strip(_EDGES).lower()] += 1
-    agreeing = sum(max(c.values()) for c in values.values())
-    changed = sum(c.most_common(1)[0][0] != value for value, c in values.items())
-    return most / np.count_nonzero(in_item), agreeing / len(matched) if matched else 1.0, changed
+
+    def judge(most: int, best: tuple[int, int]) -> tuple[float, float, int]:
+        values: dict[str, Counter] = defaultdict(Counter)
+        matched = {(at + i, there + i) for _, at, there in pairs[slice(*best)] for i in range(WINDOW) if slots[at + i]}
+        for at, there in matched:
+            values[of_item[at].strip(_EDGES).lower()][of_document[there].strip(_EDGES).lower()] += 1
+        agreeing = sum(max(c.values()) for c in values.values())
+        changed = sum(c.most_common(1)[0][0] != value for value, c in values.items())
+        return most / np.count_nonzero(in_item), agreeing / len(matched) if matched else 1.0, changed
+
+    similar = (judge(*s) for s in stretches if s[0] >= MIN_SIMILARITY * np.count_nonzero(in_item))
+    return next((found for found in similar if is_leak(*found[:2])), None) or judge(*stretches[0])
 
 
 def is_leak(similarity: float, consistency: float) -> bool:
