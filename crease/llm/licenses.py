@@ -14,7 +14,7 @@ Everything is a DataFrame expression; the templates are a table of any size.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crease.llm.tables import let, row_key, stored
@@ -27,15 +27,40 @@ BANDS = 24
 NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
+    ("ISC", "Released under the ISC License."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-or-later", "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or any later version"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    # The opening is common to all BSD licences; what follows the second condition tells them apart.
+    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("BSD-2-Clause", "materials provided with the distribution. This software is provided by the copyright holders and contributors"),
+    ("BSD-3-Clause", "may be used to endorse or promote products derived from this software without specific prior written permission"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("EPL-1.0", "made available under the terms of the Eclipse Public License v1.0"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("CC0-1.0", "Licensed under CC0 1.0 Universal."),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
 ]
+for _id, _name, _version in [
+    ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"),
+    ("AGPL-3.0", "Affero General", "3"),
+]:
+    NOTICES += [
+        (f"{_id}-only", f"This work is licensed under the GNU {_name} Public License, version {_version}."),
+        (f"{_id}-or-later", f"This work is licensed under the GNU {_name} Public License, version {_version} or later."),
+        (f"{_id}-or-later", f"under the terms of the GNU {_name} Public License as published by the Free Software Foundation, either version {_version} of the License, or any later version"),
+    ]
+for _id, _name in [
+    ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+]:
+    for _version, _scope in (("3.0", "Unported"), ("4.0", "International")):
+        _long = _name.replace("NoDerivatives", "NoDerivs") if _version == "3.0" else _name
+        NOTICES += [
+            (f"CC-{_id}-{_version}", f"Licensed under a Creative Commons {_long} {_version} {_scope} License."),
+            (f"CC-{_id}-{_version}", f"Licensed under CC {_id} {_version}."),
+        ]
 
 
 def notices(spark: SparkSession) -> DataFrame:
@@ -67,7 +92,8 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, doc_id: str = "doc_id",
     """Licences whose notice stands in a document, wholly or to at least 80 % of its shingles.
 
     ``templates`` has the columns license and notice; notices of fewer than five
-    words are too unspecific and never found. Returns (doc_id, license,
+    words are too unspecific and never found. Where several match the same words, only
+    the best match counts: the highest containment, then the longest notice. Returns (doc_id, license,
     containment, at_word), one row for each document and licence: the best
     containment and the word (from 0) around which it was found. Repeated rows of
     ``docs`` are one document; null and empty texts give none.
@@ -99,17 +125,22 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, doc_id: str = "doc_id",
 
     def contained(words: Column) -> Column:
         length = F.size("notice")
-        notice = F.array_distinct(texts(F.col("notice"), F.lit(0), length - SHINGLE + 1))
 
-        def at_place(at: Column) -> Column:
+        def at_place(at: Column, notice: Column) -> Column:
             start = F.greatest(at - length, F.lit(0))
             around = texts(words, start, F.least(2 * length + SHINGLE, F.size(words) - start))
-            return F.struct((F.size(F.array_intersect(notice, around)) / F.size(notice)).alias("containment"), (-at).alias("before"))
+            return let(around, lambda around: let(F.size(F.array_intersect(notice, around)), lambda shared: F.struct(
+                F.struct((shared / F.size(notice)).alias("containment"), shared.alias("shared")).alias("rank"), at.alias("at"),
+                F.array_compact(F.transform(around, lambda s, i: F.when(F.array_contains(notice, s), start + i))).alias("hits"))))
 
-        return F.array_max(F.transform("places", at_place))
+        notice = F.array_distinct(texts(F.col("notice"), F.lit(0), length - SHINGLE + 1))
+        return let(notice, lambda notice: F.filter(F.transform("places", lambda at: at_place(at, notice)),
+                                                   lambda place: place["rank"]["containment"] >= MIN_CONTAINED))
 
-    best = pairs.select("row", "doc_id", "license", "template", let(_words(F.col("text")), contained).alias("best"))
-    best = best.where(F.col("best.containment") >= MIN_CONTAINED)
+    found = pairs.select("row", "doc_id", "license", "template", F.explode(let(_words(F.col("text")), contained)).alias("place"))
+    hits = found.select("row", "doc_id", "license", "template", "place.rank", "place.at", F.explode("place.hits").alias("hit"))
+    hits = hits.withColumn("is_best", F.col("rank") == F.max("rank").over(Window.partitionBy("row", "hit")))
+    best = hits.groupBy("row", "doc_id", "license", "template", "rank", "at").agg(F.min("is_best").alias("is_best")).where("is_best")
     # Several notices of one licence count once.
-    return best.groupBy("row", "doc_id", "license").agg(F.max("best").alias("best")).select(
-        "doc_id", "license", "best.containment", (-F.col("best.before")).alias("at_word"))
+    best = best.groupBy("row", "doc_id", "license").agg(F.max(F.struct("rank.containment", (-F.col("at")).alias("before"))).alias("best"))
+    return best.select("doc_id", "license", "best.containment", (-F.col("best.before")).alias("at_word"))
