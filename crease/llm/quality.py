@@ -1,7 +1,8 @@
 """Quality rules applied line by line, then to what is left of the document.
 
 A line is removed if it is not prose by its punctuation, if it is a navigation
-bar, or if it is boilerplate. Documents that lose too much of their text this way
+bar, or if it is boilerplate. The last two go by their share of the line's words, so a
+long line of prose may mention a policy or hold a few separators. Documents that lose too much of their text this way
 are rejected, as are those too short or too repetitive to begin with.
 """
 
@@ -26,11 +27,15 @@ MIN_KEPT_PERCENT = 50
 MIN_CHARS_PER_SYMBOL = 20
 # and a navigation bar puts separators between at least this many entries.
 MIN_ENTRIES = 4
+# of so many words on average.
+MAX_ENTRY_WORDS = 5
 SEPARATOR = re.compile(r"\s(?:\||»|›|·|•|/|>)\s")
-# Phrases of page furniture rather than of the text itself.
+# Phrases of page furniture or filler rather than of the text itself. Boilerplate has one in so many words at least.
+MAX_WORDS_PER_PHRASE = 25
 BOILERPLATE = re.compile(
     r"enable javascript|accept (?:all )?cookies|uses cookies|cookie policy|privacy policy|terms of (?:use|service)"
-    r"|all rights reserved|skip to (?:main )?content|click here to|sign up for our newsletter|lorem ipsum",
+    r"|all rights reserved|skip to (?:main )?content|click here to|sign up for our newsletter"
+    r"|lorem ipsum|dolor sit amet|adipiscing elit|magna aliqua|minim veniam|commodo consequat|nulla pariatur|non proident|est laborum",
     re.IGNORECASE,
 )
 
@@ -42,9 +47,11 @@ def is_prose(line: str) -> bool:
     symbols = sum(map(line.count, SYMBOLS))
     if symbols * MIN_CHARS_PER_SYMBOL > len(line):
         return False
-    if len(SEPARATOR.findall(line)) >= MIN_ENTRIES - 1:
+    separators = len(SEPARATOR.findall(line))
+    if separators >= MIN_ENTRIES - 1 and len(line.split()) - separators <= MAX_ENTRY_WORDS * (separators + 1):
         return False
-    return BOILERPLATE.search(line) is None
+    phrases = len(BOILERPLATE.findall(line))
+    return not phrases or len(line.split()) > MAX_WORDS_PER_PHRASE * phrases
 
 
 def clean_lines(text: str) -> str:
