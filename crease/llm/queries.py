@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm import bpe, decontamination, licenses, lm, quality, secrets, sharding, simhash
+from crease.llm import bpe, decontamination, licenses, lm, quality, secrets, sharding, simhash, topk, whitening
 from crease.llm.tables import documents
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -96,3 +96,15 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     fold = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5
     docs = documents(spark, folder).select("doc_id", (fold == 1).alias("held_out"), "text")
     return lm.score_texts(docs, ~F.col("held_out"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one, by the inner product of their whole-number components."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return topk.nearest_by_product(vectors, F.col("vec_id") % 50 == 0)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the four components of greatest variance, scaled to unit variance."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding")
+    return whitening.whiten(vectors)
