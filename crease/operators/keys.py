@@ -26,6 +26,8 @@ _OFFSET = "_id_offset"
 # task: dimension members are few, fact rows are the whole feed.
 MEMBER_ID_BUCKETS = 1024
 ROW_ID_BUCKETS = 65536
+# Keys over which rows without a name are dealt in a join.
+SPREAD = 64
 
 
 def dense_ids(
@@ -162,6 +164,7 @@ def resolve_names(
     dim_id: str,
     dim_keys: list[Column],
     roles: dict[str, list[Column]],
+    spread_by: list[str] | None = None,
 ) -> DataFrame:
     """Left-join ``df`` to ``dim`` once per role and add the resolved id columns.
 
@@ -170,7 +173,18 @@ def resolve_names(
     never dropped or repeated, as member keys are unique. Each role is its own
     equi-join; the optimizer broadcasts the dimension once it has measured it as
     small, and reuses that broadcast across roles.
+
+    In roles that most rows leave empty, missing names (null or ``NA``) would all be
+    shuffled to one task. With ``spread_by``, columns that tell rows apart, they are dealt
+    over ``SPREAD`` keys, and a member called NA is repeated for each.
     """
+    if spread_by:
+        missing = F.coalesce(dim_keys[0] == "na", F.lit(False))
+        every = F.explode(F.when(missing, F.sequence(F.lit(0), F.lit(SPREAD - 1))).otherwise(F.array(F.lit(0))))
+        dim = dim.select("*", every.alias("_spread"))
+        dim_keys = [*dim_keys, F.col("_spread")]
+        dealt = F.pmod(F.xxhash64(*spread_by), F.lit(SPREAD)).cast("int")
+        roles = {out: [*keys, F.when(keys[0].isNull() | (keys[0] == "na"), dealt).otherwise(0)] for out, keys in roles.items()}
     for out_col, fact_keys in roles.items():
         fk = [f"_fk_{out_col}_{i}" for i in range(len(fact_keys))]
         dk = [f"_dk_{out_col}_{i}" for i in range(len(dim_keys))]

@@ -51,6 +51,7 @@ class WarehouseBuild:
         self.rules = rules
         self.dims_from = dims_from
         self.materialize = materialize
+        self.first_delivery = 1
 
     def use(self, **layers: DataFrame) -> None:
         """Replace layers by stored copies; layers not yet read are then derived from them.
@@ -118,6 +119,12 @@ class WarehouseBuild:
         """Clean deliveries with the line each came from, by which they are numbered."""
         return cleaning.clean_deliveries(self.raw_deliveries, also=tuple(LINE))
 
+    @cached_property
+    def deliveries_numbered(self) -> DataFrame:
+        """Clean deliveries with their id and the time they landed."""
+        landed = cleaning.clean_deliveries(self.raw_deliveries, also=(*LINE, "landed_at"))
+        return star.number_deliveries(landed, start=self.first_delivery - 1)
+
     # The feed as it stands -----------------------------------------------
     @cached_property
     def current_deliveries(self) -> DataFrame:

@@ -1,14 +1,17 @@
 """Full rebuilds and reloads of the stored warehouse.
 
 The rebuild runs the layers in dependency order and stores each one before the
-next reads it back, so every stage starts from a short lineage. Readers are switched to
-the new tables when all are complete. Every write replaces its table whole; the
+next reads it back, so every stage starts from a short lineage. It is published as a
+whole when all tables are complete. Every write replaces its table whole; the
 player sync appends only members that are not there yet. A second run, or one
 resumed after a stop, therefore leaves identical tables.
 
+An update adds what has landed since to a stored warehouse. Deliveries are stored in
+parts by the time they landed, so new ones are added beside the old, and old facts are
+written again only in parts where a name has gained its member.
+
 The three marts are published as views over the stored star schema: they are
-plain SQL over the catalog tables and are re-planned on every read, so a
-rewrite of a fact or dimension shows up without publishing them again. Rates
+plain SQL and are planned on every read over the tables of the published build. Rates
 are rounded half away from zero on their exact value, in integers.
 """
 
@@ -19,10 +22,12 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crease.functions import name_key
 from crease.operators import new_members, null_counts, require_empty
-from crease.plans import cleaning, quality
+from crease.plans import cleaning, quality, star
 from crease.plans.build import WarehouseBuild
 from crease.session import shared_root
+from crease.sources.schemas import FACT_DELIVERY_COLUMNS, PLAYER_ROLES
 from crease.sources.store import WarehouseStore
 
 BATTING_VIEW_SQL = """
@@ -32,10 +37,10 @@ SELECT p.player_id, p.player_fullname AS batsman_name, d.balls_faced, d.total_ru
        d.total_fours, d.total_sixes
 FROM (SELECT batter_id, count(*) AS balls_faced, sum(batsman_runs) AS total_runs,
              count_if(batsman_runs = 4) AS total_fours, count_if(batsman_runs = 6) AS total_sixes
-      FROM {silver}.fact_deliveries
+      FROM {fact_deliveries}
       WHERE batter_id IS NOT NULL
       GROUP BY batter_id) d
-JOIN {silver}.dim_players p ON d.batter_id = p.player_id
+JOIN {dim_players} p ON d.batter_id = p.player_id
 """
 
 BOWLING_VIEW_SQL = """
@@ -46,17 +51,17 @@ SELECT p.player_id, p.player_fullname AS bowler_name, d.balls_bowled,
          AS economy_rate
 FROM (SELECT bowler_id, count(*) AS balls_bowled, sum(total_runs) AS total, sum(extra_runs) AS extras,
              sum(is_wicket) AS total_wickets
-      FROM {silver}.fact_deliveries
+      FROM {fact_deliveries}
       WHERE bowler_id IS NOT NULL
       GROUP BY bowler_id
       HAVING count(*) >= 6) d
-JOIN {silver}.dim_players p ON d.bowler_id = p.player_id
+JOIN {dim_players} p ON d.bowler_id = p.player_id
 """
 
 STANDINGS_VIEW_SQL = """
 WITH sides AS (
   SELECT m.match_id, year(m.match_date) AS match_year, m.winner_id, m.toss_winner_id, s.team_id
-  FROM {silver}.fact_matches m
+  FROM {fact_matches} m
   LATERAL VIEW explode(array_distinct(array(m.team1_id, m.team2_id))) s AS team_id
   WHERE s.team_id IS NOT NULL
 ),
@@ -65,17 +70,17 @@ results AS (
          count(s.match_id) AS total_matches_played,
          CAST(sum(CASE WHEN s.winner_id = t.team_id THEN 1 ELSE 0 END) AS BIGINT) AS total_wins,
          CAST(sum(CASE WHEN s.toss_winner_id = t.team_id THEN 1 ELSE 0 END) AS BIGINT) AS toss_wins
-  FROM sides s JOIN {silver}.dim_teams t ON s.team_id = t.team_id
+  FROM sides s JOIN {dim_teams} t ON s.team_id = t.team_id
   GROUP BY t.team_id, t.team_name, s.match_year
 ),
 per_match AS (
   SELECT match_id, batting_team_id, sum(total_runs) AS runs
-  FROM {silver}.fact_deliveries
+  FROM {fact_deliveries}
   GROUP BY match_id, batting_team_id
 ),
 runs AS (
   SELECT p.batting_team_id, year(m.match_date) AS match_year, sum(p.runs) AS total_runs
-  FROM per_match p JOIN {silver}.fact_matches m ON p.match_id = m.match_id
+  FROM per_match p JOIN {fact_matches} m ON p.match_id = m.match_id
   GROUP BY p.batting_team_id, year(m.match_date)
 )
 SELECT r.team_name, r.match_year, r.total_matches_played, r.total_wins, r.toss_wins,
@@ -91,6 +96,9 @@ MART_VIEWS = {
 }
 
 DIMENSIONS = ["dim_teams", "dim_venues", "dim_players", "dim_umpires"]
+STAR_SCHEMA = ["matches_clean", "deliveries_clean", *DIMENSIONS, "fact_matches", "fact_deliveries"]
+# Deliveries and their facts are stored in one part for each month of landing.
+PART, PART_FORMAT = "landed", "yyyy-MM"
 
 
 def default_store(spark: SparkSession, feed_dir: str, name: str = "warehouse", prefix: str = "crease") -> WarehouseStore:
@@ -111,30 +119,48 @@ def row_counts(pairs: list[tuple[str, DataFrame]], name_col: str = "table_name")
 
 def publish_marts(store: WarehouseStore) -> dict[str, str]:
     """Replace the three mart views over the stored star schema; returns view name -> catalog name."""
-    silver = store.database("silver")
-    return {name: store.publish_view(name, sql.format(silver=silver)) for name, sql in MART_VIEWS.items()}
+    set_marts(store)
+    store.switch_tables()
+    return {name: store.table_name("gold", name) for name in MART_VIEWS}
+
+
+def set_marts(store: WarehouseStore) -> None:
+    """Define the three mart views from the next switch on."""
+    for name, sql in MART_VIEWS.items():
+        store.set_view(name, sql)
+
+
+def in_parts(deliveries: DataFrame) -> DataFrame:
+    """Deliveries with the part they are stored in, by the time they landed."""
+    return deliveries.withColumn(PART, F.date_format("landed_at", PART_FORMAT))
 
 
 def store_star_schema(build: WarehouseBuild, store: WarehouseStore) -> dict[str, DataFrame]:
-    """Store the clean tables, dimensions and both facts of ``build``, in dependency order."""
-    spark_tables: dict[str, DataFrame] = {}
+    """Store the clean tables, dimensions and both facts of ``build``, in dependency order.
+
+    ``matches_kept`` has the repaired match rows that the clean ones come from; updates compare new rows with them.
+    """
+    build.use(latest=store.write(build.latest, "silver", "matches_kept", switch=False))
     mc = store.write(build.matches_clean, "silver", "matches_clean", switch=False)
-    dc = store.write(build.deliveries_clean, "silver", "deliveries_clean", switch=False)
-    build.use(matches_clean=mc, deliveries_clean=dc)
-    spark_tables.update(matches_clean=mc, deliveries_clean=dc)
+    dc = store.write(in_parts(build.deliveries_numbered).hint("rebalance", PART), "silver", "deliveries_clean", switch=False, by=PART)
+    build.use(matches_clean=mc, deliveries_clean=dc, deliveries_numbered=dc)
+    tables = {"matches_clean": mc, "deliveries_clean": dc}
     for dim in DIMENSIONS:
-        stored = store.write(getattr(build, dim), "silver", dim, switch=False)
-        build.use(**{dim: stored})
-        spark_tables[dim] = stored
-    fm = store.write(build.fact_matches, "silver", "fact_matches", switch=False)
-    build.use(fact_matches=fm)
-    spark_tables["fact_matches"] = fm
+        tables[dim] = store.write(getattr(build, dim), "silver", dim, switch=False)
+        build.use(**{dim: tables[dim]})
+    tables["fact_matches"] = store.write(build.fact_matches, "silver", "fact_matches", switch=False)
+    build.use(fact_matches=tables["fact_matches"])
     # Match players are resolved above, before the deliveries add players.
-    players = store.append(build.new_players, "silver", "dim_players")
-    build.use(players=players)
-    spark_tables["dim_players"] = players
-    spark_tables["fact_deliveries"] = store.write(build.fact_deliveries, "silver", "fact_deliveries", switch=False)
-    return spark_tables
+    tables["dim_players"] = store.append(build.new_players, "silver", "dim_players")
+    build.use(players=tables["dim_players"])
+    tables["fact_deliveries"] = store.write(facts_in_parts(build, dc), "silver", "fact_deliveries", switch=False, by=PART)
+    return tables
+
+
+def facts_in_parts(build: WarehouseBuild, deliveries: DataFrame) -> DataFrame:
+    """Delivery facts of stored, numbered deliveries, with the part of each."""
+    keyed = star.key_deliveries(in_parts(deliveries), build.dim_teams, build.players)
+    return keyed.select(*FACT_DELIVERY_COLUMNS, PART)
 
 
 def store_fact(build: WarehouseBuild, store: WarehouseStore, fact: str) -> DataFrame:
@@ -164,37 +190,77 @@ def rebuild_warehouse(spark: SparkSession, feed_dir: str, store: WarehouseStore,
     """
     if strict:
         require_match_keys(WarehouseBuild(spark, feed_dir, materialize=False).matches_clean)
-    store.create_layers()
-    build = WarehouseBuild(spark, feed_dir, materialize=False)
+    tables = store_warehouse(WarehouseBuild(spark, feed_dir, materialize=False), store)
+    published = store.switch_tables()
+    return row_counts([*tables.items(), *[(name, published.view(name)) for name in MART_VIEWS]])
+
+
+def store_warehouse(build: WarehouseBuild, store: WarehouseStore) -> dict[str, DataFrame]:
+    """Store every layer of ``build`` and define the marts, all for the next switch; the stored tables in order."""
     bm = store.write(build.raw_matches, "bronze", "matches", switch=False)
     bd = store.write(build.raw_deliveries, "bronze", "deliveries", switch=False)
     build.use(raw_matches=bm, raw_deliveries=bd)
-    tables = store_star_schema(build, store)
-    store.switch_tables()
-    views = publish_marts(store)
-    order = [
-        ("bronze_matches", bm), ("bronze_deliveries", bd),
-        ("matches_clean", tables["matches_clean"]), ("deliveries_clean", tables["deliveries_clean"]),
-        *[(d, tables[d]) for d in DIMENSIONS],
-        ("fact_matches", tables["fact_matches"]), ("fact_deliveries", tables["fact_deliveries"]),
-        *[(name, spark.table(full)) for name, full in views.items()],
-    ]
-    return row_counts(order)
+    tables = {"bronze_matches": bm, "bronze_deliveries": bd, **store_star_schema(build, store)}
+    set_marts(store)
+    return tables
 
 
-def update_warehouse(build: WarehouseBuild, store: WarehouseStore) -> dict[str, DataFrame]:
-    """Bring a stored warehouse up to date with the feed of ``build``; the stored tables.
+def _gained(store: WarehouseStore, names: DataFrame, roles: list[str]) -> set[str]:
+    """Parts of the stored deliveries where one of the ``roles`` bears one of the new members' names."""
+    if names.isEmpty():
+        return set()
+    stored = in_parts(store.read("silver", "deliveries_clean"))
+    named = stored.select(PART, F.explode(F.array(*[name_key(role) for role in roles])).alias("key"))
+    found = named.join(names.select(name_key(names.columns[1]).alias("key")), "key", "left_semi")
+    return {row[0] for row in found.select(PART).distinct().collect()}
 
-    Stored members keep their ids and names, and new ones follow. Clean tables and
-    facts are written anew, as a new member or a re-sent match can change any row.
-    Readers see the old tables until all new ones are complete.
+
+def update_warehouse(build: WarehouseBuild, store: WarehouseStore) -> dict[str, DataFrame]:
+    """Add what has landed in the feed of ``build`` since a warehouse was stored; the stored tables.
+
+    Files land whole, so everything later than the latest stored row is new. Stored members
+    and deliveries keep their ids, and new ones follow. The match tables, with one row for
+    some two hundred balls, are written anew, as a re-sent match can change any row. New
+    deliveries are added, and old facts written again only in parts where a name that had no
+    member has one now. Readers see the old tables until all new ones are complete. An
+    update without new rows changes nothing.
     """
+    before = store.published()
+    kept, deliveries = before.read("silver", "matches_kept"), before.read("silver", "deliveries_clean")
+    seen = [table.agg(F.max("landed_at")).first()[0] for table in (kept, deliveries)]
+    lines, balls = (table.where(f"landed_at > timestamp_ntz'{at}'") if at else table for table, at in zip((build.match_lines, build.ball_rows), seen))
+    build.use(match_lines=lines, ball_rows=balls)
+    if lines.isEmpty() and balls.isEmpty():
+        return {name: before.read("silver", name) for name in STAR_SCHEMA}
+    for name, rows in (("matches", build.raw_matches), ("deliveries", build.raw_deliveries)):
+        if ("bronze", name) in before.tables:
+            store.append(rows, "bronze", name)
+
+    build.use(latest=store.write(cleaning.latest_matches(kept.unionByName(build.repaired)), "silver", "matches_kept", switch=False))
+    build.use(matches_clean=store.write(build.matches_clean, "silver", "matches_clean", switch=False))
+    added = {}
     for dim in DIMENSIONS:
-        stored = store.read("silver", dim)
-        build.use(**{dim: stored.unionByName(new_members(stored, getattr(build, dim)))})
-    tables = store_star_schema(build, store)
-    store.switch_tables()
-    return tables
+        stored = before.read("silver", dim)
+        added[dim] = build.keep(new_members(stored, getattr(build, dim)))
+        build.use(**{dim: stored if added[dim].isEmpty() else store.append(added[dim], "silver", dim)})
+    build.use(fact_matches=store.write(build.fact_matches, "silver", "fact_matches", switch=False))
+
+    last = deliveries.agg(F.coalesce(F.max("delivery_id"), F.lit(0))).first()[0]
+    build.first_delivery = last + 1
+    new = build.keep(in_parts(build.deliveries_numbered))
+    build.use(deliveries_clean=new)
+    players = build.keep(build.new_players)
+    build.use(players=build.dim_players if players.isEmpty() else store.append(players, "silver", "dim_players"))
+    store.append(new, "silver", "deliveries_clean", by=PART)
+    store.append(facts_in_parts(build, new), "silver", "fact_deliveries", by=PART)
+    # Every name in stored deliveries has its player but for NA, which a padded award can make a member.
+    parts = _gained(store, added["dim_teams"], ["batting_team", "bowling_team"])
+    parts |= _gained(store, added["dim_players"].where(name_key("player_name") == "na"), PLAYER_ROLES)
+    if parts:
+        again = store.read_next_parts("silver", "deliveries_clean", parts)
+        store.replace_parts(facts_in_parts(build, again), "silver", "fact_deliveries", by=PART, parts=parts)
+    after = store.switch_tables()
+    return {name: after.read("silver", name) for name in STAR_SCHEMA}
 
 
 def load_matches(build: WarehouseBuild, store: WarehouseStore, quarantine: bool = True) -> DataFrame:
@@ -240,9 +306,6 @@ def rebuild_monolith(spark: SparkSession, feed_dir: str, store: WarehouseStore)
     """
     build = WarehouseBuild(spark, feed_dir, rules=cleaning.MONOLITH, materialize=False)
     build.check_dates()
-    # The kept rows feed the clean table and three dimensions.
-    build.use(latest=build.store(build.latest))
-    store.create_layers()
     tables = store_star_schema(build, store)
     store.switch_tables()
     names = ["matches_clean", *DIMENSIONS, "fact_matches", "fact_deliveries"]

@@ -135,18 +135,18 @@ def key_deliveries(deliveries_clean: DataFrame, teams: DataFrame, players: DataF
     )
     df = resolve_names(
         df, players, "player_id", [name_key("player_name")],
-        {role + "_id": [name_key(role)] for role in PLAYER_ROLES},
+        {role + "_id": [name_key(role)] for role in PLAYER_ROLES}, spread_by=["match_id", "inning", "over_no", "ball"],
     )
     return df
 
 
-def number_deliveries(deliveries_clean: DataFrame) -> DataFrame:
-    """Add ``delivery_id``, dense from 1 and stable across reruns, by the line each row came from.
+def number_deliveries(deliveries_clean: DataFrame, start: int = 0) -> DataFrame:
+    """Add ``delivery_id``, dense from ``start + 1`` and stable across reruns, by the line each row came from.
 
     Rows are numbered before names are resolved, while they are narrow. Copies of one
     line may swap ids, which shows in no result.
     """
-    return dense_ids(deliveries_clean, "delivery_id", LINE, buckets=ROW_ID_BUCKETS, id_type="long")
+    return dense_ids(deliveries_clean, "delivery_id", LINE, start=start, buckets=ROW_ID_BUCKETS, id_type="long")
 
 
 def fact_deliveries(keyed_deliveries: DataFrame) -> DataFrame:

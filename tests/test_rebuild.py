@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
+from datetime import datetime
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from crease import queries as q
 from crease.plans import rebuild
 from crease.plans.build import WarehouseBuild
+from crease.sources.schemas import DELIVERY_FIELDS
 from crease.sources.store import WarehouseStore
 from tests.conftest import MATCH_HEADER, ball, write_feed
 from tests.test_golden import BALLS, MATCH_LINES
@@ -158,11 +161,12 @@ def test_failed_write_leaves_the_old_rows(spark, scratch):
         store.write(spark.range(3).select(F.raise_error(F.lit("stopped")).cast("long").alias("id")), "silver", "numbers")
     assert store.read("silver", "numbers").count() == 5
     assert spark.table(store.table_name("silver", "numbers")).count() == 5
-    # A new session has no catalog entry and finds the last complete write.
-    assert WarehouseStore(spark, scratch, prefix="crease_failed_write_other").read("silver", "numbers").count() == 5
+    # A new session has no catalog entry and finds what was published, also while a later write waits.
+    other = WarehouseStore(spark.newSession(), scratch, prefix="crease_failed_write_other")
+    assert other.read("silver", "numbers").count() == 5
     # Tables written together are switched together.
     store.write(spark.range(7), "silver", "numbers", switch=False)
-    assert store.read("silver", "numbers").count() == 5
+    assert store.read("silver", "numbers").count() == other.read("silver", "numbers").count() == 5
     store.switch_tables()
     assert store.read("silver", "numbers").count() == 7
 
@@ -214,23 +218,114 @@ def test_role_ids_translate_back_to_names(spark, golden):
     assert got == want
 
 
-def test_update_keeps_members_and_reaches_the_whole_feed(spark, golden):
-    store = rebuild.default_store(spark, golden, name="update-test", prefix="crease_update_test")
-    early = WarehouseBuild(spark, golden)
-    early.use(match_lines=early.match_lines.where("line_no <= 2"), ball_rows=early.ball_rows.where("line_no <= 4"))
-    rebuild.store_star_schema(early, store)
-    store.switch_tables()
-    members = {dim: set(_rows(store.read("silver", dim))) for dim in rebuild.DIMENSIONS}
-    results = []
-    for _ in range(2):
-        rebuild.update_warehouse(WarehouseBuild(spark, golden), store)
-        results.append({name: _rows(store.read("silver", name)) for name in [*rebuild.DIMENSIONS, "matches_clean", "fact_matches", "fact_deliveries"]})
-    assert results[0] == results[1]
-    assert all(members[dim] <= set(results[0][dim]) for dim in members)
-    assert len(results[0]["dim_players"]) > len(members["dim_players"])
-    views = rebuild.publish_marts(store)
-    batting = {r.batsman_name: r.total_runs for r in spark.table(views["mart_batsman_performance"]).collect()}
-    assert batting == {r.batsman_name: r.total_runs for r in q.mart_batsman_performance(spark, golden).collect()}
+def _landed(spark, folder, days):
+    """A build of what had landed in the first ``days`` days of the year."""
+    build = WarehouseBuild(spark, folder)
+    cut = f"landed_at < timestamp_ntz'2021-01-{days + 1:02d} 00:00:00'"
+    build.use(match_lines=build.match_lines.where(cut), ball_rows=build.ball_rows.where(cut))
+    return build
+
+
+@pytest.fixture(scope="module")
+def growing(spark, tmp_path_factory):
+    """A feed that lands over several days and months: later files bring teams, players, and a re-sent match."""
+    again = [MATCH_HEADER, MATCH_LINES[1].replace("Reds", "Greens"), "77,2009,Alton,2009-04-01,League,Z Last,Oval,Golds,Blues,Golds,bat,Golds,runs,5,150,20,N,NA,U Ash,U Birch"]
+    folder = write_feed(spark, str(tmp_path_factory.mktemp("growing")), {"matches/2008.csv": MATCH_LINES, "matches/again.csv": again}, [])
+    files = [("balls/1.csv", datetime(2021, 1, 1, 9), BALLS[:4]), ("balls/2.csv", datetime(2020, 12, 1), [ball("77,1,Golds,Blues,0,1,A One,Q New,B Two,4,0,4,,0,NA,NA,NA")]),
+             ("balls/3.csv", datetime(2021, 1, 2, 9), BALLS[4:] + [ball("77,1,Golds,Blues,0,2,Q Newer,Q New,B Two,4,0,4,,0,NA,NA,NA")])]
+    rows = [(*row, source, i + 2, at) for source, at, some in files for i, row in enumerate(some)]
+    schema = ", ".join(f"{c} string" for c in DELIVERY_FIELDS) + ", source_file string, line_no bigint, landed_at timestamp_ntz"
+    spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{folder}/ball_rows.parquet")
+    return folder
+
+
+def _named_facts(build):
+    """Rows of the delivery fact with names in place of ids."""
+    names = {r.player_id: r.player_name for r in build.read("silver", "dim_players").collect()}
+    teams = {r.team_id: r.team_name for r in build.read("silver", "dim_teams").collect()}
+    return Counter((r.match_id, r.over_no, r.ball, teams.get(r.batting_team_id), teams.get(r.bowling_team_id), names.get(r.batter_id), names.get(r.bowler_id), r.total_runs)
+                   for r in build.read("silver", "fact_deliveries").collect())
+
+
+def test_update_touches_only_what_changes(spark, growing, scratch):
+    store = WarehouseStore(spark, f"{scratch}/updated", prefix="crease_update_test")
+    rebuild.store_warehouse(_landed(spark, growing, 1), store)
+    first = store.switch_tables()
+    old = {dim: set(_rows(first.read("silver", dim))) for dim in rebuild.DIMENSIONS}
+    ids = {(r.source_file, r.line_no): r.delivery_id for r in first.read("silver", "deliveries_clean").collect()}
+    rebuild.update_warehouse(WarehouseBuild(spark, growing), store)
+    second = store.published()
+    whole = WarehouseStore(spark, f"{scratch}/whole", prefix="crease_update_whole")
+    rebuild.rebuild_warehouse(spark, growing, whole)
+    for table in [("silver", "matches_clean"), ("bronze", "matches"), ("bronze", "deliveries")]:
+        assert Counter(_rows(second.read(*table).select([F.col(c).cast("string") for c in second.read(*table).columns]).na.fill(""))) == Counter(
+            _rows(whole.read(*table).select([F.col(c).cast("string") for c in whole.read(*table).columns]).na.fill("")))
+    assert _named_facts(second) == _named_facts(whole.published())
+    for name in rebuild.MART_VIEWS:
+        assert Counter(map(str, second.view(name).drop("player_id").collect())) == Counter(map(str, whole.published().view(name).drop("player_id").collect()))
+    assert all(old[dim] <= set(_rows(second.read("silver", dim))) for dim in old)
+    after = {(r.source_file, r.line_no): r.delivery_id for r in second.read("silver", "deliveries_clean").collect()}
+    assert ids.items() <= after.items() and sorted(after.values()) == list(range(1, len(after) + 1))
+    # The new team batted in the December part, whose facts are written again. January gets a folder of new rows beside the old.
+    parts = {name: [dict_of_parts(b, name) for b in (first, second)] for name in ("deliveries_clean", "fact_deliveries")}
+    assert parts["deliveries_clean"][0]["2020-12"] == parts["deliveries_clean"][1]["2020-12"]
+    assert parts["fact_deliveries"][0]["2020-12"].isdisjoint(parts["fact_deliveries"][1]["2020-12"])
+    assert all(old["2021-01"] < new["2021-01"] for old, new in parts.values())
+    # A second update finds nothing new.
+    rebuild.update_warehouse(WarehouseBuild(spark, growing), store)
+    assert store.published().number == second.number
+
+
+def dict_of_parts(build, name):
+    found = {}
+    for part, folder in build.tables["silver", name]:
+        found.setdefault(part, set()).add(folder)
+    return found
+
+
+class Stopped(Exception):
+    pass
+
+
+def test_a_rebuild_stopped_anywhere_leaves_the_published_one(spark, growing, scratch, monkeypatch):
+    store = WarehouseStore(spark, scratch, prefix="crease_stop_test")
+    rebuild.store_warehouse(_landed(spark, growing, 1), store)
+    first = store.switch_tables()
+    reader = WarehouseStore(spark.newSession(), scratch, prefix="crease_stop_reader")
+
+    def seen():
+        build = reader.published()
+        tables = {name: build.read(*name).count() for name in build.tables}
+        return tables | {name: build.view(name).count() for name in build.views}
+
+    before, writes = seen(), len(first.tables) + 1
+    assert len(before) == 14
+    plain = WarehouseStore._store
+    for stop in range(1, writes + 1):
+        left = [stop]
+
+        def counted(self, *args):
+            left[0] -= 1
+            if left[0] < 0:
+                raise Stopped
+            return plain(self, *args)
+
+        monkeypatch.setattr(WarehouseStore, "_store", counted)
+        with pytest.raises(Stopped):
+            rebuild.rebuild_warehouse(spark, growing, WarehouseStore(spark, scratch, prefix="crease_stop_test"))
+            raise Stopped
+        if stop < writes:
+            assert reader.published().number == first.number
+        if stop in (1, writes - 1):
+            assert seen() == before
+    after = seen()
+    assert after.keys() == before.keys() and after["bronze", "deliveries"] == len(BALLS) + 2 > before["bronze", "deliveries"]
+    # What the published build does not need goes, but only once it is old enough; a reader of the old build keeps its files till then.
+    assert store.remove_replaced(older_than=3600) == [] and first.read("silver", "matches_clean").count() > 0
+    assert len(store.remove_replaced(older_than=0)) > writes and store.replaced() == []
+    assert seen() == after
+    kept = os.listdir(f"{scratch}/silver/matches_clean")
+    assert len([k for k in kept if k.startswith("v-")]) == 1
 
 
 def test_strict_load_sets_rows_aside_or_fails_whole(spark, edge):
