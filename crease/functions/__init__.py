@@ -6,6 +6,7 @@ from crease.functions.columns import (
     INTEGER_PATTERN,
     NUMERIC_PATTERN,
     as_col,
+    either_date,
     extras_category,
     is_na,
     is_na_or_null,
@@ -28,6 +29,7 @@ __all__ = [
     "INTEGER_PATTERN",
     "NUMERIC_PATTERN",
     "as_col",
+    "either_date",
     "extras_category",
     "is_na",
     "is_na_or_null",

@@ -24,6 +24,7 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?\z"
 # Dates are written as yyyy-MM-dd.
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DAY_FIRST_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 
 
 def as_col(c: str | Column) -> Column:
@@ -88,6 +89,12 @@ def strict_date(c: str | Column) -> Column:
     return F.when(c.rlike(DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
 
 
+def either_date(c: str | Column) -> Column:
+    """A real day written as yyyy-MM-dd or, day first, as dd/MM/yyyy; else null."""
+    c = as_col(c)
+    return F.when(c.rlike(DAY_FIRST_PATTERN), F.try_to_date(c, "dd/MM/yyyy")).otherwise(strict_date(c))
+
+
 def wicket_flag(c: str | Column) -> Column:
     """1 for ``1``, ``true`` or ``yes`` in any case and padding; 0 otherwise, null included."""
     return F.when(F.lower(F.trim(as_col(c))).isin("1", "true", "yes"), F.lit(1)).otherwise(F.lit(0))

@@ -223,7 +223,7 @@ class WarehouseBuild:
         return marts.standings_mart(self.fact_matches, self.deliveries_clean, self.dim_teams)
 
     def check_dates(self) -> None:
-        """Monolith rules: fail before anything is written when a date is not a real day."""
+        """Fail before anything is written when a date is not a real yyyy-MM-dd day."""
         bad = cleaning.bad_dates(self.latest).select("match_date").limit(1).collect()
         if bad:
             raise ValueError(f"unparseable match date: {bad[0][0]!r}")

@@ -4,8 +4,9 @@ Two rule sets build the clean match table:
 
 * ``modular`` (the default): trims text, reads the season from its label,
   turns bad dates into null and reads missing numbers as 0;
-* ``monolith``: keeps text untrimmed, takes the season from the date, fails on
-  any date that is not a real yyyy-MM-dd day and keeps missing numbers null.
+* ``monolith``: keeps text untrimmed, takes the season from the date, which may
+  also be written day first, sets rows with an unreadable date aside and keeps missing
+  numbers null.
 
 Both repair shifted lines first and keep one line per raw id: the most shifted
 one, then the most recently landed.
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crease.functions import (
+    either_date,
     extras_category,
     season_from_label,
     sentinel_decimal,
@@ -30,6 +32,7 @@ from crease.sources.schemas import (
     DELIVERY_FIELDS,
     DELIVERY_INT_FIELDS,
     DELIVERY_NAME_FIELDS,
+    LINE,
     MATCH_FIELDS,
     MATCH_TEXT_FIELDS,
 )
@@ -70,10 +73,8 @@ def clean_matches(latest: DataFrame, rules: str = MODULAR, also: tuple[Column, .
         }
         typed.update({c: F.trim(F.col(c)) for c in MATCH_TEXT_FIELDS})
     else:
-        parsed = strict_date("match_date")
-        date = F.when(F.col("match_date").isNull(), F.lit(None).cast("date")).when(
-            parsed.isNotNull(), parsed
-        ).otherwise(F.raise_error(F.concat(F.lit("unparseable match date: "), F.col("match_date"))).cast("date"))
+        latest = latest.where(~_unreadable(either_date("match_date")))
+        date = either_date("match_date")
         typed = {
             "id": to_int("id"),
             "season": F.year(date),
@@ -86,9 +87,18 @@ def clean_matches(latest: DataFrame, rules: str = MODULAR, also: tuple[Column, .
     return latest.select(*[typed[c].alias(c) for c in MATCH_FIELDS], *also)
 
 
+def _unreadable(date: Column) -> Column:
+    return F.col("match_date").isNotNull() & date.isNull()
+
+
 def bad_dates(latest: DataFrame) -> DataFrame:
     """Kept rows whose non-null date text is not a real yyyy-MM-dd day."""
-    return latest.where(F.col("match_date").isNotNull() & strict_date("match_date").isNull())
+    return latest.where(_unreadable(strict_date("match_date")))
+
+
+def undated_matches(latest: DataFrame) -> DataFrame:
+    """The repaired text of kept rows that the ``monolith`` rules set aside: their date is no real day in either form."""
+    return latest.where(_unreadable(either_date("match_date"))).select(*MATCH_FIELDS, *LINE)
 
 
 def clean_deliveries(raw_deliveries: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:

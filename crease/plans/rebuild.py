@@ -28,7 +28,7 @@ from crease.plans import cleaning, quality, star
 from crease.plans.build import WarehouseBuild
 from crease.session import shared_root
 from crease.sources.schemas import FACT_DELIVERY_COLUMNS, PLAYER_ROLES
-from crease.sources.store import WarehouseStore
+from crease.sources.store import Build, WarehouseStore
 
 BATTING_VIEW_SQL = """
 SELECT p.player_id, p.player_fullname AS batsman_name, d.balls_faced, d.total_runs,
@@ -190,19 +190,24 @@ def rebuild_warehouse(spark: SparkSession, feed_dir: str, store: WarehouseStore,
     """
     if strict:
         require_match_keys(WarehouseBuild(spark, feed_dir, materialize=False).matches_clean)
-    tables = store_warehouse(WarehouseBuild(spark, feed_dir, materialize=False), store)
-    published = store.switch_tables()
-    return row_counts([*tables.items(), *[(name, published.view(name)) for name in MART_VIEWS]])
+    store_warehouse(WarehouseBuild(spark, feed_dir, materialize=False), store)
+    return published_counts(store.switch_tables())
 
 
-def store_warehouse(build: WarehouseBuild, store: WarehouseStore) -> dict[str, DataFrame]:
-    """Store every layer of ``build`` and define the marts, all for the next switch; the stored tables in order."""
+def published_counts(build: Build) -> DataFrame:
+    """(table_name, row_count) of every table and mart of one published build."""
+    tables = [("bronze_matches", build.read("bronze", "matches")), ("bronze_deliveries", build.read("bronze", "deliveries"))]
+    tables += [(name, build.read("silver", name)) for name in STAR_SCHEMA]
+    return row_counts([*tables, *[(name, build.view(name)) for name in MART_VIEWS]])
+
+
+def store_warehouse(build: WarehouseBuild, store: WarehouseStore) -> None:
+    """Store every layer of ``build`` and define the marts, all for the next switch."""
     bm = store.write(build.raw_matches, "bronze", "matches", switch=False)
     bd = store.write(build.raw_deliveries, "bronze", "deliveries", switch=False)
     build.use(raw_matches=bm, raw_deliveries=bd)
-    tables = {"bronze_matches": bm, "bronze_deliveries": bd, **store_star_schema(build, store)}
+    store_star_schema(build, store)
     set_marts(store)
-    return tables
 
 
 def _gained(store: WarehouseStore, names: DataFrame, roles: list[str]) -> set[str]:

@@ -87,10 +87,10 @@ def matches_clean(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def matches_clean_monolith(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Typed match table by the alternative rules; fails when a date is not a real day."""
-    build = WarehouseBuild(spark, feed_dir, rules=cleaning.MONOLITH)
-    build.check_dates()
-    return build.matches_clean
+    """Typed match table by the alternative rules; rows with an unreadable date go to the table ``matches_quarantine``."""
+    build, store = WarehouseBuild(spark, feed_dir, rules=cleaning.MONOLITH), _own_store(spark, feed_dir, "matches_clean_monolith")
+    store.write(cleaning.undated_matches(build.latest), "silver", "matches_quarantine", switch=False)
+    return store.write(build.matches_clean, "silver", "matches_clean")
 
 
 def deliveries_clean(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -195,9 +195,7 @@ def fact_matches_bronze_dims(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def fact_matches_monolith(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Match fact by the alternative rules (untrimmed members, seeded players)."""
-    build = WarehouseBuild(spark, feed_dir, rules=cleaning.MONOLITH)
-    build.check_dates()
-    return build.fact_matches
+    return WarehouseBuild(spark, feed_dir, rules=cleaning.MONOLITH).fact_matches
 
 
 def fact_deliveries(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -138,14 +138,23 @@ def test_edge_marts(spark, edge):
     assert bowling["D Four"].runs_conceded == 9
 
 
-def test_monolith_build_fails_before_writing(spark, edge):
-    with pytest.raises(Exception):
-        q.matches_clean_monolith(spark, edge).collect()
+def test_monolith_rebuild_fails_before_writing(spark, edge):
     store = rebuild.default_store(spark, edge, name="monolith-test", prefix="crease_monolith_test")
     with pytest.raises(ValueError):
         rebuild.rebuild_monolith(spark, edge, store)
-    with pytest.raises(Exception):
-        store.read("silver", "matches_clean").collect()
+    with pytest.raises(FileNotFoundError):
+        store.read("silver", "matches_clean")
+
+
+def test_monolith_rules_set_unreadable_dates_aside(spark, scratch):
+    dates = {"1": "2015-03-04", "2": "03/04/2015", "3": "2015-02-30", "4": "31/02/2015", "5": "NA", "6": ""}
+    lines = [MATCH_HEADER] + [f"{i},2009,Alton,{date},League,A One,Oval,Reds,Blues" for i, date in dates.items()]
+    folder = write_feed(spark, scratch, {"m.csv": lines}, [])
+    clean = {r.id: (str(r.match_date), r.season) for r in q.matches_clean_monolith(spark, folder).collect()}
+    assert clean == {1: ("2015-03-04", 2015), 2: ("2015-04-03", 2015), 6: ("None", None)}
+    store = rebuild.default_store(spark, folder, name="matches-clean-monolith", prefix="crease_matches_clean_monolith")
+    assert {(r.id, r.match_date) for r in store.read("silver", "matches_quarantine").collect()} == {(i, dates[i]) for i in "345"}
+    assert q.fact_matches_monolith(spark, folder).count() == 3
 
 
 def test_seeded_players_reject_duplicates(spark, scratch):
@@ -187,11 +196,6 @@ def test_strict_rebuild_stops_at_repeated_ids(spark, edge):
         store.read("silver", "matches_clean")
 
 
-def test_bad_date_fails_even_a_count(spark, edge):
-    with pytest.raises(ValueError, match="match date"):
-        q.matches_clean_monolith(spark, edge).count()
-
-
 def test_queries_store_their_tables(spark, golden):
     written = {
         "bronze_matches": ("bronze", "matches"), "bronze_deliveries": ("bronze", "deliveries"), "matches_clean": ("silver", "matches_clean"),
