@@ -12,12 +12,13 @@ from __future__ import annotations
 
 import json
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -31,6 +32,23 @@ _POS_MASK = (1 << _POS_BITS) - 1
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 SPACED_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# Letters and digits of Unicode 17 and later, which vocabularies made for Unicode 16 take as symbols.
+LATER = regex.compile(
+    "[\\u0558\\u058B\\u058C\\u088F\\u0C5C\\u0CDC\\u208F\\u209D-\\u209F\\uA7CE\\uA7CF\\uA7D2\\uA7D4\\uA7DD\\uA7E2\\uA7F1\\uAB6C\\uAB6D"
+    "\\U000107BB-\\U000107BF\\U00010940-\\U00010959\\U00010EC5-\\U00010EC7\\U00010ED9-\\U00010EEE\\U00011B0A\\U00011DB0-\\U00011DDB"
+    "\\U00011DE0-\\U00011DE9\\U00011DF1\\U0001246F\\U00012475-\\U0001247F\\U00012550-\\U00012686\\U00016EA0-\\U00016EB8\\U00016EBB-\\U00016ED3"
+    "\\U00016FF2-\\U00016FF6\\U000187F8-\\U000187FF\\U00018CD6-\\U00018CDA\\U00018D09-\\U00018D20\\U00018D80-\\U00018DF2\\U00018E00-\\U00019191"
+    "\\U000191A0-\\U000191D2\\U0001B123-\\U0001B128\\U0001B168\\U0001D6A6\\U0001DF1F-\\U0001DF24\\U0001DF2B-\\U0001DF81\\U0001DF90-\\U0001DF96"
+    "\\U0001DFCD-\\U0001DFFF\\U0001E6C0-\\U0001E6DE\\U0001E6E0-\\U0001E6E2\\U0001E6E4\\U0001E6E5\\U0001E6E7-\\U0001E6ED\\U0001E6F0-\\U0001E6F4"
+    "\\U0001E6FE\\U0001E6FF\\U0002B73A-\\U0002B73F\\U0002B81E\\U0002CEA2-\\U0002CEAD\\U000323B0-\\U00033479\\U0003D000-\\U0003FC3F]"
+)
+
+# Capital letters of Unicode 16 and later with their small ones, which Python's own tables may lack.
+CAPITALS = {
+    0x1C89: 0x1C8A, 0xA7CB: 0x0264, 0xA7CC: 0xA7CD, 0xA7CE: 0xA7CF, 0xA7D2: 0xA7D3, 0xA7D4: 0xA7D5, 0xA7DA: 0xA7DB, 0xA7DC: 0x019B,
+    **{c: c + 0x20 for c in range(0x10D50, 0x10D66)}, **{c: c + 0x1B for c in range(0x16EA0, 0x16EB9)},
+}
+
 
 def merge_symbols(symbols: list[int], ranks: dict[int, int], made: list[int]) -> int:
     """Merge adjacent pairs in place, lowest rank first and leftmost on ties; return the number of merges.
@@ -87,13 +105,14 @@ class Vocabulary:
         self.ranks = {ids[a] << _PAIR_BITS | ids[b]: rank for rank, (a, b) in enumerate(pairs)}
         self.made = [ids[a + b] for a, b in pairs]
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.names = {i: s for s, i in ids.items()} | {i: s for s, i in self.added.items()}
+        names = {i: s for s, i in ids.items()} | {i: s for s, i in self.added.items()}
+        self.names = pa.array([names.get(i) for i in range(max(names) + 1)], pa.string())
         end = spec["model"].get("end_of_word_suffix") or ""
         shown = _byte_characters()
         self.inner = [ids[c] for c in shown]
         self.last = [ids[c + end] for c in shown]
         self.normalized = spec.get("normalizer") is not None
-        self.pieces = regex.compile(WORD_PATTERN if end else SPACED_PATTERN).findall
+        self.pieces = regex.compile(WORD_PATTERN if end else SPACED_PATTERN)
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.added)) + ")").split if self.added else None
         # A space that has white space on both sides, or ends the text, joins the run before it.
         self.run = regex.compile(r"\s (?!\S)").search
@@ -113,29 +132,29 @@ class Vocabulary:
         if self.normalized:
             if not text.isascii():
                 # Lower case is taken letter by letter: a final capital sigma has no form of its own.
-                text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
+                text = unicodedata.normalize("NFC", text).replace("Σ", "σ").translate(CAPITALS)
             text = text.lower()
-        return self.pieces(text)
+        if not text.isascii() and LATER.search(text):
+            return [text[m.start() : m.end()] for m in self.pieces.finditer(LATER.sub("\ue000", text))]
+        return self.pieces.findall(text)
 
     def symbols(self, word: str) -> list[int]:
         raw = word.encode("utf-8", "replace")
         return [self.inner[b] for b in raw[:-1]] + [self.last[raw[-1]]]
 
-    def encode_word(self, word: str) -> tuple[bytes, str]:
-        """The word's ids as packed 32-bit integers, and its vocabulary strings joined by spaces."""
+    def encode_word(self, word: str) -> bytes:
+        """The word's ids as packed 32-bit integers."""
         symbols = self.symbols(word)
         merge_symbols(symbols, self.ranks, self.made)
-        ids = [s for s in symbols if s >= 0]
-        return np.array(ids, np.int32).tobytes(), self.decode(ids)
+        return np.array([s for s in symbols if s >= 0], np.int32).tobytes()
 
     def count_word(self, word: str) -> int:
         """Initial symbols less merges."""
         symbols = self.symbols(word)
         return len(symbols) - merge_symbols(symbols, self.ranks, self.made)
 
-    def encode_stretch(self, stretch: str) -> tuple[bytes, str]:
-        found = [self.encoded_words[word] for word in self.words(stretch)]
-        return b"".join([f[0] for f in found]), " ".join([f[1] for f in found])
+    def encode_stretch(self, stretch: str) -> bytes:
+        return b"".join([self.encoded_words[word] for word in self.words(stretch)])
 
     def count_stretch(self, stretch: str) -> int:
         return sum([self.counted_words[word] for word in self.words(stretch)])
@@ -148,20 +167,20 @@ class Vocabulary:
             return [text]
         return text.replace(" ", "\x00 ").split("\x00") if "\x00" not in text else [text]
 
-    def encode(self, text: str) -> tuple[bytes, str]:
-        """Packed ids and decoded text of a whole text."""
-        found: list[tuple[bytes, str]] = []
+    def encode(self, text: str) -> bytes:
+        """Packed ids of a whole text."""
+        found: list[bytes] = []
         for part, added in self.parts(text):
             if added:
-                found.append((np.array([self.added[part]], np.int32).tobytes(), part))
+                found.append(np.array([self.added[part]], np.int32).tobytes())
             else:
                 cache = self.encoded
                 found += [cache[s] for s in self.stretches(part)]
-        return b"".join([f[0] for f in found]), " ".join([f[1] for f in found if f[1]])
+        return b"".join(found)
 
-    def decode(self, ids: list[int]) -> str:
-        """The vocabulary strings of ids, joined by spaces as for a vocabulary without a decoder."""
-        return " ".join([self.names[i] for i in ids])
+    def decode(self, ids: pa.ListArray) -> pa.StringArray:
+        """The vocabulary strings of each text's ids, joined by spaces as for a vocabulary without a decoder."""
+        return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, self.names.take(ids.values)), " ")
 
     def count(self, text: str) -> int:
         """Number of tokens of a whole text; no ids are built."""
@@ -184,11 +203,11 @@ def encode_texts(docs: DataFrame, vocabulary_path: str, text: str = "text") -> D
     """
 
     def compute(texts: list[str]) -> list[pa.Array]:
-        encode = vocabulary(vocabulary_path).encode
-        found = [encode(t) for t in texts]
-        offsets = np.cumsum([0] + [len(f[0]) // 4 for f in found], dtype=np.int32)
-        ids = np.frombuffer(b"".join([f[0] for f in found]), np.int32)
-        return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids)), pa.array([f[1] for f in found], pa.string())]
+        known = vocabulary(vocabulary_path)
+        found = [known.encode(t) for t in texts]
+        offsets = np.cumsum([0] + [len(f) // 4 for f in found], dtype=np.int32)
+        ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), np.int32)))
+        return [ids, known.decode(ids)]
 
     fields = [T.StructField("token_ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())]
     return append_from_text(docs, text, fields, compute)

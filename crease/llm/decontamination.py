@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crease.llm.tables import WordCache, append_from_text, row_key, stored
+from crease.llm.tables import CACHED_WORDS, WordCache, append_from_text, row_key, stored
 
 WINDOW = 5
 MIN_SIMILARITY = 0.8
@@ -50,7 +50,7 @@ def _code(word: str) -> int:
     return (xxhash.xxh64_intdigest(core.lower()) >> 1 & ~15) | flags
 
 
-_codes = WordCache(_code)
+_codes = WordCache(_code, CACHED_WORDS // 4)
 
 
 def template(text: str, names: bool = True) -> tuple[np.ndarray, np.ndarray]:

@@ -1,7 +1,7 @@
 """Score texts with a backoff language model learnt from the corpus itself.
 
 A word is weighed by the word before it if the corpus has the pair at least
-``MIN_PAIRS`` times, and else by the failure weight of the word before and its own
+``min_pairs`` times, and else by the failure weight of the word before and its own
 frequency. Pairs are smoothed by absolute discounting; single words by adding a half
 to every count.
 
@@ -10,7 +10,8 @@ states and arcs of a weighted automaton, which so has at most 1 / MIN_SHARE of e
 however large the corpus is, and fits each executor. It reads a text in one pass from
 left to right and lists the rarer words and the pairs without an arc. Those are weighed
 by stored tables, which are joined by hash; as none of them is frequent, these joins
-have no hot keys.
+have no hot keys. Most pairs of a text are not in the model at all. A filter of fixed size
+tells nearly all of these apart beforehand, so that they are not looked up.
 """
 
 from __future__ import annotations
@@ -33,6 +34,9 @@ MIN_SHARE = 2e-6
 DISCOUNT = 0.75
 MIN_PAIRS = 2
 HASH_SEED = 42
+# Bits of the filter of known pairs. A larger model fills it more, which costs lookups but changes no score.
+FILTER_BITS = 1 << 28
+FILTER_PART = 1 << 15
 # Counts leave a Python worker once this many different words or pairs are held.
 HELD_COUNTS = 200_000
 EDGE = 0  # the state before the first word, and the end of a text as a token; also its hash
@@ -173,6 +177,24 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield batch(held)
 
 
+def _pair_filter(pairs: DataFrame) -> np.ndarray:
+    """A bitmap of ``FILTER_BITS`` with the bit of every pair's key set."""
+    keys = pairs.select(_pair_key("first", "second").bitwiseAND(FILTER_BITS - 1).alias("bit"))
+    parts = keys.groupBy(F.shiftright("bit", FILTER_PART.bit_length() - 1).alias("part")).agg(
+        F.bitmap_construct_agg(F.col("bit").bitwiseAND(FILTER_PART - 1)).alias("bits"))
+    bitmap = np.zeros((FILTER_BITS // FILTER_PART, FILTER_PART // 8), np.uint8)
+    for part in parts.toArrow().to_batches():
+        for at, bits in zip(part.column(0).to_pylist(), part.column(1)):
+            bitmap[at] = np.frombuffer(bits.as_buffer(), np.uint8)
+    return bitmap.ravel()
+
+
+def _perhaps_known(keys: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
+    """The keys whose bit is set: all known ones and a few others."""
+    bits = keys & np.uint64(FILTER_BITS - 1)
+    return keys[bitmap[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1 == 1]
+
+
 def _weigh_pairs(pairs: DataFrame, words: DataFrame, is_frequent: Column, single: Column) -> DataFrame:
     """Key of each pair and what it adds to the failure weight of its first word and the weight of its second."""
     frequent, rare = words.where(is_frequent), words.where(~is_frequent)
@@ -186,14 +208,15 @@ def _weigh_pairs(pairs: DataFrame, words: DataFrame, is_frequent: Column, single
                         F.log10(1 + (F.col("n") - DISCOUNT) / (F.col("of_first") * F.col("of_second"))).alias("more"))
 
 
-def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, text: str = "text", min_pairs: int = MIN_PAIRS) -> DataFrame:
     """Learn from the rows of ``docs`` that satisfy ``training`` and score every whole text.
 
     The text column gives way to ``n_tokens`` (words and the end), ``n_known``
     (tokens seen in training), ``train_tokens``, ``base_score`` (log10 probability by
     single words) and ``score`` (by the automaton). A null text is empty and has
     only its end; without training rows all tokens are equally unknown. Repeated
-    rows stay, and input columns of those names are replaced.
+    rows stay, and input columns of those names are replaced. With ``min_pairs`` 1 pairs
+    seen once are part of the model, too.
     """
     spark = docs.sparkSession
     learnt = docs.where(F.coalesce(training, F.lit(False))).select(text)
@@ -202,7 +225,7 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
     types, total = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     types, total = types + (texts > 0), total + texts
     pairs = stored(learnt.mapInArrow(_count_pairs, "first long, second long, n long").groupBy("first", "second")
-                   .agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_PAIRS), "pairs")
+                   .agg(F.sum("n").alias("n")).where(F.col("n") >= min_pairs), "pairs")
     own = pairs.groupBy(F.col("first").alias("hash")).agg(F.sum(F.col("n") - DISCOUNT).alias("own"))
     edge = spark.range(1).select(F.lit(b"").alias("word"), F.lit(EDGE).cast("long").alias("hash"), F.lit(texts).cast("long").alias("n"))
     words = edge.union(counts.select("word", F.xxhash64("word").alias("hash"), "n")).join(own, "hash", "left")
@@ -221,13 +244,16 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
     parts = ([bytes(w) for w in frequent["word"].to_pylist()[1:]], frequent["n"].to_numpy()[1:], first * len(hashes) + second, n_pairs, texts, total, types, others)
     shared = spark.sparkContext.broadcast(parts)
     model = _Parts(shared, shared._jbroadcast.id())
+    pair_bits = spark.sparkContext.broadcast(_pair_filter(pairs.where(~has_arc)))
 
-    new = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "rare", "apart", "row_no"]
+    new = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     kept = [f for f in docs.schema.fields if f.name not in new and f.name != text]
-    schema = T.StructType([*kept, *T.StructType.fromDDL("n_tokens long, score double, base_score double, rare array<long>, apart array<long>")])
+    # Under these names columns of the input cannot clash with those of the work.
+    held = [f"kept {i}" for i in range(len(kept))]
+    schema = T.StructType([*[T.StructField(name, f.dataType) for name, f in zip(held, kept)], *T.StructType.fromDDL("n_tokens long, score double, base_score double, rare array<long>, apart array<long>")])
 
     def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = _automaton(model)
+        automaton, bitmap = _automaton(model), pair_bits.value
         for rows in batches:
             sizes, totals, bases, rare, apart = [], [], [], [], []
             for text in rows.column(len(kept)):  # one text at a time: a batch's words would fill the worker's memory
@@ -236,14 +262,13 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
                 sizes.append(len(words) + 1), totals.append(total), bases.append(base)
                 hashes = _hashes(words)
                 rare.append(hashes[1:][rare_at] if rare_at else hashes[:0])
-                apart.append(_pair_keys(hashes)[apart_at] if apart_at else hashes[:0])
+                apart.append(_perhaps_known(_pair_keys(hashes)[apart_at], bitmap) if apart_at else hashes[:0])
             yield pa.RecordBatch.from_arrays([
                 *rows.columns[: len(kept)], pa.array(sizes, pa.int64()), pa.array(totals, pa.float64()), pa.array(bases, pa.float64()),
                 _lists(rare), _lists(apart),
             ], names=schema.names)
 
-    columns = [F.col(f"`{f.name}`") for f in kept]
-    passed = docs.select(*columns, F.col(text)).mapInArrow(traverse, schema)
+    passed = docs.select(*[F.col(f"`{f.name}`") for f in kept], F.col(text)).mapInArrow(traverse, schema)
     scored = stored(passed.withColumn("row_no", F.monotonically_increasing_id()), "scored")
     rare_words = words.where(~is_frequent).select(F.col("hash").alias("word"), "n", "own")
     rare = scored.select("row_no", F.explode("rare").alias("word")).join(rare_words, "word", "left").select(
@@ -256,6 +281,6 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
     unknown, weight, more = F.coalesce("unknown", F.lit(0)), F.coalesce("weight", F.lit(0.0)), F.coalesce("more", F.lit(0.0))
     known = F.col("n_tokens") - unknown if texts else F.lit(0).cast("long")
     return scored.drop("rare", "apart").join(added, "row_no", "left").select(
-        *columns, "n_tokens", known.alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+        *[F.col(f"`{name}`").alias(f.name) for name, f in zip(held, kept)], "n_tokens", known.alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
         (F.col("base_score") + weight).alias("base_score"), (F.col("score") + weight + more).alias("score"),
     )

@@ -39,12 +39,13 @@ def interleave(docs: DataFrame, shards: int, source: str = "source", doc_id: str
     within about one row. A null source is a source of its own. Which rows meet
     depends on the seed and the ids; repeated ids are told apart by the order in
     which they are stored. All columns of ``docs`` stay, except that columns named
-    like the added ones (or ``_source``, ``_key``, ``_row``) are replaced; leave
-    out wide columns that the result doesn't need, as rows are shuffled twice.
+    like the added ones are replaced; leave out wide columns that the result
+    doesn't need, as rows are shuffled twice.
     """
-    added = ["shard", "slot", "_source", "_key", "_row"]
-    rows = stored(docs.drop(*added).select(
-        "*",
+    # Under these names columns of the input cannot clash with those of the work.
+    held = {c: f"kept {i}" for i, c in enumerate(docs.columns) if c not in ("shard", "slot")}
+    rows = stored(docs.select(
+        *[F.col(f"`{c}`").alias(name) for c, name in held.items()],
         F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("")).alias("_source"),
         F.xxhash64(F.lit(seed), F.col(doc_id)).alias("_key"),
         F.monotonically_increasing_id().alias("_row"),
@@ -55,5 +56,5 @@ def interleave(docs: DataFrame, shards: int, source: str = "source", doc_id: str
     placed = _ranked(spread.withColumn("_all", F.lit(0)), ["_all"], F.floor(F.col("_at") * BUCKETS), ["_at", "_source"], "_place", "_rows")
     shard = F.expr(f"_place * {shards} div _rows")
     first = F.expr(f"(shard * _rows + {shards - 1}) div {shards}")
-    kept = [F.col(f"`{c}`") for c in docs.columns if c not in added]
+    kept = [F.col(f"`{name}`").alias(c) for c, name in held.items()]
     return placed.withColumn("shard", shard).select(*kept, F.col("shard").cast("int").alias("shard"), (F.col("_place") - first).alias("slot"))

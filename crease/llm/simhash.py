@@ -138,8 +138,12 @@ def near_duplicates(prints: DataFrame, doc_id: str = "doc_id", most_bits: int =
     has no id), and ``first_copy``, true for exactly one row of each group: one
     with that id. All other columns stay; repeated rows and ids are allowed.
     """
-    rows = stored(prints.drop("component_id", "first_copy", "row_no").withColumn("row_no", F.monotonically_increasing_id()), "prints")
-    first = F.min(F.struct(F.col(doc_id).isNull().alias("lacks_id"), F.col(doc_id).alias("id"), "row_no")).alias("first")
+    # Under these names columns of the input cannot clash with those of the work.
+    held = {c: f"kept {i}" for i, c in enumerate(prints.columns) if c not in ("component_id", "first_copy")}
+    rows = prints.select("fingerprint", F.col(f"`{doc_id}`").alias("id"), *[F.col(f"`{c}`").alias(name) for c, name in held.items() if c not in ("fingerprint", doc_id)])
+    held |= {"fingerprint": "fingerprint", doc_id: "id"}
+    rows = stored(rows.withColumn("row_no", F.monotonically_increasing_id()), "prints")
+    first = F.min(F.struct(F.col("id").isNull().alias("lacks_id"), "id", "row_no")).alias("first")
     texts = stored(rows.groupBy("fingerprint").agg(first, F.count("*").alias("n")), "texts")
     nodes = connected_components(link_fingerprints(texts, most_bits))
     rooted = texts.join(nodes, texts.fingerprint == nodes.node, "left").withColumn("root", F.coalesce("component", "fingerprint"))
@@ -147,7 +151,7 @@ def near_duplicates(prints: DataFrame, doc_id: str = "doc_id", most_bits: int =
     # Only fingerprints of groups are looked up; any other row is a group of its own.
     grouped = stored(rooted.select("fingerprint", "root").join(groups, "root").select("fingerprint", "first"), "grouped")
     return rows.join(grouped, "fingerprint", "left").select(
-        *[F.col(f"`{c}`") for c in rows.columns if c != "row_no"],
-        F.when(F.col("first").isNull(), F.col(doc_id)).otherwise(F.col("first.id")).alias("component_id"),
+        *[F.col(f"`{name}`").alias(c) for c, name in held.items()],
+        F.when(F.col("first").isNull(), F.col("id")).otherwise(F.col("first.id")).alias("component_id"),
         (F.col("first").isNull() | (F.col("first.row_no") == F.col("row_no"))).alias("first_copy"),
     )
