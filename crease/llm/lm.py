@@ -180,8 +180,9 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _pair_filter(pairs: DataFrame) -> np.ndarray:
     """A bitmap of ``FILTER_BITS`` with the bit of every pair's key set."""
     keys = pairs.select(_pair_key("first", "second").bitwiseAND(FILTER_BITS - 1).alias("bit"))
-    parts = keys.groupBy(F.shiftright("bit", FILTER_PART.bit_length() - 1).alias("part")).agg(
-        F.bitmap_construct_agg(F.col("bit").bitwiseAND(FILTER_PART - 1)).alias("bits"))
+    keys = keys.withColumn("part", F.shiftright("bit", FILTER_PART.bit_length() - 1))
+    # The keys are shuffled themselves: bitmaps of each task would be larger.
+    parts = keys.repartition("part").groupBy("part").agg(F.bitmap_construct_agg(F.col("bit").bitwiseAND(FILTER_PART - 1)).alias("bits"))
     bitmap = np.zeros((FILTER_BITS // FILTER_PART, FILTER_PART // 8), np.uint8)
     for part in parts.toArrow().to_batches():
         for at, bits in zip(part.column(0).to_pylist(), part.column(1)):
