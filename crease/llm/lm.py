@@ -35,7 +35,7 @@ DISCOUNT = 0.75
 MIN_PAIRS = 2
 HASH_SEED = 42
 # Bits of the filter of known pairs. A larger model fills it more, which costs lookups but changes no score.
-FILTER_BITS = 1 << 28
+FILTER_BITS = 1 << 27
 FILTER_PART = 1 << 15
 # Counts leave a Python worker once this many different words or pairs are held.
 HELD_COUNTS = 200_000
@@ -200,11 +200,10 @@ def _weigh_pairs(pairs: DataFrame, words: DataFrame, is_frequent: Column, single
     """Key of each pair and what it adds to the failure weight of its first word and the weight of its second."""
     frequent, rare = words.where(is_frequent), words.where(~is_frequent)
     for side, value in (("first", F.col("n") - F.col("own")), ("second", single)):
-        # Frequent words are in very many pairs, so they are not joined by a shuffle; their pairs' keys match no word there.
-        often = frequent.select(F.col("hash").alias(side), value.alias("often"))
-        seldom = rare.select(F.col("hash").alias("at"), value.alias("seldom"))
-        pairs = pairs.join(F.broadcast(often), side, "left").withColumn("at", F.when(F.col("often").isNull(), F.col(side)).otherwise(_pair_key("first", "second")))
-        pairs = pairs.join(seldom, "at", "left").withColumn(f"of_{side}", F.coalesce("often", "seldom")).drop("at", "often", "seldom")
+        # Frequent words are in most pairs, whose weights so need no shuffle.
+        often, seldom = (some.select(F.col("hash").alias(side), value.alias(f"of_{side}")) for some in (frequent, rare))
+        often = F.broadcast(often)
+        pairs = pairs.join(often, side).unionByName(pairs.join(often, side, "left_anti").join(seldom, side))
     return pairs.select(_pair_key("first", "second").alias("pair"),
                         F.log10(1 + (F.col("n") - DISCOUNT) / (F.col("of_first") * F.col("of_second"))).alias("more"))
 
