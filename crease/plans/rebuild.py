@@ -97,8 +97,8 @@ MART_VIEWS = {
 
 DIMENSIONS = ["dim_teams", "dim_venues", "dim_players", "dim_umpires"]
 STAR_SCHEMA = ["matches_clean", "deliveries_clean", *DIMENSIONS, "fact_matches", "fact_deliveries"]
-# Deliveries and their facts are stored in one part for each month of landing.
-PART, PART_FORMAT = "landed", "yyyy-MM"
+# Deliveries and their facts are stored in one part for each year of landing; "yyyy-MM" suits feeds of many terabytes.
+PART, PART_FORMAT = "landed", "yyyy"
 
 
 def default_store(spark: SparkSession, feed_dir: str, name: str = "warehouse", prefix: str = "crease") -> WarehouseStore:

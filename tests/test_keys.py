@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from crease.operators import build_dimension, dense_ids, resolve_names, sync_dimension
@@ -78,3 +79,26 @@ def test_row_ids_do_not_depend_on_partition_settings(spark):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert first == second
     assert sorted(rid for rid, _, _ in first.elements()) == list(range(1, 3001))
+
+
+@pytest.mark.parametrize("members", [["A One", "B Two"], ["A One", "NA"]])
+def test_rows_without_a_name_do_not_meet_in_one_task(spark, members):
+    rows = spark.range(20_000).selectExpr("id", "CASE WHEN id % 20 = 0 THEN 'a one ' WHEN id % 2 = 0 THEN 'NA' END AS name")
+    dim = spark.createDataFrame(list(enumerate(members, start=1)), "player_id int, player_name string")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "8"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        found = resolve_names(rows, dim, "player_id", [name_key("player_name")], {"found": [name_key("name")]}, spread_by=["id"])
+        got = found.groupBy(F.spark_partition_id().alias("task"), "found").count().collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    tasks = {}
+    for r in got:
+        tasks[r.task] = tasks.get(r.task, 0) + r["count"]
+    assert sum(tasks.values()) == 20_000 and max(tasks.values()) < 3 * 20_000 / 8
+    na = members.index("NA") + 1 if "NA" in members else None
+    by_id = {i: sum(r["count"] for r in got if r.found == i) for i in (1, 2)}
+    assert by_id == {1: 1000, 2: 9000 if na else 0}

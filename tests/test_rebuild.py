@@ -270,11 +270,11 @@ def test_update_touches_only_what_changes(spark, growing, scratch):
     assert all(old[dim] <= set(_rows(second.read("silver", dim))) for dim in old)
     after = {(r.source_file, r.line_no): r.delivery_id for r in second.read("silver", "deliveries_clean").collect()}
     assert ids.items() <= after.items() and sorted(after.values()) == list(range(1, len(after) + 1))
-    # The new team batted in the December part, whose facts are written again. January gets a folder of new rows beside the old.
+    # The new team batted in the part of 2020, whose facts are written again. That of 2021 gets a folder of new rows beside the old.
     parts = {name: [dict_of_parts(b, name) for b in (first, second)] for name in ("deliveries_clean", "fact_deliveries")}
-    assert parts["deliveries_clean"][0]["2020-12"] == parts["deliveries_clean"][1]["2020-12"]
-    assert parts["fact_deliveries"][0]["2020-12"].isdisjoint(parts["fact_deliveries"][1]["2020-12"])
-    assert all(old["2021-01"] < new["2021-01"] for old, new in parts.values())
+    assert parts["deliveries_clean"][0]["2020"] == parts["deliveries_clean"][1]["2020"]
+    assert parts["fact_deliveries"][0]["2020"].isdisjoint(parts["fact_deliveries"][1]["2020"])
+    assert all(old["2021"] < new["2021"] for old, new in parts.values())
     # A second update finds nothing new.
     rebuild.update_warehouse(WarehouseBuild(spark, growing), store)
     assert store.published().number == second.number
