@@ -17,7 +17,7 @@ tells nearly all of these apart beforehand, so that they are not looked up.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -54,7 +54,10 @@ def _hashes(words: list[bytes]) -> np.ndarray:
 
 def _pair_keys(hashes: np.ndarray) -> np.ndarray:
     """A key of each two neighbours; ``_pair_key`` is the same for columns."""
-    first, second = hashes[:-1], hashes[1:]
+    return _keys_of(hashes[:-1], hashes[1:])
+
+
+def _keys_of(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return first ^ (second << np.uint64(1) | second >> np.uint64(63))
 
 
@@ -153,7 +156,9 @@ def _automaton(model: _Parts) -> Automaton:
     return Automaton(*model.shared.value)
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_pairs(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts of word pairs, packed in one row for each of ``parts``: a row for each pair would take twice the space."""
+
     def batch(held: list[np.ndarray]) -> pa.RecordBatch:
         none = np.empty(0, np.uint64)
         first, second = np.concatenate([none, *[h[:-1] for h in held]]), np.concatenate([none, *[h[1:] for h in held]])
@@ -162,19 +167,35 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         new = np.ones(len(order), bool)
         new[1:] = (first[1:] != first[:-1]) | (second[1:] != second[:-1])
         starts = np.flatnonzero(new)
-        return pa.RecordBatch.from_arrays([
-            pa.array(first[starts].view(np.int64)), pa.array(second[starts].view(np.int64)), pa.array(np.diff(starts, append=len(order))),
-        ], names=["first", "second", "n"])
+        first, second, n = first[starts], second[starts], np.diff(starts, append=len(order))
+        part = (_keys_of(first, second) % np.uint64(parts)).astype(np.uint16)
+        order = np.argsort(part, kind="stable")
+        ends = np.concatenate([[0], np.cumsum(np.bincount(part, minlength=parts))]).astype(np.int32)
+        packed = [pa.ListArray.from_arrays(pa.array(ends), pa.array(values[order]))
+                  for values in (first.view(np.int64), second.view(np.int64), n.astype(np.int32))]
+        return pa.RecordBatch.from_arrays([pa.array(np.arange(parts, dtype=np.int32)), *packed], names=["part", "first", "second", "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n_held = [], 0
+        for rows in batches:
+            for text in rows.column(0):
+                held.append(_hashes(tokens(text.as_py())))
+                n_held += len(held[-1])
+                if n_held > 10 * HELD_COUNTS:
+                    yield batch(held)
+                    held, n_held = [], 0
+        yield batch(held)
 
-    held, n_held = [], 0
-    for rows in batches:
-        for text in rows.column(0):
-            held.append(_hashes(tokens(text.as_py())))
-            n_held += len(held[-1])
-            if n_held > 10 * HELD_COUNTS:
-                yield batch(held)
-                held, n_held = [], 0
-    yield batch(held)
+    return count
+
+
+def _pair_counts(learnt: DataFrame) -> DataFrame:
+    """first, second, n: how often each word follows another, by their hashes."""
+    parts = min(8 * int(learnt.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1 << 16)
+    packed = learnt.mapInArrow(_count_pairs(parts), "part int, first array<long>, second array<long>, n array<int>")
+    pairs = packed.repartition("part").select("part", F.inline(F.arrays_zip("first", "second", "n")))
+    # Equal pairs are in one part, so that counting them needs no further shuffle.
+    return pairs.groupBy("part", "first", "second").agg(F.sum("n").alias("n")).drop("part")
 
 
 def _pair_filter(pairs: DataFrame) -> np.ndarray:
@@ -224,8 +245,7 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text", min_pairs
     texts = learnt.count()
     types, total = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     types, total = types + (texts > 0), total + texts
-    pairs = stored(learnt.mapInArrow(_count_pairs, "first long, second long, n long").groupBy("first", "second")
-                   .agg(F.sum("n").alias("n")).where(F.col("n") >= min_pairs), "pairs")
+    pairs = stored(_pair_counts(learnt).where(F.col("n") >= min_pairs), "pairs")
     own = pairs.groupBy(F.col("first").alias("hash")).agg(F.sum(F.col("n") - DISCOUNT).alias("own"))
     edge = spark.range(1).select(F.lit(b"").alias("word"), F.lit(EDGE).cast("long").alias("hash"), F.lit(texts).cast("long").alias("n"))
     words = edge.union(counts.select("word", F.xxhash64("word").alias("hash"), "n")).join(own, "hash", "left")
