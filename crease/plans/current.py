@@ -13,19 +13,25 @@ BALL_KEY = ["match_id", "inning", "over_no", "ball"]
 VERSION_FIELDS = [c for c in MATCH_FIELDS if c != "id"]
 
 
+def ball_versions(raw_deliveries: DataFrame) -> DataFrame:
+    """Every landed line of each ball, copies once; ``row`` holds the typed fields and the time it landed.
+
+    Rows without a whole ball key, such as headers among the data, are left out.
+    """
+    clean = clean_deliveries(raw_deliveries, also=("source_file", "line_no", "landed_at"))
+    rest = [c for c in DELIVERY_FIELDS if c not in BALL_KEY]
+    return clean.dropna(subset=BALL_KEY).groupBy(*BALL_KEY, "source_file", "line_no").agg(F.max(F.struct("landed_at", *rest)).alias("row"))
+
+
 def current_deliveries(raw_deliveries: DataFrame) -> DataFrame:
     """One clean row per ball: the latest landed, then that of the greatest file and line.
 
-    ``versions`` counts the landed lines of the ball. Rows without a whole ball
-    key, such as headers among the data, are left out. Lines are made unique
+    ``versions`` counts the landed lines of the ball. Lines are made unique
     first, so copies of one ball never gather in one task.
     """
-    clean = clean_deliveries(raw_deliveries, also=("source_file", "line_no", "landed_at"))
     rest = [c for c in DELIVERY_FIELDS if c not in BALL_KEY]
-    whole = clean.dropna(subset=BALL_KEY)
-    lines = whole.groupBy(*BALL_KEY, "source_file", "line_no").agg(F.max(F.struct("landed_at", *rest)).alias("row"))
     newest = F.max(F.struct("row.landed_at", "source_file", "line_no", "row")).alias("newest")
-    balls = lines.groupBy(*BALL_KEY).agg(newest, F.count("*").alias("versions"))
+    balls = ball_versions(raw_deliveries).groupBy(*BALL_KEY).agg(newest, F.count("*").alias("versions"))
     return balls.select(*BALL_KEY, *[f"newest.row.{c}" for c in rest], "newest.source_file", "newest.line_no", "versions")
 
 

@@ -647,6 +647,115 @@ SELECT id, match_id, CASE
   ELSE 'loaded' END AS status
 FROM (SELECT *, {_int('id')} AS match_id FROM kept)"""
 
+_RECORD_CTES = f"""
+, records AS (
+  SELECT id, {_int('id')} AS match_id, trim(venue) AS venue, lower(trim(result)) AS result, lower(trim(winner)) AS winner, upper(trim(method)) AS method,
+         CASE WHEN regexp_full_match(match_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(match_date AS DATE) END AS match_date,
+         coalesce({_int('result_margin')}, 0) AS margin, coalesce({_int('target_runs')}, 0) AS target_runs
+  FROM history WHERE valid_to IS NULL
+),
+players AS (
+  SELECT b.*, x.player_name AS batter_name, y.player_name AS bowler_name, z.player_name AS partner_name
+  FROM balls b LEFT JOIN registry x ON lower({_NAMED.format('b.batter')}) = x.player_key
+  LEFT JOIN registry y ON lower({_NAMED.format('b.bowler')}) = y.player_key LEFT JOIN registry z ON lower({_NAMED.format('b.non_striker')}) = z.player_key
+)"""
+
+MATCH_RESULT_AUDIT_SQL = _STANDING + _RECORD_CTES + """
+, scores AS (
+  SELECT match_id, inning, coalesce(sum(total_runs), 0) AS runs, sum(is_wicket) AS wickets, min(batting_team) AS team FROM balls GROUP BY ALL
+),
+found AS (
+  SELECT r.*, a.team AS team1, b.team AS team2, b.wickets, CASE WHEN method = 'D/L' AND target_runs > 0 THEN target_runs ELSE a.runs + 1 END - b.runs AS short
+  FROM records r JOIN scores a ON a.match_id = r.match_id AND a.inning = 1 JOIN scores b ON b.match_id = r.match_id AND b.inning = 2
+),
+judged AS (
+  SELECT *, CASE WHEN short <= 0 THEN 'wickets' WHEN short = 1 THEN 'tie' ELSE 'runs' END AS found_result,
+         CASE WHEN short <= 0 THEN team2 WHEN short > 1 THEN team1 END AS found_winner,
+         CAST(CASE WHEN short <= 0 THEN 10 - wickets WHEN short > 1 THEN short - 1 END AS BIGINT) AS found_margin
+  FROM found
+)
+SELECT id, match_id, found_result, found_winner, found_margin, CASE
+  WHEN result IS DISTINCT FROM found_result THEN 'result' WHEN short = 1 THEN 'none'
+  WHEN winner IS DISTINCT FROM lower(trim(found_winner)) THEN 'winner' WHEN margin IS DISTINCT FROM found_margin THEN 'margin' ELSE 'none' END AS differs
+FROM judged"""
+
+PLAYER_RUN_VALUES_SQL = _STANDING + _RECORD_CTES + """
+, states AS (
+  SELECT batter_name, bowler_name, match_id, inning, over_no, ball, coalesce(total_runs, 0) AS runs,
+         coalesce(sum(is_wicket) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS down,
+         sum(coalesce(total_runs, 0)) OVER (w ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS rest
+  FROM players WINDOW w AS (PARTITION BY match_id, inning ORDER BY over_no, ball)
+),
+expected AS (SELECT *, avg(rest) OVER (PARTITION BY inning, over_no, ball, down) AS e FROM states),
+valued AS (SELECT *, runs + coalesce(lead(e) OVER (PARTITION BY match_id, inning ORDER BY over_no, ball), 0) - e AS value FROM expected)
+SELECT role, player_name, count(*) AS balls, round(sum(value), 6) AS run_value FROM (
+  SELECT 'batter' AS role, batter_name AS player_name, value FROM valued UNION ALL SELECT 'bowler', bowler_name, value FROM valued
+) WHERE player_name IS NOT NULL GROUP BY ALL"""
+
+PLAYER_TEAM_SPELLS_SQL = _STANDING + _RECORD_CTES + """
+, dates AS (SELECT match_id, min(match_date) AS match_date FROM records WHERE match_date IS NOT NULL GROUP BY 1),
+played AS (
+  SELECT DISTINCT player_name, match_date, match_id, min(team) OVER (PARTITION BY lower(team)) AS team_name FROM (
+    SELECT batter_name AS player_name, match_id, batting_team AS team FROM players
+    UNION ALL SELECT partner_name, match_id, batting_team FROM players UNION ALL SELECT bowler_name, match_id, bowling_team FROM players
+  ) JOIN dates USING (match_id) WHERE player_name IS NOT NULL AND team IS NOT NULL
+),
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY player_name ORDER BY match_date, match_id, team_name)
+            - row_number() OVER (PARTITION BY player_name, team_name ORDER BY match_date, match_id) AS island
+  FROM played
+),
+spells AS (
+  SELECT player_name, team_name, min(match_date) AS first_date, max(match_date) AS last_date, count(*) AS matches,
+         min((match_date, match_id, team_name)) AS start
+  FROM placed GROUP BY player_name, team_name, island
+)
+SELECT player_name, CAST(row_number() OVER (PARTITION BY player_name ORDER BY start) AS INTEGER) AS spell, team_name, first_date, last_date, matches FROM spells"""
+
+RESTATED_RUNS_SQL = _STANDING + f"""
+, versions AS (
+  SELECT match_id, inning, over_no, ball, source_file, line_no, any_value(landed_at) AS landed_at,
+         any_value(lower({_NAMED.format('batter')})) AS k, coalesce(any_value(batsman_runs), 0) AS runs
+  FROM dclean WHERE match_id IS NOT NULL AND inning IS NOT NULL AND over_no IS NOT NULL AND ball IS NOT NULL GROUP BY 1, 2, 3, 4, 5, 6
+),
+pairs AS (
+  SELECT source_file, k, runs, lag(k) OVER w AS old_k, lag(runs) OVER w AS old_runs
+  FROM versions WINDOW w AS (PARTITION BY match_id, inning, over_no, ball ORDER BY landed_at, source_file, line_no)
+),
+restated AS (SELECT * FROM pairs WHERE old_runs IS NOT NULL AND (k IS DISTINCT FROM old_k OR runs != old_runs)),
+parts AS (
+  SELECT source_file, k, runs AS change, 1 AS n FROM restated
+  UNION ALL SELECT source_file, old_k, -old_runs, CAST(k IS DISTINCT FROM old_k AS INTEGER) FROM restated
+)
+SELECT source_file, player_name, CAST(sum(n) AS BIGINT) AS balls_changed, CAST(sum(change) AS BIGINT) AS run_change
+FROM parts JOIN registry ON k = player_key GROUP BY ALL"""
+
+VENUE_REGISTRY_SQL = _STANDING + f"""
+, written AS (
+  SELECT {_NAMED.format('venue')} AS venue, {_NAMED.format('city')} AS city,
+         trim(replace(regexp_extract({_NAMED.format('venue')}, '^[^,(]*'), '"', '')) AS ground
+  FROM history WHERE valid_to IS NULL
+),
+filled AS (
+  SELECT *, lower(ground) AS g, coalesce(lower(city), (SELECT min(lower(o.city)) FROM written o WHERE lower(o.ground) = lower(w.ground)
+                                                     HAVING count(DISTINCT lower(o.city)) = 1)) AS c
+  FROM written w WHERE venue IS NOT NULL AND ground != ''
+)
+SELECT min(ground) AS ground_name, min(city) AS city, count(DISTINCT venue) AS venue_names, count(*) AS matches FROM filled GROUP BY g, c"""
+
+PERFORMANCE_CUBE_SQL = _STANDING + _RECORD_CTES + """
+, places AS (SELECT match_id, venue, year(match_date) AS match_year FROM records QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY id) = 1),
+facts AS (
+  SELECT batter_name AS batter, bowler_name AS bowler, min(venue) OVER (PARTITION BY lower(venue)) AS venue, CAST(match_year AS INTEGER) AS match_year,
+         match_id, batsman_runs, is_wicket
+  FROM players LEFT JOIN places USING (match_id)
+)
+SELECT concat_ws(',', CASE WHEN grouping(batter) = 0 THEN 'batter' END, CASE WHEN grouping(bowler) = 0 THEN 'bowler' END,
+                 CASE WHEN grouping(venue) = 0 THEN 'venue' END, CASE WHEN grouping(match_year) = 0 THEN 'match_year' END) AS grain,
+       batter, bowler, venue, match_year, count(*) AS balls, CAST(coalesce(sum(batsman_runs), 0) AS BIGINT) AS runs,
+       CAST(sum(is_wicket) AS BIGINT) AS wickets, count(DISTINCT match_id) AS matches
+FROM facts GROUP BY CUBE (batter, bowler, venue, match_year)"""
+
 
 REFERENCE_SQL = {
     "bronze_matches": BRONZE_MATCHES_SQL,
@@ -705,4 +814,10 @@ REFERENCE_SQL = {
     "match_scorecards": MATCH_SCORECARDS_SQL,
     "player_form": PLAYER_FORM_SQL,
     "strict_match_load": STRICT_MATCH_LOAD_SQL,
+    "match_result_audit": MATCH_RESULT_AUDIT_SQL,
+    "player_run_values": PLAYER_RUN_VALUES_SQL,
+    "player_team_spells": PLAYER_TEAM_SPELLS_SQL,
+    "restated_runs": RESTATED_RUNS_SQL,
+    "venue_registry": VENUE_REGISTRY_SQL,
+    "performance_cube": PERFORMANCE_CUBE_SQL,
 }

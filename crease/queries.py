@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.plans import cleaning, current, marts, models, players, quality, rebuild, reports, star
+from crease.plans import analysis, cleaning, current, marts, models, players, quality, rebuild, reports, star
 from crease.plans.build import WarehouseBuild
 from crease.sources import raw
 from crease.sources.schemas import DELIVERY_FIELDS, LINE
@@ -458,6 +458,47 @@ def player_form(spark: SparkSession, feed_dir: str) -> DataFrame:
     return players.player_form(b.current_deliveries, b.player_spellings, current.match_dates(b.match_history))
 
 
+def match_result_audit(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The recorded result, winner and margin of every match against its balls."""
+    b = _default(spark, feed_dir)
+    return analysis.match_result_audit(b.current_deliveries, b.match_history)
+
+
+def player_run_values(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Runs that each player's balls added to what their innings could expect, batting and bowling."""
+    b = _default(spark, feed_dir)
+    return analysis.player_run_values(b.current_deliveries, b.player_spellings, b.keep)
+
+
+def player_team_spells(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Which teams each player belonged to, and when."""
+    b = _default(spark, feed_dir)
+    return analysis.player_team_spells(b.current_deliveries, b.player_spellings, b.keep(current.match_dates(b.match_history)))
+
+
+def restated_runs(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Why batting totals moved: balls and runs that each landed file changed for each batter."""
+    b = _default(spark, feed_dir)
+    return analysis.restated_runs(b.raw_deliveries, b.player_spellings)
+
+
+def venue_registry(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """One entry per ground and city across all the names a ground goes by."""
+    return analysis.venue_registry(_default(spark, feed_dir).match_history)
+
+
+def performance_cube(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Batting and bowling figures at every grain of batter, bowler, venue and year, stored for reports."""
+    b, store = _default(spark, feed_dir), _own_store(spark, feed_dir, "performance_cube")
+    return store.write(analysis.performance_cube(b.current_deliveries, b.player_spellings, b.match_history), "gold", "performance_cube")
+
+
+def batter_forecast(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Runs per ball to expect of every batter in each year, the coming one included."""
+    b = _default(spark, feed_dir)
+    return analysis.batter_forecast(b.current_deliveries, b.player_spellings, b.keep(current.match_dates(b.match_history)))
+
+
 def adjusted_player_ratings(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Runs per ball of every batter and bowler, allowing for the strength of their opponents."""
     b = _default(spark, feed_dir)

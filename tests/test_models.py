@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from crease import queries as q
-from crease.plans import models
+from crease.plans import analysis, current, models
 from crease.plans.build import WarehouseBuild
 from tests.conftest import sf_dir
 
@@ -52,3 +53,23 @@ def test_chances_foretell_the_end_of_a_chase(spark):
         error = ((mine["win_probability"] - mine["chase_won"]) ** 2).mean()
         constant = ((other["chase_won"].mean() - mine["chase_won"]) ** 2).mean()
         assert error <= 0.8 * constant, (error, constant)
+
+
+def test_forecasts_beat_last_year_and_use_no_later_balls(spark):
+    folder = sf_dir("sf0.01")
+    rows = q.batter_forecast(spark, folder).toPandas()
+    assert not rows["forecast"].isna().any() and not rows.duplicated(["player_name", "match_year"]).any()
+    last = rows.assign(match_year=rows["match_year"] + 1)[["player_name", "match_year", "balls_faced", "runs_per_ball"]]
+    both = rows.merge(last, on=["player_name", "match_year"], suffixes=("", "_before"))
+    both = both[(both["balls_faced"] >= 30) & (both["balls_faced_before"] >= 30)]
+    assert len(both) > 30
+    error = ((both["forecast"] - both["runs_per_ball"]) ** 2).mean()
+    assert error <= 0.8 * ((both["runs_per_ball_before"] - both["runs_per_ball"]) ** 2).mean()
+
+    build = WarehouseBuild(spark, folder)
+    dates = build.keep(current.match_dates(build.match_history))
+    until = int(rows["match_year"].median())
+    early = analysis.batter_forecast(build.current_deliveries, build.player_spellings, dates.where(F.year("match_date") < until)).toPandas()
+    same = early.merge(rows, on=["player_name", "match_year"], suffixes=("", "_all"))
+    assert len(same) == len(early) and early["match_year"].max() == until
+    assert np.allclose(same["forecast"], same["forecast_all"])

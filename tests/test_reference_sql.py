@@ -18,6 +18,7 @@ ODD_CASES = [
     "name_variant_report", "fielder_dismissals", "mart_team_standings", "cast_failure_report",
     "over_phase_scoring", "extras_conceded", "current_deliveries", "match_history", "player_registry",
     "match_scorecards", "player_form", "strict_match_load",
+    "match_result_audit", "player_run_values", "player_team_spells", "restated_runs", "venue_registry", "performance_cube",
 ]
 
 
