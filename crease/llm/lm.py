@@ -11,7 +11,8 @@ however large the corpus is, and fits each executor. It reads a text in one pass
 left to right and lists the rarer words and the pairs without an arc. Those are weighed
 by stored tables, which are joined by hash; as none of them is frequent, these joins
 have no hot keys. Most pairs of a text are not in the model at all. A filter of fixed size
-tells nearly all of these apart beforehand, so that they are not looked up.
+tells nearly all of these apart beforehand, so that they are not looked up. Nor are the
+most frequent of the stored pairs, ``HELD_PAIRS`` at most, which each worker holds itself.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ HASH_SEED = 42
 # Bits of the filter of known pairs. A larger model fills it more, which costs lookups but changes no score.
 FILTER_BITS = 1 << 27
 FILTER_PART = 1 << 15
+# Weights of stored pairs that each worker holds, 16 bytes each. The others are joined, which changes no score.
+HELD_PAIRS = 4_000_000
 # Counts leave a Python worker once this many different words or pairs are held.
 HELD_COUNTS = 200_000
 EDGE = 0  # the state before the first word, and the end of a text as a token; also its hash
@@ -200,7 +203,7 @@ def _pair_counts(learnt: DataFrame) -> DataFrame:
 
 def _pair_filter(pairs: DataFrame) -> np.ndarray:
     """A bitmap of ``FILTER_BITS`` with the bit of every pair's key set."""
-    keys = pairs.select(_pair_key("first", "second").bitwiseAND(FILTER_BITS - 1).alias("bit"))
+    keys = pairs.select(F.col("pair").bitwiseAND(FILTER_BITS - 1).alias("bit"))
     keys = keys.withColumn("part", F.shiftright("bit", FILTER_PART.bit_length() - 1))
     # The keys are shuffled themselves: bitmaps of each task would be larger.
     parts = keys.repartition("part").groupBy("part").agg(F.bitmap_construct_agg(F.col("bit").bitwiseAND(FILTER_PART - 1)).alias("bits"))
@@ -217,15 +220,30 @@ def _perhaps_known(keys: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
     return keys[bitmap[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1 == 1]
 
 
+def _most_frequent(weights: DataFrame) -> tuple[np.ndarray, np.ndarray, Column]:
+    """Sorted keys and weights of the most frequent pairs, and a condition that tells the others."""
+    step = F.floor(4 * F.log2("n"))  # a few hundred steps at most
+    least, held = 1 << 10, 0
+    for row in sorted(weights.groupBy(step.alias("step")).count().collect(), reverse=True):
+        held += row["count"]
+        if held > HELD_PAIRS:
+            break
+        least = row["step"]
+    found = weights.where(step >= least).select("pair", "more").toArrow()
+    keys = found["pair"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    return keys[order], found["more"].to_numpy()[order], step < least
+
+
 def _weigh_pairs(pairs: DataFrame, words: DataFrame, is_frequent: Column, single: Column) -> DataFrame:
-    """Key of each pair and what it adds to the failure weight of its first word and the weight of its second."""
+    """Key and count of each pair and what it adds to the failure weight of its first word and the weight of its second."""
     frequent, rare = words.where(is_frequent), words.where(~is_frequent)
     for side, value in (("first", F.col("n") - F.col("own")), ("second", single)):
         # Frequent words are in most pairs, whose weights so need no shuffle.
         often, seldom = (some.select(F.col("hash").alias(side), value.alias(f"of_{side}")) for some in (frequent, rare))
         often = F.broadcast(often)
         pairs = pairs.join(often, side).unionByName(pairs.join(often, side, "left_anti").join(seldom, side))
-    return pairs.select(_pair_key("first", "second").alias("pair"),
+    return pairs.select(_pair_key("first", "second").alias("pair"), "n",
                         F.log10(1 + (F.col("n") - DISCOUNT) / (F.col("of_first") * F.col("of_second"))).alias("more"))
 
 
@@ -264,7 +282,9 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text", min_pairs
     parts = ([bytes(w) for w in frequent["word"].to_pylist()[1:]], frequent["n"].to_numpy()[1:], first * len(hashes) + second, n_pairs, texts, total, types, others)
     shared = spark.sparkContext.broadcast(parts)
     model = _Parts(shared, shared._jbroadcast.id())
-    pair_bits = spark.sparkContext.broadcast(_pair_filter(pairs.where(~has_arc)))
+    weights = stored(_weigh_pairs(pairs.where(~has_arc), words, is_frequent, single), "pair-weights")
+    held_keys, held_weights, is_joined = _most_frequent(weights)
+    known_pairs = spark.sparkContext.broadcast((_pair_filter(weights), held_keys, held_weights))
 
     new = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     kept = [f for f in docs.schema.fields if f.name not in new and f.name != text]
@@ -273,16 +293,21 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text", min_pairs
     schema = T.StructType([*[T.StructField(name, f.dataType) for name, f in zip(held, kept)], *T.StructType.fromDDL("n_tokens long, score double, base_score double, rare array<long>, apart array<long>")])
 
     def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton, bitmap = _automaton(model), pair_bits.value
+        automaton, (bitmap, held_keys, held_weights) = _automaton(model), known_pairs.value
         for rows in batches:
             sizes, totals, bases, rare, apart = [], [], [], [], []
             for text in rows.column(len(kept)):  # one text at a time: a batch's words would fill the worker's memory
                 words = tokens(text.as_py())
                 total, base, rare_at, apart_at = automaton.score(words)
-                sizes.append(len(words) + 1), totals.append(total), bases.append(base)
                 hashes = _hashes(words)
+                pairs = _perhaps_known(_pair_keys(hashes)[apart_at], bitmap) if apart_at else hashes[:0]
+                at = np.searchsorted(held_keys, pairs)
+                is_held = np.zeros(len(pairs), bool)
+                within = at < len(held_keys)
+                is_held[within] = held_keys[at[within]] == pairs[within]
+                sizes.append(len(words) + 1), totals.append(total + held_weights[at[is_held]].sum()), bases.append(base)
                 rare.append(hashes[1:][rare_at] if rare_at else hashes[:0])
-                apart.append(_perhaps_known(_pair_keys(hashes)[apart_at], bitmap) if apart_at else hashes[:0])
+                apart.append(pairs[~is_held])
             yield pa.RecordBatch.from_arrays([
                 *rows.columns[: len(kept)], pa.array(sizes, pa.int64()), pa.array(totals, pa.float64()), pa.array(bases, pa.float64()),
                 _lists(rare), _lists(apart),
@@ -294,8 +319,7 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text", min_pairs
     rare = scored.select("row_no", F.explode("rare").alias("word")).join(rare_words, "word", "left").select(
         "row_no", F.log10(single).alias("weight"), F.coalesce(F.log10(1 - F.col("own") / F.col("n")), F.lit(0.0)).alias("more"),
         F.col("n").isNull().cast("long").alias("unknown"))
-    apart = scored.select("row_no", F.explode("apart").alias("pair")).join(
-        stored(_weigh_pairs(pairs.where(~has_arc), words, is_frequent, single), "pair-weights"), "pair")
+    apart = scored.select("row_no", F.explode("apart").alias("pair")).join(weights.where(is_joined).select("pair", "more"), "pair")
     apart = apart.select("row_no", F.lit(0.0).alias("weight"), "more", F.lit(0).cast("long").alias("unknown"))
     added = rare.union(apart).groupBy("row_no").agg(*[F.sum(c).alias(c) for c in ("weight", "more", "unknown")])
     unknown, weight, more = F.coalesce("unknown", F.lit(0)), F.coalesce("weight", F.lit(0.0)), F.coalesce("more", F.lit(0.0))
