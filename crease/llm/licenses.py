@@ -34,6 +34,10 @@ NOTICES = [
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("BSD-2-Clause", "materials provided with the distribution. This software is provided by the copyright holders and contributors"),
     ("BSD-3-Clause", "may be used to endorse or promote products derived from this software without specific prior written permission"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    ("GPL-2.0-only", "under the terms of the GNU General Public License version 2 as published by the Free Software Foundation"),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("EPL-1.0", "made available under the terms of the Eclipse Public License v1.0"),
     ("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0"),
@@ -61,6 +65,8 @@ for _id, _name in [
             (f"CC-{_id}-{_version}", f"Licensed under a Creative Commons {_long} {_version} {_scope} License."),
             (f"CC-{_id}-{_version}", f"Licensed under CC {_id} {_version}."),
         ]
+# Identifier lines of source files; those of MIT and ISC are shorter than a shingle.
+NOTICES += [(_id, f"SPDX-License-Identifier: {_id}") for _id in dict.fromkeys(name for name, _ in NOTICES) if "-" in _id]
 
 
 def notices(spark: SparkSession) -> DataFrame:

@@ -15,7 +15,7 @@ from crease.llm.tables import stored
 # Header fields that a 304 answer may renew; all others describe the stored body.
 RENEWED = ("age", "cache-control", "content-location", "date", "etag", "expires", "last-modified", "vary")
 # Query parameters that track visitors and don't change the page.
-TRACKING = "(?:utm_[a-z]+|gclid|fbclid|ref|sessionid)"
+TRACKING = "(?:utm_[a-z]+|gclid|fbclid|sessionid)"
 # A URL captured very often is worked on in slices of time.
 SLICE_SECONDS = 86_400
 
