@@ -20,7 +20,7 @@ GRAINS = ["batter", "bowler", "venue", "match_year"]
 # A forecast counts a year's balls less by this factor for each year that has passed,
 YEARLY_WEIGHT = 0.7
 # and adds so many balls of an average batter.
-AVERAGE_BALLS = 150
+AVERAGE_BALLS = 300
 
 
 def current_records(history: DataFrame) -> DataFrame:
