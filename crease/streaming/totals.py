@@ -1,10 +1,14 @@
-"""Running totals and the player sync over ball files as they land.
+"""Running totals, scores and the player sync over ball files as they land.
 
 ``start_team_runs`` is a streaming aggregation: landed ball rows are cleaned,
 joined to the static match years and team dimension, and summed per
 (batting team, year) in Spark's state store. Each trigger stores the small
 result table anew, beside the earlier ones.
 
+``start_scoreboard`` keeps the score of every innings. Its state holds each innings'
+landed lines once, so a correction replaces the ball it corrects however late it comes.
+A trigger stores only the innings that its files touched.
+
 ``PlayerFileSync`` runs the player sync over landed files through
 ``foreachBatch``. A micro-batch stores only its own changes: for each name it
 holds, the new member's id if it gave one, the smallest spelling, the earliest file
@@ -18,7 +22,7 @@ given, never change.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.errors import AnalysisException
@@ -26,6 +30,7 @@ from pyspark.errors import AnalysisException
 from crease.functions import name_key
 from crease.operators import dense_ids, resolve_names
 from crease.plans.cleaning import clean_deliveries
+from crease.plans.current import BALL_KEY
 from crease.plans.marts import match_years
 from crease.sources import raw
 from crease.sources.schemas import PLAYER_ROLES
@@ -93,6 +98,70 @@ def read_team_runs(spark: SparkSession, out_dir: str, teams: DataFrame) -> DataF
     return runs.join(names, runs["batting_team_id"] == names["team_id"], "left").select("team_name", "match_year", "total_runs")
 
 
+def _innings_score(lines: DataFrame) -> DataFrame:
+    """The score of each innings from its landed ``lines``, of which the last of every ball counts."""
+    ordered = lines.withColumn("lines", F.array_sort("lines"))
+
+    def is_last(line: Column, at: Column) -> Column:
+        after = F.get("lines", at + 1)
+        return after.isNull() | (after["over_no"] != line["over_no"]) | (after["ball"] != line["ball"])
+
+    def total(field: str) -> Column:
+        return F.aggregate("balls", F.lit(0).cast("long"), lambda sum_, ball: sum_ + F.coalesce(ball[field], F.lit(0)))
+
+    balls = ordered.select("match_id", "inning", F.filter("lines", is_last).alias("balls"))
+    return balls.select(
+        "match_id", "inning", F.array_min("balls.batting_team").alias("batting_team"),
+        total("total_runs").alias("runs"), total("is_wicket").alias("wickets"), F.size("balls").cast("long").alias("balls"),
+        F.element_at("balls", -1)["over_no"].alias("last_over"), F.element_at("balls", -1)["ball"].alias("last_ball"),
+    )
+
+
+def start_scoreboard(
+    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, available_now: bool = True, files_per_batch: int = 1,
+) -> StreamingQuery:
+    """Keep the score of every innings current as ball files land, in any order.
+
+    Balls and their versions are told apart as in ``crease.plans.current``: the latest
+    landed line of a ball counts, and a file loaded twice changes nothing. Lines without a
+    whole ball key are left out. The state grows with the balls of the feed and their
+    corrections; a large feed keeps it on disk with Spark's RocksDB state store.
+    """
+    landed = landed_files(spark, landing_dir, BALL_ROW_SCHEMA, files_per_batch=files_per_batch)
+    rows = clean_deliveries(raw.load_raw_deliveries(landed), also=("landed_at", "source_file", "line_no")).dropna(subset=BALL_KEY)
+    # In this order the lines of a ball sort together, its current one last.
+    line = F.struct("over_no", "ball", "landed_at", "source_file", "line_no", "batting_team", "total_runs", "is_wicket")
+    scores = _innings_score(rows.groupBy("match_id", "inning").agg(F.collect_set(line).alias("lines")))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        if batch_id and batch_id % MERGE_EVERY == 0:
+            changed = _latest_scores(changed.unionByName(_stored_batches(spark, out_dir, batch_id - 1)))
+        changed.write.mode("overwrite").parquet(_batch_path(out_dir, batch_id))
+        _mark_complete(spark, out_dir, batch_id)
+
+    writer = scores.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint_dir)
+    return _trigger(writer.queryName("scoreboard"), available_now).start()
+
+
+def _latest_scores(scores: DataFrame) -> DataFrame:
+    """Each innings as the last batch that touched it left it."""
+    rest = [c for c in scores.columns if c not in ("match_id", "inning")]
+    latest = scores.groupBy("match_id", "inning").agg(F.max_by(F.struct(*rest), "batch_id").alias("latest"))
+    return latest.select("match_id", "inning", "latest.*")
+
+
+def read_scoreboard(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One row per innings: batting_team, runs, wickets, balls, and the over and ball it has reached."""
+    return _latest_scores(_stored_batches(spark, out_dir, _last_complete(spark, out_dir))).drop("batch_id")
+
+
+def _stored_batches(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
+    """The tables that together hold all changes up to micro-batch ``batch_id``."""
+    merged = batch_id - batch_id % MERGE_EVERY
+    return spark.read.parquet(*[_batch_path(folder, n) for n in range(merged, batch_id + 1)])
+
+
 def _merge(changes: DataFrame) -> DataFrame:
     """One row per name from the changes of several batches."""
     return changes.groupBy("name_key").agg(
@@ -117,8 +186,7 @@ class PlayerFileSync:
 
     def _names(self, batch_id: int) -> DataFrame:
         """One row per name seen up to micro-batch ``batch_id``."""
-        merged = batch_id - batch_id % MERGE_EVERY
-        return _merge(self.spark.read.parquet(*[_batch_path(self.state_dir, n) for n in range(merged, batch_id + 1)]))
+        return _merge(_stored_batches(self.spark, self.state_dir, batch_id))
 
     def _members(self, batch_id: int) -> DataFrame:
         """player_id and name_key of all members after micro-batch ``batch_id`` (-1: before the first)."""

@@ -98,3 +98,25 @@ def test_late_files_give_the_same_players_and_totals(spark, scratch, monkeypatch
     assert sync.latest_batch() == 4 and sorted(ids.values()) == [7, 8, 9, 10, 11, 12, 13]
     assert (now["zed nine"].player_name, now["zed nine"].first_file) == ("Zed Nine", "b/1.csv")
     assert [tuple(r) for r in sync.batting(4).collect()] == [("Zed Nine", 5, 15, 1, 0)]
+
+
+def test_scores_follow_corrections_in_any_order(spark, scratch, monkeypatch):
+    """A correction that changes the team lands first, then a file twice, then one without whole ball keys."""
+    monkeypatch.setattr(totals, "MERGE_EVERY", 2)
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/scores", f"{scratch}/ckpt"
+    os.makedirs(landing)
+    day = _balls(["5,1,Reds,Blues,0,1,A One,D Four,B Two,4,0,4,,0,NA,NA,NA",
+                  "5,1,Reds,Blues,0,2,A One,D Four,B Two,x,0,x,,1,A One,bowled,NA",
+                  "5,2,Blues,Reds,9,6,D Four,A One,E Five,1,0,1,,0,NA,NA,NA"], "b/1.csv", datetime(2020, 1, 1))
+    correction = _balls(["5,1,Greens,Blues,0,1,A One,D Four,B Two,6,0,6,,0,NA,NA,NA"], "b/fix.csv", datetime(2025, 1, 1))
+    stray = _balls([",".join(DELIVERY_FIELDS), "5,1,Reds,Blues,,3,A One,D Four,B Two,4,0,4,,0,NA,NA,NA",
+                    "5,2,,Reds,10,1,D Four,A One,E Five,2,0,2,,1,NA,NA,NA"], "b/2.csv", datetime(2020, 1, 2))
+    seen = []
+    for name, rows in (("fix", correction), ("1", day), ("1-again", day), ("2", stray)):
+        _land(spark, rows, BALL_ROW_SCHEMA, landing, name)
+        totals.start_scoreboard(spark, landing, out, ckpt).awaitTermination()
+        seen.append(sorted(tuple(r) for r in totals.read_scoreboard(spark, out).collect()))
+    first = (5, 1, "Greens", 6, 1, 2, 0, 2)
+    assert seen[0] == [(5, 1, "Greens", 6, 0, 1, 0, 1)]
+    assert seen[1] == seen[2] == [first, (5, 2, "Blues", 1, 0, 1, 9, 6)]
+    assert seen[3] == [first, (5, 2, "Blues", 3, 1, 2, 10, 1)]
