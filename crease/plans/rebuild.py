@@ -13,6 +13,10 @@ written again only in parts where a name has gained its member.
 The three marts are published as views over the stored star schema: they are
 plain SQL and are planned on every read over the tables of the published build. Rates
 are rounded half away from zero on their exact value, in integers.
+
+A warehouse stored with ``summed`` also keeps the sums of its delivery facts, per part, for
+each batter, bowler and innings. Its marts read these and no ball. An update adds the sums
+of what is new, so neither writing nor reading them grows with the balls stored before.
 """
 
 from __future__ import annotations
@@ -30,38 +34,64 @@ from crease.session import shared_root
 from crease.sources.schemas import FACT_DELIVERY_COLUMNS, PLAYER_ROLES
 from crease.sources.store import Build, WarehouseStore
 
-BATTING_VIEW_SQL = """
+# What the marts need of the deliveries, read from the balls or from their stored sums.
+FROM_BALLS = {
+    "batters": """SELECT batter_id, count(*) AS balls_faced, sum(batsman_runs) AS total_runs,
+             count_if(batsman_runs = 4) AS total_fours, count_if(batsman_runs = 6) AS total_sixes
+      FROM {fact_deliveries}
+      WHERE batter_id IS NOT NULL
+      GROUP BY batter_id""",
+    "bowlers": """SELECT bowler_id, count(*) AS balls_bowled, sum(total_runs) AS total, sum(extra_runs) AS extras,
+             sum(is_wicket) AS total_wickets
+      FROM {fact_deliveries}
+      WHERE bowler_id IS NOT NULL
+      GROUP BY bowler_id""",
+    "innings": """SELECT match_id, batting_team_id, sum(total_runs) AS runs
+  FROM {fact_deliveries}
+  GROUP BY match_id, batting_team_id""",
+}
+FROM_SUMS = {
+    "batters": """SELECT member_id AS batter_id, sum(balls) AS balls_faced, sum(batsman_runs) AS total_runs,
+             sum(fours) AS total_fours, sum(sixes) AS total_sixes
+      FROM {delivery_sums}
+      WHERE role = 'batter'
+      GROUP BY member_id""",
+    "bowlers": """SELECT member_id AS bowler_id, sum(balls) AS balls_bowled, sum(total_runs) AS total, sum(extra_runs) AS extras,
+             sum(wickets) AS total_wickets
+      FROM {delivery_sums}
+      WHERE role = 'bowler'
+      GROUP BY member_id""",
+    "innings": """SELECT match_id, member_id AS batting_team_id, sum(total_runs) AS runs
+  FROM {delivery_sums}
+  WHERE role = 'batting_team'
+  GROUP BY match_id, member_id""",
+}
+
+
+def _mart_views(source: dict[str, str]) -> dict[str, str]:
+    """SQL of the three marts over one form of the deliveries; names in braces stand for stored tables."""
+    batting = f"""
 SELECT p.player_id, p.player_fullname AS batsman_name, d.balls_faced, d.total_runs,
        CAST(sign(d.total_runs) * ((abs(d.total_runs) * 20000 + d.balls_faced) div (2 * d.balls_faced)) AS DOUBLE) / 100
          AS strike_rate,
        d.total_fours, d.total_sixes
-FROM (SELECT batter_id, count(*) AS balls_faced, sum(batsman_runs) AS total_runs,
-             count_if(batsman_runs = 4) AS total_fours, count_if(batsman_runs = 6) AS total_sixes
-      FROM {fact_deliveries}
-      WHERE batter_id IS NOT NULL
-      GROUP BY batter_id) d
-JOIN {dim_players} p ON d.batter_id = p.player_id
+FROM ({source["batters"]}) d
+JOIN {{dim_players}} p ON d.batter_id = p.player_id
 """
-
-BOWLING_VIEW_SQL = """
+    bowling = f"""
 SELECT p.player_id, p.player_fullname AS bowler_name, d.balls_bowled,
        CAST((d.balls_bowled * 20 + 6) div 12 AS DOUBLE) / 10 AS overs_bowled,
        d.total - d.extras AS runs_conceded, d.total_wickets,
        CAST(sign(d.total - d.extras) * ((abs(d.total - d.extras) * 1200 + d.balls_bowled) div (2 * d.balls_bowled)) AS DOUBLE) / 100
          AS economy_rate
-FROM (SELECT bowler_id, count(*) AS balls_bowled, sum(total_runs) AS total, sum(extra_runs) AS extras,
-             sum(is_wicket) AS total_wickets
-      FROM {fact_deliveries}
-      WHERE bowler_id IS NOT NULL
-      GROUP BY bowler_id
-      HAVING count(*) >= 6) d
-JOIN {dim_players} p ON d.bowler_id = p.player_id
+FROM ({source["bowlers"]}) d
+JOIN {{dim_players}} p ON d.bowler_id = p.player_id
+WHERE d.balls_bowled >= 6
 """
-
-STANDINGS_VIEW_SQL = """
+    standings = f"""
 WITH sides AS (
   SELECT m.match_id, year(m.match_date) AS match_year, m.winner_id, m.toss_winner_id, s.team_id
-  FROM {fact_matches} m
+  FROM {{fact_matches}} m
   LATERAL VIEW explode(array_distinct(array(m.team1_id, m.team2_id))) s AS team_id
   WHERE s.team_id IS NOT NULL
 ),
@@ -70,17 +100,13 @@ results AS (
          count(s.match_id) AS total_matches_played,
          CAST(sum(CASE WHEN s.winner_id = t.team_id THEN 1 ELSE 0 END) AS BIGINT) AS total_wins,
          CAST(sum(CASE WHEN s.toss_winner_id = t.team_id THEN 1 ELSE 0 END) AS BIGINT) AS toss_wins
-  FROM sides s JOIN {dim_teams} t ON s.team_id = t.team_id
+  FROM sides s JOIN {{dim_teams}} t ON s.team_id = t.team_id
   GROUP BY t.team_id, t.team_name, s.match_year
 ),
-per_match AS (
-  SELECT match_id, batting_team_id, sum(total_runs) AS runs
-  FROM {fact_deliveries}
-  GROUP BY match_id, batting_team_id
-),
+per_match AS ({source["innings"]}),
 runs AS (
   SELECT p.batting_team_id, year(m.match_date) AS match_year, sum(p.runs) AS total_runs
-  FROM per_match p JOIN {fact_matches} m ON p.match_id = m.match_id
+  FROM per_match p JOIN {{fact_matches}} m ON p.match_id = m.match_id
   GROUP BY p.batting_team_id, year(m.match_date)
 )
 SELECT r.team_name, r.match_year, r.total_matches_played, r.total_wins, r.toss_wins,
@@ -88,12 +114,11 @@ SELECT r.team_name, r.match_year, r.total_matches_played, r.total_wins, r.toss_w
 FROM results r
 LEFT JOIN runs u ON r.team_id = u.batting_team_id AND r.match_year = u.match_year
 """
+    return {"mart_batsman_performance": batting, "mart_bowler_performance": bowling, "mart_team_standings": standings}
 
-MART_VIEWS = {
-    "mart_batsman_performance": BATTING_VIEW_SQL,
-    "mart_bowler_performance": BOWLING_VIEW_SQL,
-    "mart_team_standings": STANDINGS_VIEW_SQL,
-}
+
+MART_VIEWS = _mart_views(FROM_BALLS)
+SUMMED_VIEWS = _mart_views(FROM_SUMS)
 
 DIMENSIONS = ["dim_teams", "dim_venues", "dim_players", "dim_umpires"]
 STAR_SCHEMA = ["matches_clean", "deliveries_clean", *DIMENSIONS, "fact_matches", "fact_deliveries"]
@@ -119,17 +144,33 @@ def row_counts(pairs: list[tuple[str, DataFrame]], name_col: str = "table_name")
 
 def publish_marts(store: WarehouseStore) -> dict[str, str]:
     """Replace the three mart views over the stored star schema; returns view name -> catalog name."""
-    set_marts(store)
+    set_marts(store, summed=("silver", "delivery_sums") in store.published().tables)
     store.switch_tables()
     return {name: store.table_name("gold", name) for name in MART_VIEWS}
 
 
-def set_marts(store: WarehouseStore) -> None:
-    """Define the three mart views from the next switch on."""
-    for name, sql in MART_VIEWS.items():
+def set_marts(store: WarehouseStore, summed: bool = False) -> None:
+    """Define the three mart views from the next switch on, over the facts or over their stored sums."""
+    for name, sql in (SUMMED_VIEWS if summed else MART_VIEWS).items():
         store.set_view(name, sql)
 
 
+def delivery_sums(facts: DataFrame) -> DataFrame:
+    """Sums of delivery facts for each part and batter, bowler, or batting team of a match.
+
+    Only teams keep the match and rows without a member: standings need the year of the
+    match, and count no runs of unknown players.
+    """
+    no_match = F.lit(None).cast("int")
+    roles = [("batter", "batter_id", no_match), ("bowler", "bowler_id", no_match), ("batting_team", "batting_team_id", F.col("match_id"))]
+    each = F.inline(F.array(*[F.struct(F.lit(role).alias("role"), F.col(member).alias("member_id"), match.alias("match_id")) for role, member, match in roles]))
+    rows = facts.select(PART, each, "batsman_runs", "extra_runs", "total_runs", "is_wicket").where("member_id IS NOT NULL OR role = 'batting_team'")
+    return rows.groupBy(PART, "role", "member_id", "match_id").agg(
+        F.count("*").alias("balls"), *[F.sum(c).alias(c) for c in ("batsman_runs", "extra_runs", "total_runs")],
+        F.sum("is_wicket").alias("wickets"), F.count_if(F.col("batsman_runs") == 4).alias("fours"), F.count_if(F.col("batsman_runs") == 6).alias("sixes"),
+    )
+
+
 def in_parts(deliveries: DataFrame) -> DataFrame:
     """Deliveries with the part they are stored in, by the time they landed."""
     return deliveries.withColumn(PART, F.date_format("landed_at", PART_FORMAT))
@@ -182,15 +223,16 @@ def require_match_keys(matches_clean: DataFrame) -> None:
     require_empty(quality.match_key_violations(matches_clean), "repeated match ids")
 
 
-def rebuild_warehouse(spark: SparkSession, feed_dir: str, store: WarehouseStore, strict: bool = False) -> DataFrame:
+def rebuild_warehouse(spark: SparkSession, feed_dir: str, store: WarehouseStore, strict: bool = False, summed: bool = False) -> DataFrame:
     """Rebuild raw, clean, star and mart layers from the feed; (table_name, row_count) per table.
 
     Readers see the old tables until all new ones are complete. A ``strict`` rebuild
-    raises before it writes anything if a match id is missing or repeated.
+    raises before it writes anything if a match id is missing or repeated. With ``summed``
+    the marts read stored sums in place of balls.
     """
     if strict:
         require_match_keys(WarehouseBuild(spark, feed_dir, materialize=False).matches_clean)
-    store_warehouse(WarehouseBuild(spark, feed_dir, materialize=False), store)
+    store_warehouse(WarehouseBuild(spark, feed_dir, materialize=False), store, summed)
     return published_counts(store.switch_tables())
 
 
@@ -201,13 +243,17 @@ def published_counts(build: Build) -> DataFrame:
     return row_counts([*tables, *[(name, build.view(name)) for name in MART_VIEWS]])
 
 
-def store_warehouse(build: WarehouseBuild, store: WarehouseStore) -> None:
+def store_warehouse(build: WarehouseBuild, store: WarehouseStore, summed: bool = False) -> None:
     """Store every layer of ``build`` and define the marts, all for the next switch."""
     bm = store.write(build.raw_matches, "bronze", "matches", switch=False)
     bd = store.write(build.raw_deliveries, "bronze", "deliveries", switch=False)
     build.use(raw_matches=bm, raw_deliveries=bd)
     store_star_schema(build, store)
-    set_marts(store)
+    if summed:
+        store.write(delivery_sums(store.last_written("silver", "fact_deliveries", PART)), "silver", "delivery_sums", switch=False, by=PART)
+    else:
+        store.drop("silver", "delivery_sums")
+    set_marts(store, summed)
 
 
 def _gained(store: WarehouseStore, names: DataFrame, roles: list[str]) -> set[str]:
@@ -258,12 +304,17 @@ def update_warehouse(build: WarehouseBuild, store: WarehouseStore) -> dict[str,
     build.use(players=build.dim_players if players.isEmpty() else store.append(players, "silver", "dim_players"))
     store.append(new, "silver", "deliveries_clean", by=PART)
     store.append(facts_in_parts(build, new), "silver", "fact_deliveries", by=PART)
+    summed = ("silver", "delivery_sums") in before.tables
+    if summed:
+        store.append(delivery_sums(store.last_written("silver", "fact_deliveries", PART)), "silver", "delivery_sums", by=PART)
     # Every name in stored deliveries has its player but for NA, which a padded award can make a member.
     parts = _gained(store, added["dim_teams"], ["batting_team", "bowling_team"])
     parts |= _gained(store, added["dim_players"].where(name_key("player_name") == "na"), PLAYER_ROLES)
     if parts:
         again = store.read_next_parts("silver", "deliveries_clean", parts)
         store.replace_parts(facts_in_parts(build, again), "silver", "fact_deliveries", by=PART, parts=parts)
+        if summed:
+            store.replace_parts(delivery_sums(store.last_written("silver", "fact_deliveries", PART)), "silver", "delivery_sums", by=PART, parts=parts)
     after = store.switch_tables()
     return {name: after.read("silver", name) for name in STAR_SCHEMA}
 

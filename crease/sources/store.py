@@ -18,6 +18,7 @@ import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 LAYERS = ("bronze", "silver", "gold")
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
@@ -68,6 +69,7 @@ class WarehouseStore:
         self.prefix = prefix
         self._tables: dict[tuple[str, str], list[tuple[str, str]]] = {}
         self._views: dict[str, str] = {}
+        self._written: dict[tuple[str, str], tuple[str, StructType]] = {}
         self._known: Build | None = None
 
     def database(self, layer: str) -> str:
@@ -124,6 +126,7 @@ class WarehouseStore:
             raise ValueError(f"invalid table name {name!r}")
         version = f"{layer}/{name}/v-{time.time_ns():020d}"
         _made.add(f"{self.root}/{version}")
+        self._written[layer, name] = f"{self.root}/{version}", df.schema
         if by is None:
             df.write.parquet(f"{self.root}/{version}")
             return [("", f"{self.root}/{version}")]
@@ -161,6 +164,16 @@ class WarehouseStore:
         """Some parts of a table as they will be after the next switch."""
         return self.spark.read.parquet(*[folder for part, folder in self._contents(layer, name) if part in parts])
 
+    def last_written(self, layer: str, name: str, by: str) -> DataFrame:
+        """The rows that this store last wrote to a table, with the part of each and without what was there before."""
+        folder, schema = self._written[layer, name]
+        return self.spark.read.schema(schema).parquet(folder)
+
+    def drop(self, layer: str, name: str) -> None:
+        """Leave a table out of the next build, if it is there."""
+        if (layer, name) in self.published().tables or (layer, name) in self._tables:
+            self._tables[layer, name] = []
+
     def set_view(self, name: str, select_sql: str) -> str:
         """Define a gold view from the next switch on; ``{table}`` stands for a silver table. Returns its catalog name."""
         if not _NAME.match(name):
@@ -193,6 +206,9 @@ class WarehouseStore:
         for layer in LAYERS:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)}")
         for layer, name in build.tables if tables is None else tables:
+            if (layer, name) not in build.tables:
+                self.spark.sql(f"DROP VIEW IF EXISTS {self.table_name(layer, name)}")
+                continue
             self.spark.sql(f"CREATE OR REPLACE VIEW {self.table_name(layer, name)} AS SELECT * FROM {build.source(layer, name)}")
         for name in build.views:
             self.spark.sql(f"CREATE OR REPLACE VIEW {self.table_name('gold', name)} AS {build.view_sql(name)}")

@@ -280,6 +280,32 @@ def test_update_touches_only_what_changes(spark, growing, scratch):
     assert store.published().number == second.number
 
 
+def test_summed_marts_read_no_balls_and_follow_updates(spark, growing, scratch):
+    store = WarehouseStore(spark, f"{scratch}/summed", prefix="crease_summed_test")
+    rebuild.store_warehouse(_landed(spark, growing, 1), store, summed=True)
+    first = store.switch_tables()
+    rebuild.update_warehouse(WarehouseBuild(spark, growing), store)
+    second = store.published()
+    for build in (first, second):
+        tables = {name: build.source("silver", name) for name in [*rebuild.STAR_SCHEMA, "delivery_sums"]}
+        pairs = [(build.view(name), sql) for name, sql in rebuild.MART_VIEWS.items()]
+        # Too few balls for the bowling mart have landed, so what it reads is compared as well.
+        pairs.append((spark.sql(rebuild.FROM_SUMS["bowlers"].format(**tables)), rebuild.FROM_BALLS["bowlers"]))
+        for summed, sql in pairs:
+            live = spark.sql(sql.format(**tables))
+            assert live.schema.simpleString() == summed.schema.simpleString()
+            assert Counter(map(tuple, summed.collect())) == Counter(map(tuple, live.collect()))
+            assert not [file for file in summed.inputFiles() if "/fact_deliveries/" in file]
+        assert pairs[0][0].count() and pairs[2][0].count() and pairs[3][0].count()
+    # Sums of 2020, where a team gained its member, are replaced; those of 2021 are added to.
+    parts = [{part: {f for p, f in build.tables["silver", "delivery_sums"] if p == part} for part in ("2020", "2021")} for build in (first, second)]
+    assert parts[0]["2020"].isdisjoint(parts[1]["2020"]) and parts[0]["2021"] < parts[1]["2021"]
+    # A rebuild without sums leaves none behind.
+    rebuild.rebuild_warehouse(spark, growing, store)
+    assert ("silver", "delivery_sums") not in store.published().tables
+    assert Counter(map(str, store.published().view("mart_team_standings").collect())) == Counter(map(str, second.view("mart_team_standings").collect()))
+
+
 def dict_of_parts(build, name):
     found = {}
     for part, folder in build.tables["silver", name]:
