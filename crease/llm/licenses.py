@@ -22,6 +22,8 @@ from crease.llm.tables import let, row_key, stored
 SHINGLE = 5
 MIN_CONTAINED = 0.8
 BANDS = 24
+# Up to this many bands of templates (20 bytes each) go to every executor; more are joined by shuffling the windows.
+BROADCAST_BANDS = 1_000_000
 
 # Notices by SPDX identifier, as authors put them into their texts.
 NOTICES = [
@@ -111,6 +113,8 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, doc_id: str = "doc_id",
     parts = parts.select("template", "hashes", F.explode(offsets).alias("at"))
     inside = [F.when(F.col("at") + j >= 0, F.get("hashes", F.col("at") + j)).alias(f"s{j}") for j in range(SHINGLE)]
     template_bands = stored(_banded(parts.select("template", F.struct(*inside).alias("window"))).distinct(), "template-bands")
+    if template_bands.count() <= BROADCAST_BANDS:
+        template_bands = F.broadcast(template_bands)
 
     def windows(words: Column) -> Column:
         starts = F.when(F.size(words) >= SHINGLE, F.sequence(F.lit(0), F.size(words) - SHINGLE, F.lit(SHINGLE)))
