@@ -28,6 +28,8 @@ ENCODINGS = (DIGITS + "abcdef", DIGITS + "ABCDEF", DIGITS + LOWER, DIGITS + UPPE
 # The tests gain power with length, so each class of lengths has its own rate of false discoveries.
 LENGTH_CLASSES = (20, 28, 40, 64, 128)
 FALSE_DISCOVERIES = 0.01
+# The eight most frequent letters of English; other languages in Latin script prefer much the same ones.
+FREQUENT_LETTERS = "etaoinsr"
 _BLOCK = 64
 
 
@@ -76,10 +78,12 @@ def _tail(z: Column) -> Column:
 def randomness(value: Column) -> Column:
     """Probability of a string at least this uneven if its symbols were drawn evenly and independently.
 
-    Three tests: chi-squared for equal frequencies (as its equivalent, the number of
-    equal pairs), runs above and below the middle symbol, and correlation of
-    neighbours; the least of their probabilities counts, times three. Null for a
-    string of one kind of symbol (digits, small or capital letters), which is a word or a number.
+    Four tests: chi-squared for equal frequencies (as its equivalent, the number of
+    equal pairs), runs above and below the middle symbol, correlation of neighbours,
+    and likeness to names put together from words and numbers. These keep to one kind of symbol
+    for longer and use frequent letters more often. The least of the probabilities counts,
+    times four. Null for a string of one kind of symbol (digits, small or capital letters),
+    which is a word or a number.
     """
     alphabet = F.lit(ENCODINGS[-1])
     for symbols in reversed(ENCODINGS[:-1]):
@@ -98,11 +102,24 @@ def randomness(value: Column) -> Column:
         middle = (k - 1) / 2
         product = F.aggregate(neighbours, F.lit(0.0), lambda t, p: t + F.coalesce((p["a"] - middle) * (p["b"] - middle), F.lit(0.0)))
         serial = product / (F.sqrt(n - 1) * (k * k - 1) / 12)
-        return F.least(F.lit(1.0), 3 * F.least(_tail(even), _tail(runs), _tail(serial)))
+
+        def kind(code: Column) -> Column:
+            return F.when(code < 10, 0).when(code < 36, 1).when(code < 62, 2).otherwise(3)
+
+        switches = F.size(F.filter(neighbours, lambda p: kind(p["a"]) != kind(p["b"])))
+        # How often two symbols in a row differ in kind, if drawn evenly.
+        differ = F.when(k == 16, 2 * 10 * 6 / 16**2).when(k == 36, 2 * 10 * 26 / 36**2).otherwise(1 - (10**2 + 2 * 26**2) / 62**2)
+        steady = ((n - 1) * differ - switches) / F.sqrt((n - 1) * differ * (1 - differ))
+        share = len(FREQUENT_LETTERS) / 26
+        worded = F.when((k > 16) & (x["letters"] > 0), (x["frequent"] - x["letters"] * share) / F.sqrt(x["letters"] * share * (1 - share))).otherwise(0.0)
+        named = (steady + worded) / 2**0.5
+        return F.least(F.lit(1.0), 4 * F.least(_tail(even), _tail(runs), _tail(serial), F.when(named > 0, _tail(named) / 2).otherwise(1.0)))
 
     coded = let(alphabet, lambda alphabet: F.struct(
         F.transform(F.split(value, ""), lambda c: F.instr(alphabet, c) - 1).alias("codes"),
-        F.length(alphabet).alias("k")))
+        F.length(alphabet).alias("k"),
+        F.length(F.regexp_replace(value, "[^A-Za-z]", "")).alias("letters"),
+        F.length(F.regexp_replace(value, f"(?i)[^{FREQUENT_LETTERS}]", "")).alias("frequent")))
     mixed = value.rlike("[0-9]") & value.rlike("[A-Za-z]") | value.rlike("[a-z]") & value.rlike("[A-Z]")
     return F.when(mixed, let(coded, battery))
 
