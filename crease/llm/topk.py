@@ -23,7 +23,10 @@ from crease.llm.vectors import as_matrix, whole_vectors
 # Scores of vectors with up to 2,048 components below this fit a long.
 MOST = 1 << 26
 BLOCK_ROWS = 16_384
-QUERIES_AT_ONCE = 128
+# Queries travel in groups, each of which meets every block once. Groups are small while there
+# are few pairs of a group and a block to share out, and larger then, as each pair copies its block.
+QUERIES_AT_ONCE, MOST_QUERIES_AT_ONCE = 128, 1_024
+ENOUGH_PAIRS = 512
 # The lowest digits of the components, which only the exact scores use.
 LOW_DIGITS = 2
 
@@ -163,8 +166,9 @@ def nearest_by_product(table: DataFrame, queries: Column, k: int = 5, row_id: st
         return pa.table({"asked": [group["id"].to_numpy().tobytes()], "vectors": [x.tobytes()], "size": pa.array([x.shape[1]], pa.int32())})
 
     blocks = -(-n // BLOCK_ROWS)
+    groups = max(-(-asking // MOST_QUERIES_AT_ONCE), min(-(-asking // QUERIES_AT_ONCE), -(-ENOUGH_PAIRS // max(1, blocks))))
     index = dealt(rows, blocks).groupBy("part").applyInArrow(slice_block, "block int, ids binary, least long, digits int, maps binary")
-    asked = dealt(rows.where("asks"), -(-asking // QUERIES_AT_ONCE)).groupBy("part").applyInArrow(pack_queries, "asked binary, vectors binary, size int")
+    asked = dealt(rows.where("asks"), groups).groupBy("part").applyInArrow(pack_queries, "asked binary, vectors binary, size int")
     # Every group of queries meets every block once; both are few rows, each of bounded size.
     asked = stored(asked, "queries").withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(max(0, blocks - 1)))))
     index = stored(index, "bit-slices")
@@ -181,8 +185,9 @@ def nearest_by_product(table: DataFrame, queries: Column, k: int = 5, row_id: st
                     pa.array(np.concatenate([f[0] for f in found])), pa.array(np.concatenate([f[1] for f in found])),
                 ], names=["query_id", "id", "score"])
 
-    pairs = index.join(asked, "block").select("ids", "least", "digits", "maps", "asked", "vectors", "size")
-    pairs = pairs.repartition(max(1, blocks * -(-asking // QUERIES_AT_ONCE)))
+    # The stored queries may look small, but not their copies for all blocks: these must not be broadcast.
+    pairs = index.join(asked.hint("merge"), "block").select("ids", "least", "digits", "maps", "asked", "vectors", "size")
+    pairs = pairs.repartition(max(1, blocks * groups))
     best = pairs.mapInArrow(search, "query_id long, id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(row_id), "score")

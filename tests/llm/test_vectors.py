@@ -97,3 +97,10 @@ def test_queries_on_the_sample_vectors(spark):
     n = spark.read.parquet(f"{folder}/embeddings.parquet").count()
     assert queries.whitened_embeddings(spark, folder).count() == 4 * n
     assert queries.nearest_embeddings(spark, folder).count() == 5 * -(-n // 50)
+
+
+def test_copies_of_the_queries_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(topk, "BLOCK_ROWS", 30)
+    found = topk.nearest_by_product(spark.createDataFrame(invented(3, 300, 4), SCHEMA), F.col("vec_id") % 50 == 0)
+    assert found.count() == 30
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
