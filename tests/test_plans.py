@@ -7,6 +7,7 @@ import re
 import pytest
 
 from crease import queries as q
+from crease.plans import models
 from crease.plans.build import WarehouseBuild
 from tests.conftest import sf_dir
 
@@ -70,3 +71,11 @@ def test_single_partition_steps_only_number_buckets(spark, name):
 def test_innings_reports_scan_the_balls_once(spark, name):
     df = getattr(q, name)(spark, FEED)
     assert df._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 1
+
+
+@pytest.mark.parametrize("name", ["current_deliveries", "chase_states"])
+def test_balls_are_shuffled_once_and_by_match(spark, name):
+    build = WarehouseBuild(spark, FEED)
+    df = models.chase_states(build.current_deliveries.where("inning = 2")) if name == "chase_states" else getattr(q, name)(spark, FEED)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"Exchange (\w+\(\w+)#", plan)) == {"hashpartitioning(match_id"}
