@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from crease import queries as q
 from crease.plans import models
@@ -79,3 +80,9 @@ def test_balls_are_shuffled_once_and_by_match(spark, name):
     df = models.chase_states(build.current_deliveries.where("inning = 2")) if name == "chase_states" else getattr(q, name)(spark, FEED)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert set(re.findall(r"Exchange (\w+\(\w+)#", plan)) == {"hashpartitioning(match_id"}
+
+
+def test_form_shuffles_no_columns_that_it_does_not_use(spark):
+    build = WarehouseBuild(spark, FEED)
+    plan = build.current_deliveries.groupBy("batter").agg(F.sum("batsman_runs"))._jdf.queryExecution().executedPlan().toString()
+    assert "bowling_team" not in plan and "fielder" not in plan
