@@ -74,7 +74,7 @@ def test_innings_reports_scan_the_balls_once(spark, name):
     assert df._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 1
 
 
-@pytest.mark.parametrize("name", ["current_deliveries", "chase_states"])
+@pytest.mark.parametrize("name", ["current_deliveries", "duplicate_ball_rows", "chase_states"])
 def test_balls_are_shuffled_once_and_by_match(spark, name):
     build = WarehouseBuild(spark, FEED)
     df = models.chase_states(build.current_deliveries.where("inning = 2")) if name == "chase_states" else getattr(q, name)(spark, FEED)
