@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from crease.functions import nfc
 from crease.plans.cleaning import clean_matches
-from crease.plans.current import BALL_KEY, ball_versions
+from crease.plans.current import ball_lines, versions_in_time
 from crease.plans.players import with_players
 
 GRAINS = ["batter", "bowler", "venue", "match_year"]
@@ -99,19 +99,21 @@ def player_team_spells(current: DataFrame, spellings: DataFrame, dates: DataFram
 
 def restated_runs(raw_deliveries: DataFrame, spellings: DataFrame) -> DataFrame:
     """Balls and runs that each landed file changed for each batter by replacing earlier versions of balls."""
-    versions = ball_versions(raw_deliveries).select(
-        *BALL_KEY, "source_file", "line_no", "row.landed_at", "row.batter", F.coalesce("row.batsman_runs", F.lit(0)).cast("long").alias("runs"))
-    versions = with_players(versions, spellings, "batter", "left")
-    in_time = Window.partitionBy(*BALL_KEY).orderBy("landed_at", "source_file", "line_no")
-    replaced = versions.withColumn("old", F.lag(F.struct("batter", "runs")).over(in_time)).where(F.col("old").isNotNull())
+    # A line that repeats batter and runs of the one before, as copies do, changes nothing.
+    runs = F.coalesce("batsman_runs", F.lit(0)).cast("long")
+    old = F.lag(F.struct("batter", runs.alias("runs"))).over(versions_in_time())
+    replaced = ball_lines(raw_deliveries).select("source_file", "batter", runs.alias("runs"), old.alias("old")).where(
+        F.col("old").isNotNull() & ~F.struct("batter", "runs").eqNullSafe(F.col("old")))
+    replaced = replaced.select("source_file", "batter", "runs", F.col("old.batter").alias("old_batter"), F.col("old.runs").alias("old_runs"))
+    replaced = with_players(with_players(replaced, spellings, "batter", "left"), spellings, "old_batter", "left")
 
     def change(player: str, runs: Column) -> Column:
         return F.struct(F.col(player).alias("player_name"), runs.alias("change"))
 
-    one_batter = F.col("batter").eqNullSafe(F.col("old.batter"))
-    changes = F.when(one_batter & (F.col("runs") == F.col("old.runs")), F.array().cast("array<struct<player_name:string,change:bigint>>")).when(
-        one_batter, F.array(change("batter", F.col("runs") - F.col("old.runs")))).otherwise(
-        F.array(change("batter", F.col("runs")), change("old.batter", -F.col("old.runs"))))
+    one_batter = F.col("batter").eqNullSafe(F.col("old_batter"))
+    changes = F.when(one_batter & (F.col("runs") == F.col("old_runs")), F.array().cast("array<struct<player_name:string,change:bigint>>")).when(
+        one_batter, F.array(change("batter", F.col("runs") - F.col("old_runs")))).otherwise(
+        F.array(change("batter", F.col("runs")), change("old_batter", -F.col("old_runs"))))
     return replaced.select("source_file", F.inline(changes)).where(F.col("player_name").isNotNull()).groupBy("source_file", "player_name").agg(
         F.count("*").alias("balls_changed"), F.sum("change").alias("run_change"))
 
