@@ -39,6 +39,12 @@ def test_row_ids_keep_copies(spark):
     assert again == {r.delivery_id: (r.source_file, r.line_no, r.name) for r in out}
 
 
+def test_lines_of_a_file_are_numbered_in_order(spark):
+    df = spark.createDataFrame([("f1", i) for i in range(2, 1000)], "source_file string, line_no long")
+    numbered = number_deliveries(df.repartition(5)).orderBy("delivery_id").collect()
+    assert [r.line_no for r in numbered] == list(range(2, 1000))
+
+
 def test_dimension_merges_spellings(spark):
     df = spark.createDataFrame([("Reds ",), ("reds",), ("Blues",), ("BLUES",)], "team_name string")
     dim = build_dimension(df, ["team_name"], "team_id").collect()
