@@ -280,6 +280,25 @@ def test_update_touches_only_what_changes(spark, growing, scratch):
     assert store.published().number == second.number
 
 
+def test_deliveries_are_stored_without_a_shuffle(spark, growing, scratch, monkeypatch):
+    plans, write = {}, WarehouseStore.write
+    monkeypatch.setattr(WarehouseStore, "write", lambda store, df, layer, name, **how: plans.update({name: df}) or write(store, df, layer, name, **how))
+    store = WarehouseStore(spark, f"{scratch}/stored", prefix="crease_stored_test")
+    rebuild.store_star_schema(WarehouseBuild(spark, growing, materialize=False), store)
+    assert "Rebalance" not in plans["deliveries_clean"]._jdf.queryExecution().optimizedPlan().toString()
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_update_stores_new_deliveries_once(spark, growing, scratch, monkeypatch):
+    store = WarehouseStore(spark, f"{scratch}/once", prefix="crease_once_test")
+    rebuild.store_warehouse(_landed(spark, growing, 1), store)
+    store.switch_tables()
+    kept, keep = [], WarehouseBuild.keep
+    monkeypatch.setattr(WarehouseBuild, "keep", lambda build, df: kept.append(df.columns) or keep(build, df))
+    rebuild.update_warehouse(WarehouseBuild(spark, growing), store)
+    assert kept and not [columns for columns in kept if "non_striker" in columns]
+
+
 def test_summed_marts_read_no_balls_and_follow_updates(spark, growing, scratch):
     store = WarehouseStore(spark, f"{scratch}/summed", prefix="crease_summed_test")
     rebuild.store_warehouse(_landed(spark, growing, 1), store, summed=True)
