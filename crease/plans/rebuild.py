@@ -298,11 +298,11 @@ def update_warehouse(build: WarehouseBuild, store: WarehouseStore) -> dict[str,
 
     last = deliveries.agg(F.coalesce(F.max("delivery_id"), F.lit(0))).first()[0]
     build.first_delivery = last + 1
-    new = build.keep(in_parts(build.deliveries_numbered))
+    store.append(in_parts(build.deliveries_numbered), "silver", "deliveries_clean", by=PART)
+    new = store.last_written("silver", "deliveries_clean", PART)
     build.use(deliveries_clean=new)
     players = build.keep(build.new_players)
     build.use(players=build.dim_players if players.isEmpty() else store.append(players, "silver", "dim_players"))
-    store.append(new, "silver", "deliveries_clean", by=PART)
     store.append(facts_in_parts(build, new), "silver", "fact_deliveries", by=PART)
     summed = ("silver", "delivery_sums") in before.tables
     if summed:
