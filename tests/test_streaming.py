@@ -6,11 +6,13 @@ import os
 from collections import Counter
 from datetime import datetime
 
+from crease.plans.build import WarehouseBuild
 from crease.sources.schemas import DELIVERY_FIELDS
 from crease.streaming.ingest import BALL_ROW_SCHEMA, MATCH_LINE_SCHEMA, start_ball_ingest, start_match_ingest
 from crease.streaming import totals
 from crease.streaming.totals import PlayerFileSync
-from tests.conftest import MATCH_HEADER, ball
+from tests.conftest import MATCH_HEADER, ball, write_feed
+from tests.test_golden import BALLS, MATCH_LINES
 
 
 def _land(spark, rows, schema, landing: str, name: str) -> None:
@@ -120,3 +122,13 @@ def test_scores_follow_corrections_in_any_order(spark, scratch, monkeypatch):
     assert seen[0] == [(5, 1, "Greens", 6, 0, 1, 0, 1)]
     assert seen[1] == seen[2] == [first, (5, 2, "Blues", 1, 0, 1, 9, 6)]
     assert seen[3] == [first, (5, 2, "Blues", 3, 1, 2, 10, 1)]
+
+
+def test_team_runs_do_not_send_all_matches_through_the_driver(spark, scratch, capsys):
+    build = WarehouseBuild(spark, write_feed(spark, f"{scratch}/feed", {"matches/2008.csv": MATCH_LINES}, BALLS))
+    build.ball_rows.write.parquet(f"{scratch}/landing/one")
+    running = totals.start_team_runs(spark, f"{scratch}/landing", build.dim_teams, build.fact_matches, f"{scratch}/runs", f"{scratch}/checkpoint")
+    running.awaitTermination()
+    running.explain()
+    assert "SortMergeJoin [match_id" in capsys.readouterr().out
+    assert totals.read_team_runs(spark, f"{scratch}/runs", build.dim_teams).count() > 0
