@@ -7,6 +7,7 @@ named, balls are grouped by the name as written first, or the small table of spe
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -142,25 +143,38 @@ def venue_registry(history: DataFrame) -> DataFrame:
     ).drop("ground_key", "city_key")
 
 
-def performance_cube(current: DataFrame, spellings: DataFrame, history: DataFrame) -> DataFrame:
+def _with_totals(*columns: str) -> Column:
+    """The row once for each choice of ``columns``; those left out become null and true in ``all_<column>``."""
+    choices = product((False, True), repeat=len(columns))
+    return F.inline(F.array(*[F.struct(
+        *[F.lit(out).alias(f"all_{c}") for c, out in zip(columns, choice)],
+        *[F.when(F.lit(not out), F.col(c)).alias(c) for c, out in zip(columns, choice)]) for choice in choices]))
+
+
+def performance_cube(current: DataFrame, spellings: DataFrame, history: DataFrame, with_balls: DataFrame) -> DataFrame:
     """Balls, runs, wickets and matches for every combination of batter, bowler, venue and year.
 
-    Balls are added up for each match first, so that the sixteen grains are made of far fewer rows.
+    Each match is added up by itself first, for every choice of batter and bowler. Matches are
+    then counted like balls, and the totals over venues and years are made where the rows of a
+    player or pair lie. ``with_balls`` has the ids of all matches in ``current``.
     """
-    sums = [F.sum(c).alias(c) for c in ("balls", "runs", "wickets")]
+    figures, players = ["balls", "runs", "wickets"], ["all_batter", "all_bowler", "batter", "bowler"]
     runs = F.coalesce(F.sum("batsman_runs"), F.lit(0)).alias("runs")
-    figures = current.groupBy("match_id", "batter", "bowler").agg(F.count("*").alias("balls"), runs, F.sum("is_wicket").alias("wickets"))
-    figures = with_players(with_players(figures, spellings, "batter", "left"), spellings, "bowler", "left")
+    met = current.groupBy("match_id", "batter", "bowler").agg(F.count("*").alias("balls"), runs, F.sum("is_wicket").alias("wickets"))
+    met = with_players(with_players(met, spellings, "batter", "left"), spellings, "bowler", "left")
+    sums = [F.sum(c).alias(c) for c in figures]
+    per_match = met.select("match_id", *figures, _with_totals("batter", "bowler")).groupBy("match_id", *players).agg(*sums)
     records = current_records(history).groupBy(F.col("id").alias("match_id")).agg(
         F.min_by(F.struct("venue", F.year("match_date").alias("match_year")), "record").alias("record"))
-    played = records.join(current.select("match_id").distinct(), "match_id").select("match_id", "record.*", F.lower("record.venue").alias("venue_key"))
+    played = records.join(with_balls, "match_id").select("match_id", "record.*", F.lower("record.venue").alias("venue_key"))
     names = played.groupBy("venue_key").agg(_smallest("venue").alias("name"))
     played = played.join(names, "venue_key", "left").select("match_id", F.col("name").alias("venue"), "match_year")
-    cube = figures.join(played, "match_id", "left").cube(*GRAINS).agg(
-        *sums, F.count_distinct("match_id").alias("matches"), *[F.grouping(c).alias(f"all_{c}") for c in GRAINS])
-    grain = F.concat_ws(",", *[F.when(F.col(f"all_{c}") == 0, c) for c in GRAINS])
-    # Without any ball there is no total either.
-    return cube.where(F.col("balls") > 0).select(grain.alias("grain"), *GRAINS, "balls", "runs", "wickets", "matches")
+    finest = per_match.join(played, "match_id", "left").groupBy(*players, "venue", "match_year").agg(*sums, F.count("*").alias("matches"))
+    figures, sums = [*figures, "matches"], [*sums, F.sum("matches").alias("matches")]
+    cube = finest.repartition(*players).select(*players, *figures, _with_totals("venue", "match_year"))
+    cube = cube.groupBy(*players, "all_venue", "all_match_year", "venue", "match_year").agg(*sums)
+    grain = F.concat_ws(",", *[F.when(~F.col(f"all_{c}"), c) for c in GRAINS])
+    return cube.select(grain.alias("grain"), *GRAINS, *figures)
 
 
 def batter_forecast(current: DataFrame, spellings: DataFrame, dates: DataFrame) -> DataFrame:

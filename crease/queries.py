@@ -491,7 +491,8 @@ def venue_registry(spark: SparkSession, feed_dir: str) -> DataFrame:
 def performance_cube(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Batting and bowling figures at every grain of batter, bowler, venue and year, stored for reports."""
     b, store = _default(spark, feed_dir), _own_store(spark, feed_dir, "performance_cube")
-    return store.write(analysis.performance_cube(b.current_deliveries, b.player_spellings, b.match_history), "gold", "performance_cube")
+    cube = analysis.performance_cube(b.current_deliveries, b.player_spellings, b.match_history, current.matches_with_balls(b.raw_deliveries))
+    return store.write(cube, "gold", "performance_cube")
 
 
 def batter_forecast(spark: SparkSession, feed_dir: str) -> DataFrame:

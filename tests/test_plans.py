@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crease import queries as q
-from crease.plans import models
+from crease.plans import analysis, current, models
 from crease.plans.build import WarehouseBuild
 from tests.conftest import sf_dir
 
@@ -86,3 +86,12 @@ def test_form_shuffles_no_columns_that_it_does_not_use(spark):
     build = WarehouseBuild(spark, FEED)
     plan = build.current_deliveries.groupBy("batter").agg(F.sum("batsman_runs"))._jdf.queryExecution().executedPlan().toString()
     assert "bowling_team" not in plan and "fielder" not in plan
+
+
+def test_cube_adds_up_matches_before_its_rows_multiply(spark):
+    build = WarehouseBuild(spark, FEED)
+    cube = analysis.performance_cube(
+        build.current_deliveries, build.player_spellings, build.match_history, current.matches_with_balls(build.raw_deliveries))
+    plan = cube._jdf.queryExecution().executedPlan().toString()
+    # Telling matches apart in every grain would shuffle each pair of players in a match sixteen times.
+    assert "Expand" not in plan and "distinct" not in plan
