@@ -5,8 +5,12 @@ from __future__ import annotations
 import os
 from collections import Counter
 from datetime import datetime
+from pathlib import Path
+
+import pytest
 
 from crease.plans.build import WarehouseBuild
+from crease.session import settings
 from crease.sources.schemas import DELIVERY_FIELDS
 from crease.streaming.ingest import BALL_ROW_SCHEMA, MATCH_LINE_SCHEMA, start_ball_ingest, start_match_ingest
 from crease.streaming import totals
@@ -132,3 +136,19 @@ def test_team_runs_do_not_send_all_matches_through_the_driver(spark, scratch, ca
     running.explain()
     assert "SortMergeJoin [match_id" in capsys.readouterr().out
     assert totals.read_team_runs(spark, f"{scratch}/runs", build.dim_teams).count() > 0
+
+
+def test_settings_hold_only_within_their_block(spark):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    with pytest.raises(ValueError), settings(spark, {name: "7"}):
+        assert spark.conf.get(name) == "7"
+        raise ValueError
+    assert spark.conf.get(name) == before
+
+
+def test_scores_keep_their_state_on_disk(spark, scratch):
+    _land(spark, _balls(["5,1,Reds,Blues,0,1,A One,D Four,B Two,4,0,4,,0,NA,NA,NA"], "a.csv", datetime(2021, 1, 5)), BALL_ROW_SCHEMA, f"{scratch}/landing", "a")
+    totals.start_scoreboard(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+    # Only the store on disk writes change logs; the one in memory writes deltas.
+    assert list(Path(scratch, "ckpt/state").rglob("*.changelog")) and not list(Path(scratch, "ckpt/state").rglob("*.delta"))
