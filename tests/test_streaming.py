@@ -86,6 +86,22 @@ def test_player_sync_keeps_ids_and_converges_on_spellings(spark, scratch):
     assert batting == Counter({("A One", 2, 10, 1, 1): 1, ("Zed Nine", 1, 1, 0, 0): 1, ("C Three", 1, None, 0, 0): 1})
 
 
+def test_player_sync_needs_few_tasks_for_a_small_batch(spark, scratch):
+    """However many shuffle partitions the session has, a file with one ball is not dealt over all of them."""
+    start = spark.createDataFrame([(1, "A One", "A One")], "player_id int, player_name string, player_fullname string")
+    sync = PlayerFileSync(spark, start, f"{scratch}/state")
+    balls = spark.createDataFrame(_balls(["5,1,Reds,Blues,0,1,a one,zed nine,NA,4,0,4,,0,NA,NA,NA"], "b/1.csv", datetime(2020, 1, 1)), BALL_ROW_SCHEMA)
+    with settings(spark, {"spark.sql.shuffle.partitions": "60"}):
+        sync.apply(balls, 0)
+        spark.sparkContext.setJobGroup(scratch, "the second batch")
+        sync.apply(balls, 1)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    status = spark.sparkContext.statusTracker()
+    stages = {stage for job in status.getJobIdsForGroup(scratch) for stage in status.getJobInfo(job).stageIds}
+    assert 0 < sum(info.numCompletedTasks for info in map(status.getStageInfo, stages) if info) < 60
+    assert sorted((r.player_id, r.player_name) for r in sync.dimension(1).collect()) == [(1, "A One"), (2, "zed nine")]
+
+
 def test_late_files_give_the_same_players_and_totals(spark, scratch, monkeypatch):
     """Five files, the earliest landing last; changes are merged on the way."""
     monkeypatch.setattr(totals, "MERGE_EVERY", 2)
