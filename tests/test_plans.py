@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crease import queries as q
-from crease.plans import analysis, current, models
+from crease.plans import analysis, current, models, players
 from crease.plans.build import WarehouseBuild
 from tests.conftest import sf_dir
 
@@ -52,6 +52,15 @@ def test_ball_level_jobs_run_no_python(spark, name):
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
+def test_texts_of_fielders_are_taken_apart_once(spark):
+    build = WarehouseBuild(spark, FEED)
+    names = players.player_names(build.raw_matches, build.raw_deliveries)
+    plan = names._jdf.queryExecution().executedPlan().toString()
+    # The expressions sit above the aggregation that collapses repeated texts.
+    of_fielders = plan[plan.rindex("regexp_extract"):]
+    assert "HashAggregate" in of_fielders and "ball_rows" in of_fielders
+
+
 def test_name_variants_fold_only_distinct_names_in_python(spark):
     plan = _plan(spark, "name_variant_report")
     python = plan.index("ArrowEvalPython")
